@@ -130,3 +130,13 @@ def quarantined_rows(rows: DataFrame, sheet: str = RESULTS_SHEET) -> DataFrame:
 def preview_rows(df: DataFrame, n: int = 5, order_by=("file_id", "source_row")) -> DataFrame:
     """The first ``n`` rows in a stated order (a top-n, not a full sort)."""
     return df.orderBy(*order_by).limit(n)
+
+
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Every NaN in every floating-point column turned into SQL null.
+
+    Spark orders NaN above every number, so a stray NaN would compare as
+    high; this runs before values are compared or written.
+    """
+    floats = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    return df.select(*[cells.nan_to_null(c).alias(c) if c in floats else F.col(c) for c in df.columns])

@@ -121,7 +121,9 @@ class Table:
         return 0 if m is None else int(m["rows"])
 
     # -- reading ----------------------------------------------------------
-    def read(self) -> DataFrame:
+    def read(self, reader=None) -> DataFrame:
+        """The current rows.  ``reader(folder, column_names)`` reads parts
+        written by a custom writer (see ``replace``)."""
         m = self._manifest()
         if m is None:
             raise FileNotFoundError(f"table {self.name} at {self.path} does not exist")
@@ -129,6 +131,12 @@ class Table:
         dirs = [f"{self.path}/{p['dir']}/data" for p in m["parts"] if p["rows"] > 0]
         if not dirs:
             return self.spark.createDataFrame([], schema)
+        if reader is not None:
+            frames = [reader(d, schema.names) for d in dirs]
+            out = frames[0]
+            for f in frames[1:]:
+                out = out.unionByName(f)
+            return out.select(*[F.col(f.name).cast(f.dataType) for f in schema])
         return self.spark.read.schema(schema).parquet(*dirs)
 
     def ledger(self) -> DataFrame | None:
@@ -140,12 +148,15 @@ class Table:
         return self.spark.read.parquet(*dirs)
 
     # -- writing ----------------------------------------------------------
-    def _write_part(self, df: DataFrame, ledger: DataFrame | None = None) -> dict:
+    def _write_part(self, df: DataFrame, ledger: DataFrame | None = None, writer=None) -> dict:
         part = f"part-{uuid.uuid4().hex}"
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         try:
-            observed.write.mode("errorifexists").parquet(f"{self.path}/{part}/data")
+            if writer is None:
+                observed.write.mode("errorifexists").parquet(f"{self.path}/{part}/data")
+            else:
+                writer(observed, f"{self.path}/{part}/data")
             if ledger is not None:
                 ledger.write.mode("errorifexists").parquet(f"{self.path}/{part}/ledger")
         except Exception:
@@ -166,11 +177,15 @@ class Table:
         if not self.exists():
             self._commit(None, [], schema)
 
-    def replace(self, df: DataFrame, ledger: DataFrame | None = None) -> Refresh:
-        """Replace all rows with ``df``; the old rows stay if the write fails."""
+    def replace(self, df: DataFrame, ledger: DataFrame | None = None, writer=None) -> Refresh:
+        """Replace all rows with ``df``; the old rows stay if the write fails.
+
+        ``writer(df, folder)`` writes the part in another format (for example
+        workbooks) instead of Parquet; it must run the write action on ``df``.
+        """
         before = self._manifest()
         schema = df.schema if before is None else StructType.fromJson(json.loads(before["schema"]))
-        part = self._write_part(df if before is None else self._conform(df, schema), ledger)
+        part = self._write_part(df if before is None else self._conform(df, schema), ledger, writer)
         self._commit(before, [part], schema)
         return Refresh(self.name, 0 if before is None else int(before["rows"]), part["rows"])
 
