@@ -17,7 +17,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
 
 from ..operators import normalize as nz
 from ..operators import screening as sc
-from ..operators.deliveries import distinct_sheet_rows
+from ..operators.deliveries import current_deliveries, distinct_sheet_rows
 from ..operators.lookup import require_unique
 from ..session import run_dir
 from ..sources import lab_tables as lt
@@ -203,50 +203,41 @@ def run_stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- merging re-sent workbooks ---------------------------------------------------------
-def merge_latest_deliveries(current: DataFrame, incoming: DataFrame) -> DataFrame:
+UPSERT_SCHEMA = _schema(
+    "source_file string, received_at timestamp, file_id bigint, source_row bigint, pat_code bigint, "
+    "an_code string, val double, simpl string")
+
+
+def merge_latest_deliveries(current: DataFrame, incoming: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Merge staged rows of new deliveries into a table of current deliveries.
 
-    Both sides carry source_file, received_at and the staged columns.  For
-    each path only the rows of its latest delivery (received_at, then
-    file_id) survive, each (file_id, source_row) once.  The merge is a max
-    per path, so merging deliveries in any order, one at a time or all at
-    once, gives the same table, and a late-listed older delivery never
-    replaces a newer one.
+    ``deliveries`` are all deliveries known so far (file_id, source_file,
+    received_at).  Of the rows of both sides, only those of the current
+    delivery of their path survive (latest received_at, then highest
+    file_id), each (file_id, source_row) once.  A delivery without a 'hard'
+    sheet still supersedes the rows of earlier deliveries of its path.
+    Because the rule is a maximum over the known deliveries, merging in any
+    order, one delivery at a time or all at once, gives the same table, and a
+    delivery listed late never replaces a newer one.
     """
+    winners = current_deliveries(deliveries).select("file_id")
     rows = current.unionByName(incoming)
-    winner = (rows.groupBy("source_file").agg(F.max(F.struct("received_at", "file_id")).alias("w"))
-              .select("source_file", F.col("w.file_id").alias("file_id")))
-    return distinct_sheet_rows(rows.join(winner, ["source_file", "file_id"], "left_semi"))
-
+    return distinct_sheet_rows(rows.join(winners, "file_id", "left_semi"))
 
-UPSERT_SCHEMA = _schema(
-    "source_file string, received_at timestamp, file_id bigint, source_row bigint, pat_code bigint, "
-    "an_code string, val double, simpl string")
 
-
-def staged_with_delivery(rows: DataFrame, intake_files: DataFrame) -> DataFrame:
-    """Staged rows with their delivery's path and arrival time."""
+def staged_with_delivery(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Staged 'hard' rows with their delivery's path and arrival time."""
     norm = nz.normalize_cells(nz.sheet_rows_of(rows), keep=("file_id", "source_row"))
     staged = norm.where(F.col("error").isNull()).drop("error")
-    return staged.join(intake_files.select("file_id", "source_file", "received_at"), "file_id", "inner") \
+    return staged.join(deliveries.select("file_id", "source_file", "received_at"), "file_id", "inner") \
         .select(*UPSERT_SCHEMA.names)
 
 
-def upsert_deliveries(target: Table, rows: DataFrame, intake_files: DataFrame) -> Refresh:
-    """Merge the staged rows of the given deliveries into ``target`` and commit.
-
-    A delivery without a 'hard' sheet still supersedes the rows of earlier
-    deliveries of its path: it takes part as a path marker with no rows.
-    """
+def upsert_deliveries(target: Table, rows: DataFrame, deliveries: DataFrame) -> Refresh:
+    """Merge the staged rows of ``rows`` into ``target`` and commit."""
     target.create(UPSERT_SCHEMA)
-    incoming = staged_with_delivery(rows, intake_files)
-    markers = intake_files.select("source_file", "received_at", "file_id").join(
-        incoming.select("file_id").distinct(), "file_id", "left_anti")
-    merged = merge_latest_deliveries(target.read(), incoming)
-    winners = (merged.select("source_file", "received_at", "file_id").unionByName(markers)
-               .groupBy("source_file").agg(F.max(F.struct("received_at", "file_id")).alias("w"))
-               .select("source_file", F.col("w.file_id").alias("file_id")))
-    return target.replace(merged.join(winners, ["source_file", "file_id"], "left_semi"))
+    incoming = staged_with_delivery(rows, deliveries)
+    return target.replace(merge_latest_deliveries(target.read(), incoming, deliveries))
 
 
 def upsert_resent_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
