@@ -22,7 +22,7 @@ from ..operators.lookup import require_unique
 from ..session import run_dir
 from ..sources import lab_tables as lt
 from ..sources import sql_scripts
-from ..sources.tables import Refresh, Table, refreshes_frame
+from ..sources.tables import Refresh, Table, refreshes_frame, replace_split
 from ..sources.workbooks import read_workbook_folder, write_workbooks
 
 _TYPES = {"bigint": LongType(), "string": StringType(), "double": DoubleType(),
@@ -98,9 +98,15 @@ def stage_results(rows: DataFrame, warehouse: Warehouse, strict: bool = False) -
                 raise StagingError(msg) from None
             raise
     warehouse.quarantine.create(QUARANTINE_SCHEMA)
-    staged = norm.where(F.col("error").isNull()).select(*nz.STAGED_COLUMNS)
-    bad = norm.where(F.col("error").isNotNull()).select(*QUARANTINE_SCHEMA.names)
-    return [warehouse.staged.replace(staged), warehouse.quarantine.replace(bad)]
+    ok = F.col("error").isNull()
+    # One scan feeds both tables: rows are written once, split by kind; the
+    # staged rows carry no source file (the staged table does not read it).
+    split = norm.select(
+        *[F.when(~ok, F.col(c)).alias(c) if c == "source_file" else F.col(c)
+          for c in QUARANTINE_SCHEMA.names],
+        F.when(ok, F.lit("staged")).otherwise(F.lit("quarantine")).alias("_kind"))
+    return replace_split(split, "_kind", {"staged": warehouse.staged, "quarantine": warehouse.quarantine},
+                         f"{warehouse.root}/_writes")
 
 
 def refresh_decoded(warehouse: Warehouse, analyses: DataFrame) -> Refresh:

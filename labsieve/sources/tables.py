@@ -128,7 +128,7 @@ class Table:
         if m is None:
             raise FileNotFoundError(f"table {self.name} at {self.path} does not exist")
         schema = StructType.fromJson(json.loads(m["schema"]))
-        dirs = [f"{self.path}/{p['dir']}/data" for p in m["parts"] if p["rows"] > 0]
+        dirs = [self._data_dir(p) for p in m["parts"] if p["rows"] > 0]
         if not dirs:
             return self.spark.createDataFrame([], schema)
         if reader is not None:
@@ -139,6 +139,9 @@ class Table:
             return out.select(*[F.col(f.name).cast(f.dataType) for f in schema])
         return self.spark.read.schema(schema).parquet(*dirs)
 
+    def _data_dir(self, part: dict) -> str:
+        return part["folder"] if "folder" in part else f"{self.path}/{part['dir']}/data"
+
     def ledger(self) -> DataFrame | None:
         """Union of the ledgers committed with the parts (see ``append``)."""
         m = self._manifest()
@@ -211,6 +214,32 @@ class Table:
         return Refresh(self.name, int(before["rows"]), 0)
 
 
+def replace_split(df: DataFrame, split_col: str, targets: dict, folder: str) -> list[Refresh]:
+    """Write ``df`` once, partitioned by ``split_col``, and replace each target
+    table with the rows of its value.
+
+    ``targets`` maps a value of ``split_col`` to a Table.  One scan of the
+    input feeds every target; each target's version is committed after the
+    single write has succeeded, so a failure leaves every target as it was.
+    """
+    obs = Observation(f"split_{uuid.uuid4().hex}")
+    aggs = [F.count(F.when(F.col(split_col) == F.lit(v), F.lit(1))).alias(f"n{i}")
+            for i, v in enumerate(targets)]
+    out = f"{folder.rstrip('/')}/write-{uuid.uuid4().hex}"
+    df.observe(obs, *aggs).write.partitionBy(split_col).mode("errorifexists").parquet(out)
+    counts = obs.get
+    done = []
+    for i, (value, table) in enumerate(targets.items()):
+        before = table._manifest()
+        if before is None:
+            raise FileNotFoundError(f"table {table.name} must be created before a split write")
+        rows = int(counts[f"n{i}"])
+        part = {"dir": f"split-{uuid.uuid4().hex}", "folder": f"{out}/{split_col}={value}", "rows": rows}
+        table._commit(before, [part] if rows else [], StructType.fromJson(json.loads(before["schema"])))
+        done.append(Refresh(table.name, int(before["rows"]), rows))
+    return done
+
+
 def refreshes_frame(spark: SparkSession, refreshes: list[Refresh]) -> DataFrame:
     """Row counts of table changes as a DataFrame (target, rows_deleted, rows_inserted)."""
     return spark.createDataFrame([(r.target, r.rows_deleted, r.rows_inserted) for r in refreshes],
