@@ -19,3 +19,12 @@ def patients_sharing_phone(patients: DataFrame) -> DataFrame:
     shared = (numbered.groupBy("phone_digits").agg(F.count(F.lit(1)).alias("group_size"))
               .where(F.col("group_size") >= 2))
     return numbered.join(shared, "phone_digits", "inner").select("pat_code", "phone_digits", "group_size")
+
+
+def flagged_without_phone(flagged: DataFrame, patients: DataFrame) -> DataFrame:
+    """Flagged registered patients whose phone gives no ten-digit number, so the
+    call list cannot reach them."""
+    contacts = patients.select("pat_code", "patient_name", "phone")
+    return (flagged.join(contacts, "pat_code", "inner")
+            .where(phone_digits("phone").isNull())
+            .select("pat_code", "patient_name", "phone", "n_abnormal"))

@@ -20,7 +20,7 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_DELIVERIES_SQL = """
-SELECT file_id, source_file, received_at, lateness_seconds FROM (
+SELECT file_id, source_file, timezone('UTC', received_at) AS received_at, lateness_seconds FROM (
   SELECT file_id, source_file, received_at,
     (epoch_us(max(received_at) OVER (ORDER BY file_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
      - epoch_us(received_at)) / 1000000.0 AS lateness_seconds
@@ -34,7 +34,7 @@ def deliveries_without_results_sheet(spark: SparkSession, data_dir: str) -> Data
 
 
 DELIVERIES_WITHOUT_RESULTS_SHEET_SQL = """
-SELECT file_id, source_file, received_at, sheets FROM intake_files
+SELECT file_id, source_file, timezone('UTC', received_at) AS received_at, sheets FROM intake_files
 WHERE NOT list_contains(sheets, 'hard')"""
 
 
@@ -54,7 +54,7 @@ def latest_result_per_patient_analysis(spark: SparkSession, data_dir: str) -> Da
 
 
 LATEST_RESULT_PER_PATIENT_ANALYSIS_SQL = with_normalized("""
-SELECT pat_code, an_code, val, simpl, file_id, source_row, received_at FROM (
+SELECT pat_code, an_code, val, simpl, file_id, source_row, timezone('UTC', received_at) AS received_at FROM (
   SELECT s.*, f.received_at, row_number() OVER (PARTITION BY s.pat_code, s.an_code
       ORDER BY f.received_at DESC, s.file_id DESC, s.source_row DESC) AS rn
   FROM staged s JOIN intake_files f ON s.file_id = f.file_id WHERE s.an_code IS NOT NULL)
@@ -235,3 +235,45 @@ n AS (SELECT pat_code, CASE WHEN length(digits) = 11 AND left(digits, 1) IN ('7'
 p AS (SELECT pat_code, nd AS phone_digits FROM n WHERE length(nd) = 10)
 SELECT pat_code, phone_digits, count(*) OVER (PARTITION BY phone_digits) AS group_size FROM p
 QUALIFY count(*) OVER (PARTITION BY phone_digits) >= 2"""
+
+
+def quarantine_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable rows per collection site and error kind."""
+    rows = nz.sheet_rows_of(lt.sheet_rows(spark, data_dir))
+    norm = nz.normalize_cells(rows, keep=("file_id", "source_file", "source_row"))
+    return st.quarantine_by_site(norm)
+
+
+QUARANTINE_BY_SITE_SQL = with_normalized("""
+SELECT CASE WHEN regexp_matches(source_file, '^[^/]*/[^/]*/')
+            THEN regexp_extract(source_file, '^[^/]*/([^/]*)/', 1) END AS site,
+  error, count(*) AS rows, count(DISTINCT file_id) AS deliveries
+FROM normalized WHERE error IS NOT NULL GROUP BY 1, 2""")
+
+
+def daily_abnormal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of abnormal results per day of arrival and analysis."""
+    return st.daily_abnormal_rates(decoded(spark, data_dir), lt.intake_files(spark, data_dir))
+
+
+DAILY_ABNORMAL_RATES_SQL = with_decoded("""
+SELECT CAST(timezone('UTC', f.received_at) AS DATE) AS day, d.an_code, count(*) AS results,
+  count(d.conclusion) AS abnormal, count(d.conclusion) / count(*) AS abnormal_rate
+FROM decoded d JOIN intake_files f ON d.file_id = f.file_id GROUP BY 1, 2""")
+
+
+def flagged_without_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged registered patients the call list cannot reach."""
+    flagged = sc.flag_patients(sc.filter_abnormal(decoded(spark, data_dir)))
+    return rg.flagged_without_phone(flagged, lt.patients(spark, data_dir))
+
+
+FLAGGED_WITHOUT_PHONE_SQL = with_decoded("""
+, flagged AS (SELECT pat_code, count(DISTINCT an_code) AS n_abnormal FROM abnormal
+              GROUP BY pat_code HAVING count(DISTINCT an_code) >= 2),
+d AS (SELECT pat_code, patient_name, phone,
+        regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g') AS digits FROM patients),
+n AS (SELECT *, CASE WHEN length(digits) = 11 AND left(digits, 1) IN ('7', '8')
+                     THEN substr(digits, 2) ELSE digits END AS nd FROM d)
+SELECT n.pat_code, n.patient_name, n.phone, f.n_abnormal
+FROM flagged f JOIN n ON f.pat_code = n.pat_code WHERE length(n.nd) <> 10""")
