@@ -142,6 +142,24 @@ class Table:
     def _data_dir(self, part: dict) -> str:
         return part["folder"] if "folder" in part else f"{self.path}/{part['dir']}/data"
 
+    def read_partitions(self, key_col: str, keys) -> DataFrame:
+        """The rows of the partitions ``keys`` (see ``replace_partitions``),
+        with ``key_col``; other partitions are not read."""
+        m = self._manifest()
+        if m is None:
+            raise FileNotFoundError(f"table {self.name} at {self.path} does not exist")
+        schema = StructType.fromJson(json.loads(m["schema"]))
+        wanted = set(keys)
+        frames = [self.spark.read.schema(schema).parquet(self._data_dir(p))
+                  .withColumn(key_col, F.lit(p["key"]).cast("int"))
+                  for p in m["parts"] if p.get("key") in wanted and p["rows"] > 0]
+        if not frames:
+            return self.spark.createDataFrame([], schema).withColumn(key_col, F.lit(None).cast("int"))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def ledger(self) -> DataFrame | None:
         """Union of the ledgers committed with the parts (see ``append``)."""
         m = self._manifest()
@@ -205,6 +223,36 @@ class Table:
         self._commit(before, parts, schema)
         return Refresh(self.name, 0, part["rows"])
 
+    def replace_partitions(self, df: DataFrame, key_col: str, keys) -> Refresh:
+        """Replace the rows of the partitions ``keys`` with the rows of ``df``.
+
+        ``df`` carries ``key_col`` (for example a hash bucket); its rows are
+        written partitioned by it, and the new version swaps exactly the
+        parts of ``keys``, leaving every other partition untouched.  Rerunning
+        with the same input gives the same table.
+        """
+        before = self._manifest()
+        if before is None:
+            raise FileNotFoundError(f"table {self.name} must be created before replacing partitions")
+        schema = StructType.fromJson(json.loads(before["schema"]))
+        keys = sorted(set(keys))
+        obs = Observation(f"parts_{uuid.uuid4().hex}")
+        aggs = [F.count(F.when(F.col(key_col) == F.lit(k), F.lit(1))).alias(f"n{i}") for i, k in enumerate(keys)]
+        out = f"{self.path}/part-{uuid.uuid4().hex}"
+        missing = [f.name for f in schema if f.name not in df.columns]
+        if missing:
+            raise ValueError(f"{self.name}: input lacks columns {missing}")
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema], key_col)
+        rows.observe(obs, F.count(F.lit(1)).alias("_all"), *aggs) \
+            .write.partitionBy(key_col).mode("errorifexists").parquet(out)
+        counts = obs.get
+        kept = [p for p in before["parts"] if p.get("key") not in keys]
+        new = [{"dir": f"{out.rsplit('/', 1)[-1]}/{key_col}={k}", "folder": f"{out}/{key_col}={k}",
+                "rows": int(counts[f"n{i}"]), "key": k} for i, k in enumerate(keys) if counts[f"n{i}"]]
+        self._commit(before, kept + new, schema)
+        removed = sum(p["rows"] for p in before["parts"] if p.get("key") in keys)
+        return Refresh(self.name, removed, sum(p["rows"] for p in new))
+
     def clear(self) -> Refresh:
         """Remove every row, keeping the table and its columns."""
         before = self._manifest()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import normalize as nz
 from ..operators import screening as sc
@@ -24,8 +25,9 @@ STAGED_COLS = nz.STAGED_COLUMNS
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of a Parquet table, schema taken from it.
 
-    A table folder is streamed as is: each new file is new input.  A table
-    that is a single file is streamed from its folder, filtered to its name.
+    A table folder (or a glob) is streamed as is: each new file is new
+    input.  A table that is a single file is streamed from its folder,
+    filtered to its name.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
@@ -34,7 +36,7 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hpath).isDirectory():
+    if any(ch in path for ch in "*?[{") or fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)
@@ -44,12 +46,22 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:012d}"
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All rows written by batch sinks below ``root`` (empty when none yet)."""
+def read_batches(spark: SparkSession, root: str, schema, key_col: str | None = None,
+                 keys=None) -> DataFrame:
+    """All rows written by batch sinks below ``root`` (empty when none yet).
+
+    With ``key_col``, only the partitions ``keys`` are read (pruned by folder)
+    and the key column is kept.
+    """
     try:
+        if key_col is not None:
+            df = spark.read.parquet(root).where(F.col(key_col).isin(list(keys)))
+            return df.select(*schema.names, F.col(key_col).cast("int").alias(key_col))
         return spark.read.schema(schema).parquet(root).select(*schema.names)
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            if key_col is not None:
+                return spark.createDataFrame([], schema).withColumn(key_col, F.lit(None).cast("int"))
             return spark.createDataFrame([], schema)
         raise
 
@@ -106,28 +118,59 @@ def read_hourly_counts(spark: SparkSession, sink_root: str) -> DataFrame:
                                                    F.sum("bytes").alias("bytes"))
 
 
+# Hash buckets of patient codes for the live report: a micro-batch rewrites
+# only the buckets of the patients it touched.
+REPORT_BUCKETS = 64
+
+
+def bucket_of(col: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def partition_values(spark: SparkSession, folder: str, key_col: str) -> list[int]:
+    """Values of ``key_col`` that have a partition folder below ``folder``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    prefix = f"{key_col}="
+    return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(path)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
 def report_stream(rows: DataFrame, analyses: DataFrame, patients: DataFrame, store_root: str,
-                  report: Table, checkpoint: str, min_abnormal: int = sc.DEFAULT_MIN_ABNORMAL):
+                  report: Table, checkpoint: str, min_abnormal: int = sc.DEFAULT_MIN_ABNORMAL,
+                  buckets: int = REPORT_BUCKETS):
     """Keep the abnormal report current as result rows stream in.
 
     Each micro-batch appends its abnormal results (analysis name and
-    conclusion attached) to a store, then the report is derived again from
-    the whole store and committed to ``report`` in one step.  A patient's
-    earlier abnormal rows therefore appear as soon as a later row flags the
-    patient.  Only abnormal rows are kept, a small share of all results.
+    conclusion attached) to a store partitioned by a hash bucket of the
+    patient code.  Only the buckets of patients in the batch can change, so
+    only their report rows are derived again (from the store, pruned to those
+    buckets) and swapped into the report in one commit.  A patient's earlier
+    abnormal rows appear as soon as a later row flags the patient, and the
+    work per batch follows the patients it touches, not the whole history.
     """
+    report_schema = StructType([StructField(c, StringType()) for c in sc.REPORT_COLUMNS])
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        report.create(report_schema)
         staged = nz.staged_rows(batch)
         abnormal = sc.filter_abnormal(sc.decode_results(staged, analyses)).select(
-            "pat_code", "an_code", "an_name", "conclusion")
-        abnormal.write.mode("overwrite").parquet(_batch_dir(store_root, batch_id))
-        store = read_batches(batch.sparkSession, store_root, abnormal.schema)
-        report.replace(_report_from_abnormal(store, patients, min_abnormal))
+            "pat_code", "an_code", "an_name", "conclusion", bucket_of("pat_code", buckets).alias("bucket"))
+        out = _batch_dir(store_root, batch_id)
+        abnormal.write.partitionBy("bucket").mode("overwrite").parquet(out)
+        touched = partition_values(spark, out, "bucket")
+        if not touched:
+            return
+        store = spark.read.parquet(store_root).where(F.col("bucket").isin(touched))
+        report.replace_partitions(_report_from_abnormal(store, patients, min_abnormal), "bucket", touched)
     return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
 def _report_from_abnormal(abnormal: DataFrame, patients: DataFrame, min_abnormal: int) -> DataFrame:
     flagged = sc.flag_patients(abnormal, min_abnormal, "distinct")
     contacts = flagged.join(patients.select("pat_code", "patient_name", "phone"), "pat_code", "inner")
-    return abnormal.join(contacts, "pat_code", "inner").select(*sc.REPORT_COLUMNS)
-
+    return abnormal.join(contacts, "pat_code", "inner").select(*sc.REPORT_COLUMNS, "bucket")

@@ -20,7 +20,7 @@ from ..operators import normalize as nz
 from ..operators.deliveries import distinct_sheet_rows
 from ..plans.jobs import UPSERT_SCHEMA, merge_latest_deliveries, _schema
 from ..sources.tables import Table
-from .intake import _batch_dir, read_batches
+from .intake import _batch_dir, bucket_of, read_batches
 
 DELIVERY_SCHEMA = _schema("file_id bigint, source_file string, received_at timestamp")
 PENDING_SCHEMA = _schema(
@@ -35,26 +35,42 @@ def tagged_union(files: DataFrame, rows: DataFrame) -> DataFrame:
     return d.unionByName(r, allowMissingColumns=True)
 
 
+# Hash buckets of workbook paths: a micro-batch rewrites only the buckets of
+# the paths it touched.
+UPSERT_BUCKETS = 64
+
+
 def upsert_stream(events: DataFrame, target: Table, pending: Table, deliveries_root: str,
-                  checkpoint: str):
-    """Merge streamed deliveries and rows into ``target`` (see module docstring)."""
+                  checkpoint: str, buckets: int = UPSERT_BUCKETS):
+    """Merge streamed deliveries and rows into ``target`` (see module docstring).
+
+    Target, pending rows and the delivery store are partitioned by a hash
+    bucket of the workbook path; a batch reads and rewrites only the buckets
+    of the paths among its listings and rows.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
         target.create(UPSERT_SCHEMA)
         pending.create(PENDING_SCHEMA)
-        (batch.where(F.col("kind") == "delivery").select(*DELIVERY_SCHEMA.names)
-         .write.mode("overwrite").parquet(_batch_dir(deliveries_root, batch_id)))
-        known = read_batches(spark, deliveries_root, DELIVERY_SCHEMA)
-        norm = nz.normalize_cells(batch.where(F.col("kind") == "row"), keep=("file_id", "source_row"))
-        fresh = norm.where(F.col("error").isNull()).select(*PENDING_SCHEMA.names)
-        candidates = distinct_sheet_rows(fresh.unionByName(pending.read()))
-        matched = candidates.join(known, "file_id", "inner").select(*UPSERT_SCHEMA.names)
+        batch = batch.withColumn("bucket", bucket_of("source_file", buckets)).persist()
+        out = _batch_dir(deliveries_root, batch_id)
+        (batch.where(F.col("kind") == "delivery").select(*DELIVERY_SCHEMA.names, "bucket")
+         .write.partitionBy("bucket").mode("overwrite").parquet(out))
+        touched = sorted({r.bucket for r in batch.select("bucket").distinct().collect()})
+        if not touched:
+            batch.unpersist()
+            return
+        known = read_batches(spark, deliveries_root, DELIVERY_SCHEMA, "bucket", touched)
+        norm = nz.normalize_cells(batch.where(F.col("kind") == "row"), keep=("file_id", "source_row", "bucket"))
+        fresh = norm.where(F.col("error").isNull()).select(*PENDING_SCHEMA.names, "bucket")
+        waiting_before = pending.read_partitions("bucket", touched)
+        candidates = distinct_sheet_rows(fresh.unionByName(waiting_before))
+        matched = candidates.join(known.drop("bucket"), "file_id", "inner") \
+            .select(*UPSERT_SCHEMA.names, "bucket")
         waiting = candidates.join(known.select("file_id"), "file_id", "left_anti")
-        merged = merge_latest_deliveries(target.read(), matched, known)
-        target.replace(merged.checkpoint(eager=True))
-        pending.replace(waiting.checkpoint(eager=True))
+        current = target.read_partitions("bucket", touched)
+        merged = merge_latest_deliveries(current, matched, known.drop("bucket"))
+        target.replace_partitions(merged.checkpoint(eager=True), "bucket", touched)
+        pending.replace_partitions(waiting.checkpoint(eager=True), "bucket", touched)
         batch.unpersist()
     return events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-
-

@@ -81,3 +81,45 @@ def test_hourly_counts_count_late_listings(spark, tiny_dir):
            for r in intake.read_hourly_counts(spark, f"{root}/sink").collect()}
     assert sum(v[0] for v in got.values()) == files.count()
     assert sum(v[1] for v in got.values()) == files.agg({"size_bytes": "sum"}).first()[0]
+
+
+def test_upsert_stream_handles_late_listings_and_pending_rows(spark):
+    import datetime as dt
+    import time
+
+    from labsieve.plans import jobs
+    from labsieve.sources.tables import Table
+    from labsieve.streaming import upsert
+
+    root = run_dir(spark, "test_upsert_stream")
+    t = dt.datetime(2026, 3, 1)
+    # Made-up deliveries: path P sent as 1 (day 1), 2 (day 2) and 4 (day 0, listed last);
+    # path Q sent once (3); path R sent as 5 (with rows) and 6 (newer, no results sheet).
+    listing = [[(2, "inbox/a/P.xlsx", t + dt.timedelta(days=2)), (3, "inbox/a/Q.xlsx", t),
+                (5, "inbox/b/R.xlsx", t)],
+               [(1, "inbox/a/P.xlsx", t + dt.timedelta(days=1)), (4, "inbox/a/P.xlsx", t),
+                (6, "inbox/b/R.xlsx", t + dt.timedelta(days=3))]]
+    cells = {1: [("10", "GLU", "5")], 2: [("10", "GLU", "6"), ("11", "HGB", "+")],
+             3: [("12", "GLU", "7")], 4: [("13", "GLU", "8")], 5: [("14", "GLU", "9")]}
+    paths = {1: "P", 2: "P", 3: "Q", 4: "P", 5: "R"}
+    rows_files = [[1, 4, 5], [2, 3]]
+    intake_dir, rows_dir = f"{root}/intake", f"{root}/rows"
+    for i, (lst, fids) in enumerate(zip(listing, rows_files)):
+        spark.createDataFrame(lst, "file_id long, source_file string, received_at timestamp") \
+            .coalesce(1).write.parquet(f"{intake_dir}/{i}")
+        data = [(f, f"inbox/{'a' if paths[f] != 'R' else 'b'}/{paths[f]}.xlsx", "hard", j + 1, p, a, v, None)
+                for f in fids for j, (p, a, v) in enumerate(cells[f])]
+        spark.createDataFrame(data, "file_id long, source_file string, sheet string, source_row long, "
+                                    "patient_code string, analysis string, result_value string, remark string") \
+            .coalesce(1).write.parquet(f"{rows_dir}/{i}")
+        time.sleep(1.1)
+    target, pending = Table(spark, f"{root}/target"), Table(spark, f"{root}/pending")
+    events = upsert.tagged_union(
+        intake.table_stream(spark, f"{intake_dir}/*", 1), intake.table_stream(spark, f"{rows_dir}/*", 1))
+    run_until_consumed(upsert.upsert_stream(events, target, pending, f"{root}/deliveries", f"{root}/ckpt", 4))
+    got = sorted((r.source_file, r.file_id, r.source_row, r.pat_code, r.val, r.simpl)
+                 for r in target.read().collect())
+    assert got == [("inbox/a/P.xlsx", 2, 1, 10, 6.0, None), ("inbox/a/P.xlsx", 2, 2, 11, None, "Y"),
+                   ("inbox/a/Q.xlsx", 3, 1, 12, 7.0, None)]
+    assert pending.read().count() == 0
+    assert jobs.UPSERT_SCHEMA.names[0] == "source_file"
