@@ -18,6 +18,10 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
+    # Batch jobs need no web interface; it would open a port on the driver.
+    "spark.ui.enabled": "false",
+    # Bound the bytes of one Arrow batch handed to Python (workbook files are large rows).
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
 }
 
 
