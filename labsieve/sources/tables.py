@@ -292,3 +292,16 @@ def refreshes_frame(spark: SparkSession, refreshes: list[Refresh]) -> DataFrame:
     """Row counts of table changes as a DataFrame (target, rows_deleted, rows_inserted)."""
     return spark.createDataFrame([(r.target, r.rows_deleted, r.rows_inserted) for r in refreshes],
                                  "target string, rows_deleted bigint, rows_inserted bigint")
+
+
+def audit_row_counts(spark: SparkSession, refreshes: list[Refresh]) -> DataFrame:
+    """The rows each refresh deleted and inserted, one row per target."""
+    return refreshes_frame(spark, refreshes)
+
+
+def materialize_query(spark: SparkSession, query: str | DataFrame, target: Table) -> Refresh:
+    """Clear ``target`` and fill it from ``query`` (Spark SQL text or a DataFrame)
+    in one commit; rows go from the executors to the table, never through the
+    driver."""
+    df = spark.sql(query) if isinstance(query, str) else query
+    return target.replace(df)
