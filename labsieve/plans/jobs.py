@@ -104,8 +104,8 @@ def stage_results(rows: DataFrame, warehouse: Warehouse, strict: bool = False) -
     split = norm.select(
         *[F.when(~ok, F.col(c)).alias(c) if c == "source_file" else F.col(c)
           for c in QUARANTINE_SCHEMA.names],
-        F.when(ok, F.lit("staged")).otherwise(F.lit("quarantine")).alias("_kind"))
-    return replace_split(split, "_kind", {"staged": warehouse.staged, "quarantine": warehouse.quarantine},
+        F.when(ok, F.lit("staged")).otherwise(F.lit("quarantine")).alias("kind"))
+    return replace_split(split, "kind", {"staged": warehouse.staged, "quarantine": warehouse.quarantine},
                          f"{warehouse.root}/_writes")
 
 
