@@ -24,6 +24,8 @@ from ..sources import lab_tables as lt
 from ..sources import sql_scripts
 from ..sources.tables import Refresh, Table, refreshes_frame, replace_split
 from ..sources.workbooks import read_workbook_folder, write_workbooks
+from .cells import with_normalized
+from .screening import ABNORMAL_REPORT_SQL, DECODE_RESULTS_SQL, with_decoded
 
 _TYPES = {"bigint": LongType(), "string": StringType(), "double": DoubleType(),
           "timestamp": TimestampType()}
@@ -296,20 +298,18 @@ def stage_new_deliveries(rows: DataFrame, intake_files: DataFrame, staged: Table
 
 
 # -- reference SQL of the jobs' results ---------------------------------------------
-def _sql():
-    from .cells import with_normalized
-    from .screening import ABNORMAL_REPORT_SQL, DECODE_RESULTS_SQL, with_decoded
-    staged = with_normalized("SELECT * FROM staged")
-    return {
-        "stage": staged,
-        "strict": with_normalized("SELECT * FROM staged WHERE false"),
-        "decoded": DECODE_RESULTS_SQL,
-        "report": ABNORMAL_REPORT_SQL,
-        "workbooks": with_decoded("""
+STAGE_LAB_RESULTS_SQL = with_normalized("SELECT * FROM staged")
+STAGE_LAB_RESULTS_STRICT_SQL = with_normalized("SELECT * FROM staged WHERE false")
+REFRESH_DECODED_RESULTS_SQL = DECODE_RESULTS_SQL
+EXPORT_REPORT_WORKBOOKS_SQL = ABNORMAL_REPORT_SQL
+RUN_STORED_REPORT_SQL = ABNORMAL_REPORT_SQL
+
+WRITE_WORKBOOKS_SQL = with_decoded("""
 , c AS (SELECT an_code, count(*) AS n FROM decoded GROUP BY an_code),
 s AS (SELECT an_code, n, unnest(range(0, CAST(ceil(n / 100000.0) AS BIGINT))) AS i FROM c)
-SELECT an_code, CASE WHEN i < n // 100000 THEN 100000 ELSE n % 100000 END AS data_rows FROM s"""),
-        "job": with_decoded("""
+SELECT an_code, CASE WHEN i < n // 100000 THEN 100000 ELSE n % 100000 END AS data_rows FROM s""")
+
+SCREENING_JOB_SQL = with_decoded("""
 , flagged AS (SELECT pat_code FROM abnormal GROUP BY pat_code HAVING count(DISTINCT an_code) >= 2),
 counts AS (
   SELECT 'lab_staged' AS target, (SELECT count(*) FROM staged) AS n
@@ -317,22 +317,11 @@ counts AS (
   UNION ALL SELECT 'report', (SELECT count(*) FROM abnormal a JOIN patients p ON a.pat_code = p.pat_code
                               WHERE a.pat_code IN (SELECT pat_code FROM flagged))
   UNION ALL SELECT 'lab_decoded', (SELECT count(*) FROM decoded))
-SELECT target, n AS rows_deleted, n AS rows_inserted FROM counts"""),
-        "upsert": with_normalized("""
+SELECT target, n AS rows_deleted, n AS rows_inserted FROM counts""")
+
+UPSERT_RESENT_WORKBOOKS_SQL = with_normalized("""
 , cur AS (SELECT file_id FROM (
     SELECT file_id, row_number() OVER (PARTITION BY source_file ORDER BY received_at DESC, file_id DESC) AS rn
     FROM intake_files) WHERE rn = 1)
 SELECT DISTINCT source_file, file_id, source_row, pat_code, an_code, val, simpl
-FROM normalized WHERE error IS NULL AND file_id IN (SELECT file_id FROM cur)"""),
-    }
-
-
-_REFERENCE = _sql()
-STAGE_LAB_RESULTS_SQL = _REFERENCE["stage"]
-STAGE_LAB_RESULTS_STRICT_SQL = _REFERENCE["strict"]
-REFRESH_DECODED_RESULTS_SQL = _REFERENCE["decoded"]
-EXPORT_REPORT_WORKBOOKS_SQL = _REFERENCE["report"]
-RUN_STORED_REPORT_SQL = _REFERENCE["report"]
-WRITE_WORKBOOKS_SQL = _REFERENCE["workbooks"]
-SCREENING_JOB_SQL = _REFERENCE["job"]
-UPSERT_RESENT_WORKBOOKS_SQL = _REFERENCE["upsert"]
+FROM normalized WHERE error IS NULL AND file_id IN (SELECT file_id FROM cur)""")

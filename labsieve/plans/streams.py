@@ -16,6 +16,9 @@ from ..session import run_dir
 from ..sources import lab_tables as lt
 from ..sources.tables import Table
 from ..streaming import intake
+from .cells import with_normalized
+from .jobs import UPSERT_RESENT_WORKBOOKS_SQL
+from .screening import ABNORMAL_REPORT_SQL
 
 STAGED_SCHEMA = StructType([StructField("file_id", LongType()), StructField("source_row", LongType()),
                             StructField("pat_code", LongType()), StructField("an_code", StringType()),
@@ -78,29 +81,15 @@ def stream_upsert_resent_workbooks(spark: SparkSession, data_dir: str) -> DataFr
     return target.read().select("source_file", "file_id", "source_row", "pat_code", "an_code", "val", "simpl")
 
 
-def _reference_sql():
-    from .cells import with_normalized
-    from .jobs import UPSERT_RESENT_WORKBOOKS_SQL
-    from .screening import ABNORMAL_REPORT_SQL
-    return {
-        "stage": with_normalized("SELECT * FROM staged"),
-        "quarantine": with_normalized(
-            "SELECT file_id, source_file, source_row, patient_code, analysis, result_value, error "
-            "FROM normalized WHERE error IS NOT NULL"),
-        "hourly": """
+STREAM_STAGE_RESULTS_SQL = with_normalized("SELECT * FROM staged")
+STREAM_QUARANTINE_BAD_CELLS_SQL = with_normalized(
+    "SELECT file_id, source_file, source_row, patient_code, analysis, result_value, error "
+    "FROM normalized WHERE error IS NOT NULL")
+STREAM_INTAKE_HOURLY_COUNTS_SQL = """
 SELECT date_trunc('hour', timezone('UTC', received_at)) AS hour_start,
   CASE WHEN regexp_matches(source_file, '^[^/]*/[^/]*/')
        THEN regexp_extract(source_file, '^[^/]*/([^/]*)/', 1) END AS site,
   count(*) AS deliveries, sum(size_bytes) AS bytes
-FROM intake_files GROUP BY 1, 2""",
-        "report": ABNORMAL_REPORT_SQL,
-        "upsert": UPSERT_RESENT_WORKBOOKS_SQL,
-    }
-
-
-_SQL = _reference_sql()
-STREAM_STAGE_RESULTS_SQL = _SQL["stage"]
-STREAM_QUARANTINE_BAD_CELLS_SQL = _SQL["quarantine"]
-STREAM_INTAKE_HOURLY_COUNTS_SQL = _SQL["hourly"]
-STREAM_ABNORMAL_REPORT_SQL = _SQL["report"]
-STREAM_UPSERT_RESENT_WORKBOOKS_SQL = _SQL["upsert"]
+FROM intake_files GROUP BY 1, 2"""
+STREAM_ABNORMAL_REPORT_SQL = ABNORMAL_REPORT_SQL
+STREAM_UPSERT_RESENT_WORKBOOKS_SQL = UPSERT_RESENT_WORKBOOKS_SQL
