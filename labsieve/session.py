@@ -47,8 +47,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Checkpoints, staged tables and exported workbooks of a run go below it,
     so every executor can reach them and they survive a lost executor.  Only
-    when the setting is absent (a local session) is a fresh folder taken and
-    set, so that lineage can still be cut with checkpoint().
+    a local session without the setting gets a fresh folder of its own; on a
+    cluster a missing setting is an error, since a machine-local folder would
+    not be shared by the executors.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
@@ -59,6 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="labsieve-")
     sc.setCheckpointDir(local)
     return local
