@@ -99,16 +99,35 @@ def attach_patients(df: DataFrame, patients: DataFrame) -> DataFrame:
     return df.join(contacts, "pat_code", "inner").select(*df.columns, "patient_name", "phone")
 
 
+def materialized_abnormal(decoded: DataFrame) -> DataFrame:
+    """The abnormal rows (patient, analysis, name, conclusion), written once to
+    the shared checkpoint folder.
+
+    Flags and report rows both need these rows; reading them back from the
+    checkpoint means the input is scanned and typed once, and only the
+    abnormal share of it, in four narrow columns, is read twice.  The
+    checkpoint also cuts the lineage, so a lost executor does not send the
+    job back to the raw input.
+    """
+    from ..session import shared_dir
+    shared_dir(decoded.sparkSession)
+    return filter_abnormal(decoded).select("pat_code", "an_code", "an_name", "conclusion") \
+        .checkpoint(eager=True)
+
+
 def abnormal_report(decoded: DataFrame, patients: DataFrame,
                     min_abnormal: int = DEFAULT_MIN_ABNORMAL,
-                    count_mode: str = "distinct") -> DataFrame:
+                    count_mode: str = "distinct", reuse_abnormal: bool = False) -> DataFrame:
     """Each abnormal result of each flagged, registered patient.
 
     Columns phone, patient_name, an_name, conclusion; repeated results stay.
     The flagged set is joined with the patient contacts first (both one row
-    per patient), so the abnormal rows take part in a single join.
+    per patient), so the abnormal rows take part in a single join.  With
+    ``reuse_abnormal`` the abnormal rows are materialised first (see
+    ``materialized_abnormal``) instead of being derived twice from the input.
     """
-    abnormal = filter_abnormal(decoded).select("pat_code", "an_code", "an_name", "conclusion")
+    abnormal = (materialized_abnormal(decoded) if reuse_abnormal else
+                filter_abnormal(decoded).select("pat_code", "an_code", "an_name", "conclusion"))
     flagged = flag_patients(abnormal, min_abnormal, count_mode)
     contacts = flagged.join(patients.select("pat_code", "patient_name", "phone"), "pat_code", "inner")
     return abnormal.join(contacts, "pat_code", "inner").select(*REPORT_COLUMNS)

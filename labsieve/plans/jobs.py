@@ -141,7 +141,8 @@ def run_screening(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> l
     require_unique(patients, "pat_code", "patients")
     counts = stage_results(lt.sheet_rows(spark, data_dir), warehouse)
     decoded = sc.decode_results(warehouse.staged.read(), analyses)
-    counts.append(export_report(sc.abnormal_report(decoded, patients), warehouse.report))
+    report = sc.abnormal_report(decoded, patients, reuse_abnormal=True)
+    counts.append(export_report(report, warehouse.report))
     counts.append(refresh_decoded(warehouse, analyses))
     return counts
 

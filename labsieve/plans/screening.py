@@ -128,7 +128,8 @@ SELECT a.*, p.patient_name, p.phone FROM abnormal a JOIN patients p ON a.pat_cod
 def abnormal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abnormal results of registered patients with two or more distinct
     abnormal analyses: phone, name, analysis name and conclusion."""
-    return sc.abnormal_report(decoded(spark, data_dir), lt.patients(spark, data_dir), 2, "distinct")
+    return sc.abnormal_report(decoded(spark, data_dir), lt.patients(spark, data_dir), 2, "distinct",
+                              reuse_abnormal=True)
 
 
 def _report_sql(having: str) -> str:
@@ -143,7 +144,8 @@ ABNORMAL_REPORT_SQL = _report_sql("count(DISTINCT an_code) >= 2")
 
 def abnormal_report_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report when two abnormal rows, not two distinct analyses, flag a patient."""
-    return sc.abnormal_report(decoded(spark, data_dir), lt.patients(spark, data_dir), 2, "rows")
+    return sc.abnormal_report(decoded(spark, data_dir), lt.patients(spark, data_dir), 2, "rows",
+                              reuse_abnormal=True)
 
 
 ABNORMAL_REPORT_BY_ROWS_SQL = _report_sql("count(*) >= 2")

@@ -78,7 +78,8 @@ def test_report_by_rows_contains_report(spark, tiny_dir):
 def test_report_plan_has_no_python_and_broadcasts_catalogue(spark, tiny_dir):
     plan = ps.abnormal_report(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "Broadcast" in plan
+    decode_plan = ps.decode_results(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in decode_plan
 
 
 def test_unknown_patients_and_codes_drop(golden):
