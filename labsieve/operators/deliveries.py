@@ -129,15 +129,16 @@ def resent_workbook_changes(rows: DataFrame, intake_files: DataFrame,
         "source_file", "source_row", "old_file_id", "new_file_id", "old_value", "new_value")
 
 
-def file_quality_report(rows: DataFrame, intake_files: DataFrame, analyses: DataFrame,
-                        patients: DataFrame, sheet: str = RESULTS_SHEET) -> DataFrame:
-    """Per delivery: result rows, unreadable cells, missing values, unknown codes.
+QUALITY_COUNTS = ("hard_rows", "bad_patient_code", "bad_value", "missing_value", "unknown_analysis",
+                  "unknown_patient")
 
-    Every delivery gets a row, zeros where nothing applies.  The counts come
-    from one pass over the normalised rows: known-code flags are attached by a
-    broadcast join to the catalogue and an outer join to the patient
-    register, then one aggregation per delivery combines partially before the
-    shuffle.
+
+def quality_counts_per_file(rows: DataFrame, analyses: DataFrame, patients: DataFrame,
+                            sheet: str = RESULTS_SHEET) -> DataFrame:
+    """Per file_id with rows on the results sheet: the counts of the quality report.
+
+    Counts are sums, so counts of separate slices of the rows (for example
+    micro-batches) add up to the counts of all rows.
     """
     norm = nz.normalize_cells(nz.sheet_rows_of(rows, sheet))
     known_an = bounded_broadcast(analyses.select("an_code", F.lit(True).alias("_known_an")))
@@ -148,7 +149,7 @@ def file_quality_report(rows: DataFrame, intake_files: DataFrame, analyses: Data
     def n(cond):
         return F.count(F.when(cond, F.lit(1)))
 
-    per_file = flagged.groupBy("file_id").agg(
+    return flagged.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("hard_rows"),
         n(F.col("error") == cells.BAD_PATIENT_CODE).alias("bad_patient_code"),
         n(F.col("error") == cells.BAD_VALUE).alias("bad_value"),
@@ -156,14 +157,31 @@ def file_quality_report(rows: DataFrame, intake_files: DataFrame, analyses: Data
         n(ok & F.col("_known_an").isNull()).alias("unknown_analysis"),
         n(ok & F.col("_known_pat").isNull()).alias("unknown_patient"),
     )
-    counts = ("hard_rows", "bad_patient_code", "bad_value", "missing_value", "unknown_analysis",
-              "unknown_patient")
+
+
+def quality_report_from_counts(per_file: DataFrame, intake_files: DataFrame,
+                               sheet: str = RESULTS_SHEET) -> DataFrame:
+    """One row per delivery with its counts (zero where it has no rows)."""
     return intake_files.select(
         "file_id", "source_file",
         F.coalesce(F.array_contains("sheets", sheet), F.lit(False)).alias("has_results_sheet"),
     ).join(per_file, "file_id", "left").select(
         "file_id", "source_file", "has_results_sheet",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_COUNTS])
+
+
+def file_quality_report(rows: DataFrame, intake_files: DataFrame, analyses: DataFrame,
+                        patients: DataFrame, sheet: str = RESULTS_SHEET) -> DataFrame:
+    """Per delivery: result rows, unreadable cells, missing values, unknown codes.
+
+    Every delivery gets a row, zeros where nothing applies.  The counts come
+    from one pass over the normalised rows: known-code flags are attached by a
+    broadcast join to the catalogue and an outer join to the patient
+    register, then one aggregation per delivery combines partially before the
+    shuffle.
+    """
+    return quality_report_from_counts(quality_counts_per_file(rows, analyses, patients, sheet),
+                                      intake_files, sheet)
 
 
 def unparsed_value_frequencies(rows: DataFrame, sheet: str = RESULTS_SHEET) -> DataFrame:

@@ -18,6 +18,7 @@ from ..sources.tables import Table
 from ..streaming import intake
 from .cells import with_normalized
 from .jobs import UPSERT_RESENT_WORKBOOKS_SQL
+from .reports import FILE_QUALITY_REPORT_SQL
 from .screening import ABNORMAL_REPORT_SQL
 
 STAGED_SCHEMA = StructType([StructField("file_id", LongType()), StructField("source_row", LongType()),
@@ -81,6 +82,16 @@ def stream_upsert_resent_workbooks(spark: SparkSession, data_dir: str) -> DataFr
     return target.read().select("source_file", "file_id", "source_row", "pat_code", "an_code", "val", "simpl")
 
 
+def stream_file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-delivery quality counts kept current as sheet rows stream in."""
+    root = run_dir(spark, "stream_file_quality_report")
+    rows = intake.table_stream(spark, lt.table_path(data_dir, "sheet_rows"))
+    run_until_consumed(intake.quality_counts_stream(rows, lt.analyses(spark, data_dir),
+                                                    lt.patients(spark, data_dir), f"{root}/sink",
+                                                    f"{root}/checkpoint"))
+    return intake.read_quality_report(spark, f"{root}/sink", lt.intake_files(spark, data_dir))
+
+
 STREAM_STAGE_RESULTS_SQL = with_normalized("SELECT * FROM staged")
 STREAM_QUARANTINE_BAD_CELLS_SQL = with_normalized(
     "SELECT file_id, source_file, source_row, patient_code, analysis, result_value, error "
@@ -93,3 +104,4 @@ SELECT date_trunc('hour', timezone('UTC', received_at)) AS hour_start,
 FROM intake_files GROUP BY 1, 2"""
 STREAM_ABNORMAL_REPORT_SQL = ABNORMAL_REPORT_SQL
 STREAM_UPSERT_RESENT_WORKBOOKS_SQL = UPSERT_RESENT_WORKBOOKS_SQL
+STREAM_FILE_QUALITY_REPORT_SQL = FILE_QUALITY_REPORT_SQL

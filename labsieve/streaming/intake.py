@@ -109,6 +109,32 @@ def hourly_counts_stream(files: DataFrame, sink_root: str, checkpoint: str):
     return files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
+def quality_counts_stream(rows: DataFrame, analyses: DataFrame, patients: DataFrame, sink_root: str,
+                          checkpoint: str):
+    """Per-delivery quality counts of streamed sheet rows.
+
+    Each micro-batch writes the counts of its own rows per delivery;
+    ``read_quality_report`` adds them up and attaches every listed delivery,
+    so the report is current after each batch without streaming state.
+    """
+    from ..operators.deliveries import quality_counts_per_file
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        quality_counts_per_file(batch, analyses, patients).write.mode("overwrite") \
+            .parquet(_batch_dir(sink_root, batch_id))
+    return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+
+
+def read_quality_report(spark: SparkSession, sink_root: str, intake_files: DataFrame) -> DataFrame:
+    from ..operators.deliveries import QUALITY_COUNTS, quality_report_from_counts
+    from pyspark.sql.types import LongType
+    schema = StructType([StructField("file_id", LongType())] +
+                        [StructField(c, LongType()) for c in QUALITY_COUNTS])
+    parts = read_batches(spark, sink_root, schema)
+    totals = parts.groupBy("file_id").agg(*[F.sum(c).alias(c) for c in QUALITY_COUNTS])
+    return quality_report_from_counts(totals, intake_files)
+
+
 def read_hourly_counts(spark: SparkSession, sink_root: str) -> DataFrame:
     from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
     schema = StructType([StructField("hour_start", TimestampType()), StructField("site", StringType()),
