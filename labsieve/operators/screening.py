@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..functions.times import utc_instant
 from .lookup import bounded_broadcast
 
 # Conclusions written for abnormal results: high, low and positive.
@@ -253,7 +254,7 @@ def newly_flagged_patients(abnormal: DataFrame, intake_files: DataFrame, cutoff:
     One aggregation computes both counts: each abnormal row carries whether
     its delivery arrived before the cutoff.
     """
-    early_files = intake_files.where(F.col("received_at") < F.lit(cutoff).cast("timestamp")) \
+    early_files = intake_files.where(F.col("received_at") < utc_instant(cutoff)) \
         .select("file_id", F.lit(True).alias("early"))
     rows = abnormal.select("file_id", "pat_code", "an_code").join(early_files, "file_id", "left")
     counts = rows.groupBy("pat_code").agg(
