@@ -203,11 +203,13 @@ def screening_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The abnormal report from a stored, cp1251-encoded SQL statement run
-    over the staged results, the catalogue and the register."""
+    over the staged results, the catalogue and the register.  The views are
+    registered in a new session, so they cannot replace the caller's views."""
+    scoped = spark.newSession()
     return sql_scripts.run_stored_query(
-        spark, STORED_REPORT_SCRIPT,
-        {"lab_staged": nz.staged_rows(lt.sheet_rows(spark, data_dir)),
-         "analyses": lt.analyses(spark, data_dir), "patients": lt.patients(spark, data_dir)},
+        scoped, STORED_REPORT_SCRIPT,
+        {"lab_staged": nz.staged_rows(lt.sheet_rows(scoped, data_dir)),
+         "analyses": lt.analyses(scoped, data_dir), "patients": lt.patients(scoped, data_dir)},
         encoding="cp1251")
 
 
