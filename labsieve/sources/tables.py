@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MANIFEST_DIR = "_manifests"
+# File naming the latest committed version, so readers need not list them all.
+LATEST_HINT = "_latest"
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,16 @@ class _FileSystem:
     def delete(self, p: str) -> None:
         self._fs.delete(self.path(p), True)
 
+    def exists(self, p: str) -> bool:
+        return bool(self._fs.exists(self.path(p)))
+
+    def overwrite(self, p: str, text: str) -> None:
+        out = self._fs.create(self.path(p), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
 
 class Table:
     """A Parquet table at ``path`` whose changes commit atomically."""
@@ -93,17 +105,32 @@ class Table:
         names = self._fs.list_names(f"{self.path}/{MANIFEST_DIR}")
         return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/{MANIFEST_DIR}/{version:010d}.json"
+
     def _manifest(self) -> dict | None:
+        # Fast path: the hint names the latest version; it is current when no
+        # later version exists.  Otherwise list the versions.
+        hint = f"{self.path}/{MANIFEST_DIR}/{LATEST_HINT}"
+        if self._fs.exists(hint):
+            try:
+                v = int(self._fs.read_text(hint).strip())
+                if self._fs.exists(self._manifest_path(v)) and not self._fs.exists(self._manifest_path(v + 1)):
+                    return json.loads(self._fs.read_text(self._manifest_path(v)))
+            except ValueError:
+                pass
         versions = self._versions()
         if not versions:
             return None
-        return json.loads(self._fs.read_text(f"{self.path}/{MANIFEST_DIR}/{versions[-1]:010d}.json"))
+        return json.loads(self._fs.read_text(self._manifest_path(versions[-1])))
 
     def _commit(self, previous: dict | None, parts: list[dict], schema: StructType) -> dict:
         version = 0 if previous is None else previous["version"] + 1
         manifest = {"version": version, "schema": schema.json(), "parts": parts,
                     "rows": sum(p["rows"] for p in parts)}
-        self._fs.create_exclusive(f"{self.path}/{MANIFEST_DIR}/{version:010d}.json", json.dumps(manifest))
+        self._fs.create_exclusive(self._manifest_path(version), json.dumps(manifest))
+        # Best effort: a stale or missing hint only costs a listing.
+        self._fs.overwrite(f"{self.path}/{MANIFEST_DIR}/{LATEST_HINT}", str(version))
         return manifest
 
     def exists(self) -> bool:
