@@ -93,3 +93,22 @@ def test_incremental_runs_stage_each_delivery_once(spark):
     jobs.stage_new_deliveries(rows, files, staged, quarantine)
     assert sorted((r.file_id, r.source_row) for r in staged.read().collect()) == [(1, 1), (2, 2)]
     assert [(r.file_id, r.error) for r in quarantine.read().collect()] == [(2, "bad_value")]
+
+
+def test_upsert_is_independent_of_merge_order(spark, tiny_dir):
+    from labsieve.sources import lab_tables as lt
+    rows, files = lt.sheet_rows(spark, tiny_dir), lt.intake_files(spark, tiny_dir)
+    ids = [r.file_id for r in files.select("file_id").orderBy("file_id").collect()]
+
+    def merged(order):
+        t = Table(spark, f"{run_dir(spark, 'test_upsert_order')}/t")
+        for i in range(len(order)):
+            known = files.where(F.col("file_id").isin(order[:i + 1]))
+            jobs.upsert_deliveries(t, rows.where(F.col("file_id") == order[i]), known)
+        return sorted(tuple(r) for r in t.read().select("file_id", "source_row", "pat_code").collect())
+
+    at_once = Table(spark, f"{run_dir(spark, 'test_upsert_order')}/all")
+    jobs.upsert_deliveries(at_once, rows, files)
+    want = sorted(tuple(r) for r in at_once.read().select("file_id", "source_row", "pat_code").collect())
+    assert merged(ids) == want
+    assert merged(list(reversed(ids))) == want
