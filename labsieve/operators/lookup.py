@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Rows up to which a lookup side is broadcast to every task.  A catalogue of
 # analyses has a few dozen rows; the bound keeps a mis-sized input from being
 # shipped to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 100_000
 
 
 def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
