@@ -31,14 +31,14 @@ _TYPES = {"bigint": LongType(), "string": StringType(), "double": DoubleType(),
           "timestamp": TimestampType()}
 
 
-def _schema(ddl: str) -> StructType:
+def simple_schema(ddl: str) -> StructType:
     """A StructType from 'name type, ...' with simple types (no session needed)."""
     return StructType([StructField(n, _TYPES[t]) for n, t in (f.split() for f in ddl.split(","))])
 
 
-STAGED_SCHEMA = _schema(
+STAGED_SCHEMA = simple_schema(
     "file_id bigint, source_row bigint, pat_code bigint, an_code string, val double, simpl string")
-QUARANTINE_SCHEMA = _schema(
+QUARANTINE_SCHEMA = simple_schema(
     "file_id bigint, source_file string, source_row bigint, pat_code bigint, an_code string, "
     "val double, simpl string, error string")
 REPORT_SHEET = "report"
@@ -214,7 +214,7 @@ def run_stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- merging re-sent workbooks ---------------------------------------------------------
-UPSERT_SCHEMA = _schema(
+UPSERT_SCHEMA = simple_schema(
     "source_file string, received_at timestamp, file_id bigint, source_row bigint, pat_code bigint, "
     "an_code string, val double, simpl string")
 

@@ -42,7 +42,7 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
+def batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:012d}"
 
 
@@ -73,9 +73,9 @@ def stage_stream(rows: DataFrame, sink_root: str, checkpoint: str):
         norm = nz.normalize_cells(nz.sheet_rows_of(batch),
                                   keep=("file_id", "source_file", "source_row")).persist()
         norm.where(F.col("error").isNull()).select(*STAGED_COLS).write.mode("overwrite") \
-            .parquet(_batch_dir(f"{sink_root}/staged", batch_id))
+            .parquet(batch_dir(f"{sink_root}/staged", batch_id))
         norm.where(F.col("error").isNotNull()).write.mode("overwrite") \
-            .parquet(_batch_dir(f"{sink_root}/quarantine", batch_id))
+            .parquet(batch_dir(f"{sink_root}/quarantine", batch_id))
         norm.unpersist()
     return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
@@ -105,7 +105,7 @@ def hourly_counts_stream(files: DataFrame, sink_root: str, checkpoint: str):
         (batch.groupBy(F.window("received_at", "1 hour").start.alias("hour_start"),
                        site_of("source_file").alias("site"))
          .agg(F.count(F.lit(1)).alias("deliveries"), F.sum("size_bytes").alias("bytes"))
-         .write.mode("overwrite").parquet(_batch_dir(sink_root, batch_id)))
+         .write.mode("overwrite").parquet(batch_dir(sink_root, batch_id)))
     return files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
@@ -121,7 +121,7 @@ def quality_counts_stream(rows: DataFrame, analyses: DataFrame, patients: DataFr
 
     def write(batch: DataFrame, batch_id: int) -> None:
         quality_counts_per_file(batch, analyses, patients).write.mode("overwrite") \
-            .parquet(_batch_dir(sink_root, batch_id))
+            .parquet(batch_dir(sink_root, batch_id))
     return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
@@ -186,7 +186,7 @@ def report_stream(rows: DataFrame, analyses: DataFrame, patients: DataFrame, sto
         staged = nz.staged_rows(batch)
         abnormal = sc.filter_abnormal(sc.decode_results(staged, analyses)).select(
             "pat_code", "an_code", "an_name", "conclusion", bucket_of("pat_code", buckets).alias("bucket"))
-        out = _batch_dir(store_root, batch_id)
+        out = batch_dir(store_root, batch_id)
         abnormal.write.partitionBy("bucket").mode("overwrite").parquet(out)
         touched = partition_values(spark, out, "bucket")
         if not touched:

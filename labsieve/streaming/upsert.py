@@ -14,16 +14,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ..operators import normalize as nz
 from ..operators.deliveries import distinct_sheet_rows
-from ..plans.jobs import UPSERT_SCHEMA, merge_latest_deliveries, _schema
+from ..plans.jobs import UPSERT_SCHEMA, merge_latest_deliveries, simple_schema
 from ..sources.tables import Table
-from .intake import _batch_dir, bucket_of, read_batches
+from .intake import batch_dir, bucket_of, read_batches
 
-DELIVERY_SCHEMA = _schema("file_id bigint, source_file string, received_at timestamp")
-PENDING_SCHEMA = _schema(
+DELIVERY_SCHEMA = simple_schema("file_id bigint, source_file string, received_at timestamp")
+PENDING_SCHEMA = simple_schema(
     "file_id bigint, source_row bigint, pat_code bigint, an_code string, val double, simpl string")
 
 
@@ -53,7 +52,7 @@ def upsert_stream(events: DataFrame, target: Table, pending: Table, deliveries_r
         target.create(UPSERT_SCHEMA)
         pending.create(PENDING_SCHEMA)
         batch = batch.withColumn("bucket", bucket_of("source_file", buckets)).persist()
-        out = _batch_dir(deliveries_root, batch_id)
+        out = batch_dir(deliveries_root, batch_id)
         (batch.where(F.col("kind") == "delivery").select(*DELIVERY_SCHEMA.names, "bucket")
          .write.partitionBy("bucket").mode("overwrite").parquet(out))
         touched = sorted({r.bucket for r in batch.select("bucket").distinct().collect()})
