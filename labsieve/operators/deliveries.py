@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 from pyspark.sql.window import Window
 
 from ..functions import cells
@@ -203,3 +204,76 @@ def unknown_codes_report(staged: DataFrame, analyses: DataFrame, patients: DataF
            .groupBy(F.lit("patient").alias("kind"), F.col("pat_code").cast("string").alias("code"))
            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("file_id").alias("deliveries")))
     return an.unionByName(pat)
+
+
+def _previous_within_partition(keys: list[str], value: str, out: str):
+    """Adds ``out``: ``value`` of the previous row of the same key, within a
+    partition already sorted by key and order.  Carries the last row across
+    Arrow batches of the partition."""
+    def run(batches):
+        import pandas as pd
+        last_key, last_val = None, None
+        for pdf in batches:
+            if len(pdf) == 0:
+                yield pdf.assign(**{out: pd.Series(dtype="float64")})
+                continue
+            same = pd.Series(True, index=pdf.index)
+            for k in keys:
+                same &= pdf[k].eq(pdf[k].shift())
+            prev = pdf[value].shift().where(same)
+            first_key = tuple(pdf[k].iloc[0] for k in keys)
+            if last_key is not None and first_key == last_key:
+                prev.iloc[0] = last_val
+            last_key = tuple(pdf[k].iloc[-1] for k in keys)
+            last_val = pdf[value].iloc[-1]
+            pdf[out] = prev.astype("float64")
+            yield pdf
+    return run
+
+
+def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
+                   partitions: int | None = None) -> DataFrame:
+    """Adds ``out``: the ``value`` of the previous row with the same ``keys`` in ``order``.
+
+    Works like a lag over a window partitioned by ``keys``, but no key is
+    gathered in one task: rows are range-partitioned on keys and order
+    together (a key holding a third of all rows spans many partitions),
+    sorted within partitions and checkpointed; each partition looks back
+    within itself, and the first row of a partition takes the last row of the
+    earlier partitions from a summary holding one row per partition.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = list(keys) + list(order)
+    ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    local = ranged.mapInPandas(_previous_within_partition(list(keys), value, "_local"),
+                               StructType(ranged.schema.fields + [StructField("_local", DoubleType())]))
+    last = ranged.groupBy("_part").agg(F.max(F.struct(*cols, value)).alias("_last"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: the greatest earlier row is the last row before it.
+    carried = last.select("_part", F.max("_last").over(earlier).alias("_carry"))
+    joined = local.join(F.broadcast(carried), "_part", "left")
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & (F.col(k) == F.col(f"_carry.{k}"))
+    prev = F.coalesce(F.col("_local"), F.when(same_key, F.col(f"_carry.{value}")))
+    return joined.withColumn(out, prev).drop("_part", "_local", "_carry")
+
+
+def delta_check(staged: DataFrame, intake_files: DataFrame, limit: float = 0.5,
+                control_code: int = 1000) -> DataFrame:
+    """Results that differ from the same patient's previous result of the same
+    analysis (by arrival, then file and row) by more than ``limit`` as a
+    fraction of the previous value.  The control sample is left out, and
+    each sheet row counts once."""
+    rows = distinct_sheet_rows(staged.where(F.col("an_code").isNotNull() & F.col("val").isNotNull()
+                                            & (F.col("pat_code") != F.lit(control_code))))
+    rows = rows.join(intake_files.select("file_id", "received_at"), "file_id", "inner")
+    with_prev = previous_value(rows, ["pat_code", "an_code"], ["received_at", "file_id", "source_row"],
+                               "val", "prev_val")
+    change = (F.col("val") - F.col("prev_val")) / F.abs(F.col("prev_val"))
+    return (with_prev.where(F.col("prev_val").isNotNull() & (F.col("prev_val") != 0))
+            .select("pat_code", "an_code", "file_id", "source_row", "received_at", "prev_val", "val",
+                    change.alias("rel_change"))
+            .where(F.abs(F.col("rel_change")) > F.lit(limit)))

@@ -277,3 +277,18 @@ n AS (SELECT *, CASE WHEN length(digits) = 11 AND left(digits, 1) IN ('7', '8')
                      THEN substr(digits, 2) ELSE digits END AS nd FROM d)
 SELECT n.pat_code, n.patient_name, n.phone, f.n_abnormal
 FROM flagged f JOIN n ON f.pat_code = n.pat_code WHERE length(n.nd) <> 10""")
+
+
+def delta_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient results that changed by more than half from the previous result of the analysis."""
+    return dv.delta_check(staged(spark, data_dir), lt.intake_files(spark, data_dir))
+
+
+DELTA_CHECK_SQL = with_normalized("""
+, s AS (SELECT DISTINCT st.*, f.received_at FROM staged st JOIN intake_files f ON st.file_id = f.file_id
+        WHERE st.an_code IS NOT NULL AND st.val IS NOT NULL AND st.pat_code <> 1000),
+l AS (SELECT *, lag(val) OVER (PARTITION BY pat_code, an_code
+                               ORDER BY received_at, file_id, source_row) AS prev_val FROM s)
+SELECT pat_code, an_code, file_id, source_row, timezone('UTC', received_at) AS received_at, prev_val, val,
+  (val - prev_val) / abs(prev_val) AS rel_change
+FROM l WHERE prev_val IS NOT NULL AND prev_val <> 0 AND abs((val - prev_val) / abs(prev_val)) > 0.5""")

@@ -90,3 +90,26 @@ def test_late_deliveries_brute_force(spark):
             want[fid] = (max(before) - ts).total_seconds()
     assert got.keys() == want.keys()
     assert np.allclose([got[k] for k in want], [want[k] for k in want])
+
+
+def test_previous_value_across_partitions_and_batches(spark):
+    import random
+    rng = random.Random(7)
+    # Made-up series: one hot key with most rows, several small keys.
+    rows = [(1, "A", i, rng.random()) for i in range(900)]
+    rows += [(k, "B", i, rng.random()) for k in range(2, 12) for i in range(rng.randint(1, 15))]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "p long, a string, t long, v double")
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        got = {(r.p, r.a, r.t): r.prev for r in
+               dv.previous_value(df, ["p", "a"], ["t"], "v", "prev", partitions=7).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    want = {}
+    by_key = {}
+    for p, a, t, v in sorted(rows):
+        want[(p, a, t)] = by_key.get((p, a))
+        by_key[(p, a)] = v
+    assert got == want
