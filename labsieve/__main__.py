@@ -53,9 +53,9 @@ def main(argv=None) -> int:
         if a.workbooks:
             write_workbooks(report, a.out, jobs.REPORT_SHEET).count()
         else:
-            report.write.mode("overwrite").parquet(a.out)
+            report.write.mode("errorifexists").parquet(a.out)
     else:
-        _job(a.name)(spark, a.intake).write.mode("overwrite").parquet(a.out)
+        _job(a.name)(spark, a.intake).write.mode("errorifexists").parquet(a.out)
     return 0
 
 

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
 from ..operators import normalize as nz
@@ -27,7 +27,7 @@ from ..sources.workbooks import read_workbook_folder, write_workbooks
 from .cells import with_normalized
 from .screening import ABNORMAL_REPORT_SQL, DECODE_RESULTS_SQL, with_decoded
 
-_TYPES = {"bigint": LongType(), "string": StringType(), "double": DoubleType(),
+_TYPES = {"bigint": LongType(), "int": IntegerType(), "string": StringType(), "double": DoubleType(),
           "timestamp": TimestampType()}
 
 

@@ -38,9 +38,10 @@ def run_until_consumed(writer) -> None:
 def stream_stage_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage sheet rows as they stream in; the staged sink read back."""
     root = run_dir(spark, "stream_stage_results")
+    staged, quarantine = Table(spark, f"{root}/staged"), Table(spark, f"{root}/quarantine")
     rows = intake.table_stream(spark, lt.table_path(data_dir, "sheet_rows"))
-    run_until_consumed(intake.stage_stream(rows, f"{root}/sink", f"{root}/checkpoint"))
-    return intake.read_batches(spark, f"{root}/sink/staged", STAGED_SCHEMA)
+    run_until_consumed(intake.stage_stream(rows, staged, quarantine, f"{root}/checkpoint"))
+    return intake.read_batches(staged, STAGED_SCHEMA)
 
 
 def stream_quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,9 @@ def stream_intake_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """Deliveries and bytes per arrival hour and site from the streamed listing."""
     root = run_dir(spark, "stream_intake_hourly_counts")
     files = intake.table_stream(spark, lt.table_path(data_dir, "intake_files"))
-    run_until_consumed(intake.hourly_counts_stream(files, f"{root}/sink", f"{root}/checkpoint"))
-    return intake.read_hourly_counts(spark, f"{root}/sink")
+    sink = Table(spark, f"{root}/sink")
+    run_until_consumed(intake.hourly_counts_stream(files, sink, f"{root}/checkpoint"))
+    return intake.read_hourly_counts(sink)
 
 
 def stream_abnormal_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def stream_abnormal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = Table(spark, f"{root}/report", "report")
     rows = intake.table_stream(spark, lt.table_path(data_dir, "sheet_rows"))
     run_until_consumed(intake.report_stream(rows, lt.analyses(spark, data_dir), lt.patients(spark, data_dir),
-                                            f"{root}/abnormal", report, f"{root}/checkpoint"))
+                                            Table(spark, f"{root}/abnormal"), report, f"{root}/checkpoint"))
     return report.read()
 
 
@@ -77,7 +79,7 @@ def stream_upsert_resent_workbooks(spark: SparkSession, data_dir: str) -> DataFr
     target, pending = Table(spark, f"{root}/target"), Table(spark, f"{root}/pending")
     events = upsert.tagged_union(intake.table_stream(spark, lt.table_path(data_dir, "intake_files")),
                                  intake.table_stream(spark, lt.table_path(data_dir, "sheet_rows")))
-    run_until_consumed(upsert.upsert_stream(events, target, pending, f"{root}/deliveries",
+    run_until_consumed(upsert.upsert_stream(events, target, pending, Table(spark, f"{root}/deliveries"),
                                             f"{root}/checkpoint"))
     return target.read().select("source_file", "file_id", "source_row", "pat_code", "an_code", "val", "simpl")
 
@@ -86,10 +88,10 @@ def stream_file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-delivery quality counts kept current as sheet rows stream in."""
     root = run_dir(spark, "stream_file_quality_report")
     rows = intake.table_stream(spark, lt.table_path(data_dir, "sheet_rows"))
+    sink = Table(spark, f"{root}/sink")
     run_until_consumed(intake.quality_counts_stream(rows, lt.analyses(spark, data_dir),
-                                                    lt.patients(spark, data_dir), f"{root}/sink",
-                                                    f"{root}/checkpoint"))
-    return intake.read_quality_report(spark, f"{root}/sink", lt.intake_files(spark, data_dir))
+                                                    lt.patients(spark, data_dir), sink, f"{root}/checkpoint"))
+    return intake.read_quality_report(sink, lt.intake_files(spark, data_dir))
 
 
 STREAM_STAGE_RESULTS_SQL = with_normalized("SELECT * FROM staged")

@@ -22,11 +22,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 MANIFEST_DIR = "_manifests"
-# File naming the latest committed version, so readers need not list them all.
-LATEST_HINT = "_latest"
 
 
 @dataclass(frozen=True)
@@ -80,15 +78,7 @@ class _FileSystem:
     def delete(self, p: str) -> None:
         self._fs.delete(self.path(p), True)
 
-    def exists(self, p: str) -> bool:
-        return bool(self._fs.exists(self.path(p)))
 
-    def overwrite(self, p: str, text: str) -> None:
-        out = self._fs.create(self.path(p), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
 
 
 class Table:
@@ -109,16 +99,6 @@ class Table:
         return f"{self.path}/{MANIFEST_DIR}/{version:010d}.json"
 
     def _manifest(self) -> dict | None:
-        # Fast path: the hint names the latest version; it is current when no
-        # later version exists.  Otherwise list the versions.
-        hint = f"{self.path}/{MANIFEST_DIR}/{LATEST_HINT}"
-        if self._fs.exists(hint):
-            try:
-                v = int(self._fs.read_text(hint).strip())
-                if self._fs.exists(self._manifest_path(v)) and not self._fs.exists(self._manifest_path(v + 1)):
-                    return json.loads(self._fs.read_text(self._manifest_path(v)))
-            except ValueError:
-                pass
         versions = self._versions()
         if not versions:
             return None
@@ -129,8 +109,6 @@ class Table:
         manifest = {"version": version, "schema": schema.json(), "parts": parts,
                     "rows": sum(p["rows"] for p in parts)}
         self._fs.create_exclusive(self._manifest_path(version), json.dumps(manifest))
-        # Best effort: a stale or missing hint only costs a listing.
-        self._fs.overwrite(f"{self.path}/{MANIFEST_DIR}/{LATEST_HINT}", str(version))
         return manifest
 
     def exists(self) -> bool:
@@ -148,6 +126,34 @@ class Table:
         return 0 if m is None else int(m["rows"])
 
     # -- reading ----------------------------------------------------------
+    def _frames(self, parts: list[dict], schema: StructType, key_col: str | None = None) -> list[DataFrame]:
+        """DataFrames of ``parts``; with ``key_col`` each carries its key."""
+        frames = []
+        plain = [p for p in parts if p["rows"] > 0 and "multi" not in p and "sub" not in p]
+        if key_col is None and plain:
+            frames.append(self.spark.read.schema(schema).parquet(*[self._data_dir(p) for p in plain]))
+        elif plain:
+            frames += [self.spark.read.schema(schema).parquet(self._data_dir(p))
+                       .withColumn(key_col, F.lit(p["key"])) for p in plain]
+        # A part laid out by a sub-partition is its own partitioned folder;
+        # Spark reads such folders one at a time.
+        for p in parts:
+            if p["rows"] > 0 and "sub" in p:
+                d = self._data_dir(p)
+                df = self.spark.read.option("basePath", d).schema(schema).parquet(d)
+                frames.append(df if key_col is None else df.withColumn(key_col, F.lit(p["key"])))
+        shared: dict[str, list] = {}
+        for p in parts:
+            if p["rows"] > 0 and "multi" in p:
+                shared.setdefault(p["dir"], []).append(p)
+        for folder, owned in shared.items():
+            col = owned[0]["multi"]
+            with_key = StructType(schema.fields + [StructField(col, IntegerType())])
+            df = (self.spark.read.schema(with_key).parquet(f"{self.path}/{folder}/data")
+                  .where(F.col(col).isin([p["key"] for p in owned])))
+            frames.append(df if key_col is not None else df.drop(col))
+        return frames
+
     def read(self, reader=None) -> DataFrame:
         """The current rows.  ``reader(folder, column_names)`` reads parts
         written by a custom writer (see ``replace``)."""
@@ -155,16 +161,17 @@ class Table:
         if m is None:
             raise FileNotFoundError(f"table {self.name} at {self.path} does not exist")
         schema = StructType.fromJson(json.loads(m["schema"]))
-        dirs = [self._data_dir(p) for p in m["parts"] if p["rows"] > 0]
-        if not dirs:
-            return self.spark.createDataFrame([], schema)
         if reader is not None:
+            dirs = [self._data_dir(p) for p in m["parts"] if p["rows"] > 0]
             frames = [reader(d, schema.names) for d in dirs]
-            out = frames[0]
-            for f in frames[1:]:
-                out = out.unionByName(f)
-            return out.select(*[F.col(f.name).cast(f.dataType) for f in schema])
-        return self.spark.read.schema(schema).parquet(*dirs)
+        else:
+            frames = self._frames(m["parts"], schema)
+        if not frames:
+            return self.spark.createDataFrame([], schema)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out.select(*[F.col(f.name).cast(f.dataType) for f in schema])
 
     def _data_dir(self, part: dict) -> str:
         return part["folder"] if "folder" in part else f"{self.path}/{part['dir']}/data"
@@ -177,15 +184,13 @@ class Table:
             raise FileNotFoundError(f"table {self.name} at {self.path} does not exist")
         schema = StructType.fromJson(json.loads(m["schema"]))
         wanted = set(keys)
-        frames = [self.spark.read.schema(schema).parquet(self._data_dir(p))
-                  .withColumn(key_col, F.lit(p["key"]).cast("int"))
-                  for p in m["parts"] if p.get("key") in wanted and p["rows"] > 0]
+        frames = self._frames([p for p in m["parts"] if p.get("key") in wanted], schema, key_col)
         if not frames:
             return self.spark.createDataFrame([], schema).withColumn(key_col, F.lit(None).cast("int"))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
-        return out
+        return out.withColumn(key_col, F.col(key_col).cast("int"))
 
     def ledger(self) -> DataFrame | None:
         """Union of the ledgers committed with the parts (see ``append``)."""
@@ -250,32 +255,51 @@ class Table:
         self._commit(before, parts, schema)
         return Refresh(self.name, 0, part["rows"])
 
-    def replace_partitions(self, df: DataFrame, key_col: str, keys) -> Refresh:
+    def replace_partitions(self, df: DataFrame, key_col: str, keys,
+                           sub_partition: str | None = None) -> Refresh:
         """Replace the rows of the partitions ``keys`` with the rows of ``df``.
 
-        ``df`` carries ``key_col`` (for example a hash bucket); its rows are
-        written partitioned by it, and the new version swaps exactly the
-        parts of ``keys``, leaving every other partition untouched.  Rerunning
-        with the same input gives the same table.
+        ``df`` carries ``key_col`` (an integer such as a hash bucket or a
+        stream's batch id).  The new version swaps exactly the parts of
+        ``keys``, leaving every other partition untouched; rerunning with the
+        same input gives the same table, and the files of a replaced part stay
+        on disk, unreferenced.  One key may be laid out by ``sub_partition``
+        (a column of the table's schema), so reads filtering on it skip
+        folders; several keys are written in one pass, partitioned by key.
         """
         before = self._manifest()
         if before is None:
             raise FileNotFoundError(f"table {self.name} must be created before replacing partitions")
         schema = StructType.fromJson(json.loads(before["schema"]))
-        keys = sorted(set(keys))
-        obs = Observation(f"parts_{uuid.uuid4().hex}")
-        aggs = [F.count(F.when(F.col(key_col) == F.lit(k), F.lit(1))).alias(f"n{i}") for i, k in enumerate(keys)]
-        out = f"{self.path}/part-{uuid.uuid4().hex}"
+        keys = sorted(set(int(k) for k in keys))
         missing = [f.name for f in schema if f.name not in df.columns]
         if missing:
             raise ValueError(f"{self.name}: input lacks columns {missing}")
-        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema], key_col)
-        rows.observe(obs, F.count(F.lit(1)).alias("_all"), *aggs) \
-            .write.partitionBy(key_col).mode("errorifexists").parquet(out)
-        counts = obs.get
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]
+        part = f"part-{uuid.uuid4().hex}"
+        out = f"{self.path}/{part}/data"
+        obs = Observation(f"parts_{uuid.uuid4().hex}")
+        if len(keys) == 1:
+            rows = df.where(F.col(key_col) == F.lit(keys[0])).select(*cols)
+            writer = rows.observe(obs, F.count(F.lit(1)).alias("n0")).write
+            if sub_partition:
+                writer = writer.partitionBy(sub_partition)
+            writer.mode("errorifexists").parquet(out)
+            new = [{"dir": part, "rows": int(obs.get["n0"]), "key": keys[0]}]
+            if sub_partition:
+                new[0]["sub"] = sub_partition
+        else:
+            if sub_partition:
+                raise ValueError("a sub-partition layout needs a single key per write")
+            aggs = [F.count(F.when(F.col(key_col) == F.lit(k), F.lit(1))).alias(f"n{i}")
+                    for i, k in enumerate(keys)]
+            rows = df.select(*cols, F.col(key_col).cast("int").alias(key_col))
+            rows.observe(obs, *aggs).write.partitionBy(key_col).mode("errorifexists").parquet(out)
+            counts = obs.get
+            new = [{"dir": part, "rows": int(counts[f"n{i}"]), "key": k, "multi": key_col}
+                   for i, k in enumerate(keys)]
+        new = [p for p in new if p["rows"]]
         kept = [p for p in before["parts"] if p.get("key") not in keys]
-        new = [{"dir": f"{out.rsplit('/', 1)[-1]}/{key_col}={k}", "folder": f"{out}/{key_col}={k}",
-                "rows": int(counts[f"n{i}"]), "key": k} for i, k in enumerate(keys) if counts[f"n{i}"]]
         self._commit(before, kept + new, schema)
         removed = sum(p["rows"] for p in before["parts"] if p.get("key") in keys)
         return Refresh(self.name, removed, sum(p["rows"] for p in new))

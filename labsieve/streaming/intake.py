@@ -2,17 +2,19 @@
 
 Every stream reads a table folder with Spark's file source (new files are
 new input) and keeps its progress in a checkpoint folder, so it can be
-stopped at any point and restarted.  Sinks written from ``foreachBatch``
-put each micro-batch in its own folder named by the batch id and overwrite
-that folder: a batch replayed after a restart replaces its own output, so no
-row is lost or doubled.
+stopped at any point and restarted.  Sinks written from ``foreachBatch`` are
+tables whose partitions are keyed by the micro-batch id: a batch replayed
+after a restart commits a new version of its own partition (the earlier
+attempt's files are left unreferenced, never deleted), so no row is lost or
+doubled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from ..operators import normalize as nz
 from ..operators import screening as sc
@@ -42,40 +44,36 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def batch_dir(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id:012d}"
+def batch_rows(df: DataFrame, batch_id: int) -> DataFrame:
+    """``df`` tagged with the micro-batch id, the partition key of batch sinks."""
+    return df.withColumn("batch", F.lit(batch_id).cast("long"))
 
 
-def read_batches(spark: SparkSession, root: str, schema, key_col: str | None = None,
-                 keys=None) -> DataFrame:
-    """All rows written by batch sinks below ``root`` (empty when none yet).
+def commit_batch(table: Table, df: DataFrame, batch_id: int, sub_partition: str | None = None) -> None:
+    """Replace the batch's partition of ``table`` with ``df`` (idempotent on replay)."""
+    table.replace_partitions(batch_rows(df, batch_id), "batch", [batch_id], sub_partition)
+
+
+def read_batches(table: Table, schema: StructType) -> DataFrame:
+    """All rows committed by a batch sink (empty when no batch ran yet)."""
+    if not table.exists():
+        return table.spark.createDataFrame([], schema)
+    return table.read()
+
+
+def stage_stream(rows: DataFrame, staged: Table, quarantine: Table, checkpoint: str):
+    """Stage streamed sheet rows: readable 'hard' rows to ``staged``, unreadable
+    ones to ``quarantine``.  Returns the stream writer."""
+    from ..plans.jobs import QUARANTINE_SCHEMA, STAGED_SCHEMA
 
-    With ``key_col``, only the partitions ``keys`` are read (pruned by folder)
-    and the key column is kept.
-    """
-    try:
-        if key_col is not None:
-            df = spark.read.parquet(root).where(F.col(key_col).isin(list(keys)))
-            return df.select(*schema.names, F.col(key_col).cast("int").alias(key_col))
-        return spark.read.schema(schema).parquet(root).select(*schema.names)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            if key_col is not None:
-                return spark.createDataFrame([], schema).withColumn(key_col, F.lit(None).cast("int"))
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def stage_stream(rows: DataFrame, sink_root: str, checkpoint: str):
-    """Stage streamed sheet rows: readable 'hard' rows to ``<sink>/staged``,
-    unreadable ones to ``<sink>/quarantine``.  Returns the started query."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        staged.create(STAGED_SCHEMA)
+        quarantine.create(QUARANTINE_SCHEMA)
         norm = nz.normalize_cells(nz.sheet_rows_of(batch),
                                   keep=("file_id", "source_file", "source_row")).persist()
-        norm.where(F.col("error").isNull()).select(*STAGED_COLS).write.mode("overwrite") \
-            .parquet(batch_dir(f"{sink_root}/staged", batch_id))
-        norm.where(F.col("error").isNotNull()).write.mode("overwrite") \
-            .parquet(batch_dir(f"{sink_root}/quarantine", batch_id))
+        commit_batch(staged, norm.where(F.col("error").isNull()).select(*STAGED_COLS), batch_id)
+        commit_batch(quarantine, norm.where(F.col("error").isNotNull())
+                     .select(*QUARANTINE_SCHEMA.names), batch_id)
         norm.unpersist()
     return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
@@ -93,7 +91,11 @@ def quarantine_stream(rows: DataFrame, sink: str, checkpoint: str):
             .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
-def hourly_counts_stream(files: DataFrame, sink_root: str, checkpoint: str):
+HOURLY_SCHEMA = StructType([StructField("hour_start", TimestampType()), StructField("site", StringType()),
+                            StructField("deliveries", LongType()), StructField("bytes", LongType())])
+
+
+def hourly_counts_stream(files: DataFrame, sink: Table, checkpoint: str):
     """Deliveries and bytes per arrival hour (event time received_at) and site.
 
     Each micro-batch writes its own partial counts; ``read_hourly_counts``
@@ -102,14 +104,20 @@ def hourly_counts_stream(files: DataFrame, sink_root: str, checkpoint: str):
     is proportional to the batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy(F.window("received_at", "1 hour").start.alias("hour_start"),
-                       site_of("source_file").alias("site"))
-         .agg(F.count(F.lit(1)).alias("deliveries"), F.sum("size_bytes").alias("bytes"))
-         .write.mode("overwrite").parquet(batch_dir(sink_root, batch_id)))
+        sink.create(HOURLY_SCHEMA)
+        counts = (batch.groupBy(F.window("received_at", "1 hour").start.alias("hour_start"),
+                                site_of("source_file").alias("site"))
+                  .agg(F.count(F.lit(1)).alias("deliveries"), F.sum("size_bytes").alias("bytes")))
+        commit_batch(sink, counts, batch_id)
     return files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
-def quality_counts_stream(rows: DataFrame, analyses: DataFrame, patients: DataFrame, sink_root: str,
+QUALITY_SCHEMA = StructType([StructField(c, LongType()) for c in
+                             ("file_id", "hard_rows", "bad_patient_code", "bad_value", "missing_value",
+                              "unknown_analysis", "unknown_patient")])
+
+
+def quality_counts_stream(rows: DataFrame, analyses: DataFrame, patients: DataFrame, sink: Table,
                           checkpoint: str):
     """Per-delivery quality counts of streamed sheet rows.
 
@@ -120,26 +128,20 @@ def quality_counts_stream(rows: DataFrame, analyses: DataFrame, patients: DataFr
     from ..operators.deliveries import quality_counts_per_file
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        quality_counts_per_file(batch, analyses, patients).write.mode("overwrite") \
-            .parquet(batch_dir(sink_root, batch_id))
+        sink.create(QUALITY_SCHEMA)
+        commit_batch(sink, quality_counts_per_file(batch, analyses, patients), batch_id)
     return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
-def read_quality_report(spark: SparkSession, sink_root: str, intake_files: DataFrame) -> DataFrame:
+def read_quality_report(sink: Table, intake_files: DataFrame) -> DataFrame:
     from ..operators.deliveries import QUALITY_COUNTS, quality_report_from_counts
-    from pyspark.sql.types import LongType
-    schema = StructType([StructField("file_id", LongType())] +
-                        [StructField(c, LongType()) for c in QUALITY_COUNTS])
-    parts = read_batches(spark, sink_root, schema)
+    parts = read_batches(sink, QUALITY_SCHEMA)
     totals = parts.groupBy("file_id").agg(*[F.sum(c).alias(c) for c in QUALITY_COUNTS])
     return quality_report_from_counts(totals, intake_files)
 
 
-def read_hourly_counts(spark: SparkSession, sink_root: str) -> DataFrame:
-    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
-    schema = StructType([StructField("hour_start", TimestampType()), StructField("site", StringType()),
-                         StructField("deliveries", LongType()), StructField("bytes", LongType())])
-    parts = read_batches(spark, sink_root, schema)
+def read_hourly_counts(sink: Table) -> DataFrame:
+    parts = read_batches(sink, HOURLY_SCHEMA)
     return parts.groupBy("hour_start", "site").agg(F.sum("deliveries").alias("deliveries"),
                                                    F.sum("bytes").alias("bytes"))
 
@@ -148,24 +150,17 @@ def read_hourly_counts(spark: SparkSession, sink_root: str) -> DataFrame:
 # only the buckets of the patients it touched.
 REPORT_BUCKETS = 64
 
+ABNORMAL_STORE_SCHEMA = StructType([StructField("pat_code", LongType()), StructField("an_code", StringType()),
+                                    StructField("an_name", StringType()),
+                                    StructField("conclusion", StringType()),
+                                    StructField("bucket", IntegerType())])
+
 
 def bucket_of(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def partition_values(spark: SparkSession, folder: str, key_col: str) -> list[int]:
-    """Values of ``key_col`` that have a partition folder below ``folder``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    prefix = f"{key_col}="
-    return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(path)
-                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
-
-
-def report_stream(rows: DataFrame, analyses: DataFrame, patients: DataFrame, store_root: str,
+def report_stream(rows: DataFrame, analyses: DataFrame, patients: DataFrame, store: Table,
                   report: Table, checkpoint: str, min_abnormal: int = sc.DEFAULT_MIN_ABNORMAL,
                   buckets: int = REPORT_BUCKETS):
     """Keep the abnormal report current as result rows stream in.
@@ -181,18 +176,21 @@ def report_stream(rows: DataFrame, analyses: DataFrame, patients: DataFrame, sto
     report_schema = StructType([StructField(c, StringType()) for c in sc.REPORT_COLUMNS])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         report.create(report_schema)
+        store.create(ABNORMAL_STORE_SCHEMA)
         staged = nz.staged_rows(batch)
         abnormal = sc.filter_abnormal(sc.decode_results(staged, analyses)).select(
-            "pat_code", "an_code", "an_name", "conclusion", bucket_of("pat_code", buckets).alias("bucket"))
-        out = batch_dir(store_root, batch_id)
-        abnormal.write.partitionBy("bucket").mode("overwrite").parquet(out)
-        touched = partition_values(spark, out, "bucket")
+            "pat_code", "an_code", "an_name", "conclusion",
+            bucket_of("pat_code", buckets).alias("bucket")).persist()
+        commit_batch(store, abnormal, batch_id, sub_partition="bucket")
+        # At most ``buckets`` values.
+        touched = sorted(r.bucket for r in abnormal.select("bucket").distinct().collect())
+        abnormal.unpersist()
         if not touched:
             return
-        store = spark.read.parquet(store_root).where(F.col("bucket").isin(touched))
-        report.replace_partitions(_report_from_abnormal(store, patients, min_abnormal), "bucket", touched)
+        rows_of_touched = store.read().where(F.col("bucket").isin(touched))
+        report.replace_partitions(_report_from_abnormal(rows_of_touched, patients, min_abnormal),
+                                  "bucket", touched)
     return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 

@@ -6,8 +6,8 @@ and rows together.  Per batch, the batch's listings are added to a store of
 known deliveries, rows are staged, rows whose delivery is known are merged
 into the target by the latest-delivery rule, and rows whose delivery is
 not listed yet wait in a pending table.  Every step is idempotent for a
-replayed batch: the listing store is written per batch id, and the merge
-and the pending table keep each (file_id, source_row) once.
+replayed batch: the listing store is a table keyed by batch id, and the
+merge and the pending table keep each (file_id, source_row) once.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from ..operators import normalize as nz
 from ..operators.deliveries import distinct_sheet_rows
 from ..plans.jobs import UPSERT_SCHEMA, merge_latest_deliveries, simple_schema
 from ..sources.tables import Table
-from .intake import batch_dir, bucket_of, read_batches
+from .intake import bucket_of, commit_batch
 
 DELIVERY_SCHEMA = simple_schema("file_id bigint, source_file string, received_at timestamp")
+DELIVERY_STORE_SCHEMA = simple_schema("file_id bigint, source_file string, received_at timestamp, bucket int")
 PENDING_SCHEMA = simple_schema(
     "file_id bigint, source_row bigint, pat_code bigint, an_code string, val double, simpl string")
 
@@ -39,7 +40,7 @@ def tagged_union(files: DataFrame, rows: DataFrame) -> DataFrame:
 UPSERT_BUCKETS = 64
 
 
-def upsert_stream(events: DataFrame, target: Table, pending: Table, deliveries_root: str,
+def upsert_stream(events: DataFrame, target: Table, pending: Table, deliveries: Table,
                   checkpoint: str, buckets: int = UPSERT_BUCKETS):
     """Merge streamed deliveries and rows into ``target`` (see module docstring).
 
@@ -48,18 +49,18 @@ def upsert_stream(events: DataFrame, target: Table, pending: Table, deliveries_r
     of the paths among its listings and rows.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         target.create(UPSERT_SCHEMA)
         pending.create(PENDING_SCHEMA)
+        deliveries.create(DELIVERY_STORE_SCHEMA)
         batch = batch.withColumn("bucket", bucket_of("source_file", buckets)).persist()
-        out = batch_dir(deliveries_root, batch_id)
-        (batch.where(F.col("kind") == "delivery").select(*DELIVERY_SCHEMA.names, "bucket")
-         .write.partitionBy("bucket").mode("overwrite").parquet(out))
+        commit_batch(deliveries, batch.where(F.col("kind") == "delivery")
+                     .select(*DELIVERY_SCHEMA.names, "bucket"), batch_id, sub_partition="bucket")
+        # At most ``buckets`` values.
         touched = sorted({r.bucket for r in batch.select("bucket").distinct().collect()})
         if not touched:
             batch.unpersist()
             return
-        known = read_batches(spark, deliveries_root, DELIVERY_SCHEMA, "bucket", touched)
+        known = deliveries.read().where(F.col("bucket").isin(touched))
         norm = nz.normalize_cells(batch.where(F.col("kind") == "row"), keep=("file_id", "source_row", "bucket"))
         fresh = norm.where(F.col("error").isNull()).select(*PENDING_SCHEMA.names, "bucket")
         waiting_before = pending.read_partitions("bucket", touched)

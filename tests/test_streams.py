@@ -9,6 +9,7 @@ from labsieve.plans.cells import with_normalized
 from labsieve.plans.streams import STAGED_SCHEMA, run_until_consumed
 from labsieve.session import run_dir
 from labsieve.sources import lab_tables as lt
+from labsieve.sources.tables import Table
 from labsieve.streaming import intake
 from rowcompare import as_multiset
 
@@ -23,11 +24,12 @@ def _split_table(spark, tiny_dir, parts=4):
 def test_stage_stream_restarts_without_loss_or_doubles(spark, tiny_dir):
     src = _split_table(spark, tiny_dir)
     root = run_dir(spark, "test_stage_stream")
-    sink, ckpt = f"{root}/sink", f"{root}/ckpt"
-    first = intake.stage_stream(intake.table_stream(spark, src, 1), sink, ckpt)
+    ckpt = f"{root}/ckpt"
+    staged, quarantine = Table(spark, f"{root}/staged"), Table(spark, f"{root}/quarantine")
+    first = intake.stage_stream(intake.table_stream(spark, src, 1), staged, quarantine, ckpt)
     q = first.trigger(once=True).start()
     q.awaitTermination()
-    assert len(os.listdir(f"{sink}/staged")) == 1
+    assert 0 < staged.read().count() < lt.sheet_rows(spark, tiny_dir).count()
     # Lose the last commit, as if the query stopped after writing but before
     # committing: the batch is replayed and overwrites its own output.
     commits = f"{ckpt}/commits"
@@ -36,8 +38,8 @@ def test_stage_stream_restarts_without_loss_or_doubles(spark, tiny_dir):
     crc = os.path.join(commits, f".{last}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    run_until_consumed(intake.stage_stream(intake.table_stream(spark, src, 1), sink, ckpt))
-    got = as_multiset(intake.read_batches(spark, f"{sink}/staged", STAGED_SCHEMA).collect())
+    run_until_consumed(intake.stage_stream(intake.table_stream(spark, src, 1), staged, quarantine, ckpt))
+    got = as_multiset(intake.read_batches(staged, STAGED_SCHEMA).collect())
     want = as_multiset(duck_over(tiny_dir).execute(with_normalized("SELECT * FROM staged")).fetchall())
     assert got == want
 
@@ -51,8 +53,8 @@ def test_report_stream_matches_batch_report_after_each_batch(spark, tiny_dir):
     analyses, patients = lt.analyses(spark, tiny_dir), lt.patients(spark, tiny_dir)
     files = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
     for _ in files:
-        q = intake.report_stream(intake.table_stream(spark, src, 1), analyses, patients, f"{root}/ab",
-                                 report, f"{root}/ckpt").trigger(once=True).start()
+        q = intake.report_stream(intake.table_stream(spark, src, 1), analyses, patients,
+                                 Table(spark, f"{root}/ab"), report, f"{root}/ckpt").trigger(once=True).start()
         q.awaitTermination()
         consumed = spark.read.parquet(*[f"{src}/{f}" for f in _consumed(spark, f"{root}/ckpt")])
         want = sc.abnormal_report(sc.decode_results(nz.staged_rows(consumed), analyses), patients)
@@ -75,10 +77,9 @@ def test_hourly_counts_count_late_listings(spark, tiny_dir):
     folder = f"{run_dir(spark, 'test_hourly')}/intake"
     files.repartition(3).write.parquet(folder)
     root = run_dir(spark, "test_hourly_sink")
-    run_until_consumed(intake.hourly_counts_stream(intake.table_stream(spark, folder, 1),
-                                                   f"{root}/sink", f"{root}/ckpt"))
-    got = {(r.hour_start, r.site): (r.deliveries, r.bytes)
-           for r in intake.read_hourly_counts(spark, f"{root}/sink").collect()}
+    sink = Table(spark, f"{root}/sink")
+    run_until_consumed(intake.hourly_counts_stream(intake.table_stream(spark, folder, 1), sink, f"{root}/ckpt"))
+    got = {(r.hour_start, r.site): (r.deliveries, r.bytes) for r in intake.read_hourly_counts(sink).collect()}
     assert sum(v[0] for v in got.values()) == files.count()
     assert sum(v[1] for v in got.values()) == files.agg({"size_bytes": "sum"}).first()[0]
 
@@ -116,7 +117,8 @@ def test_upsert_stream_handles_late_listings_and_pending_rows(spark):
     target, pending = Table(spark, f"{root}/target"), Table(spark, f"{root}/pending")
     events = upsert.tagged_union(
         intake.table_stream(spark, f"{intake_dir}/*", 1), intake.table_stream(spark, f"{rows_dir}/*", 1))
-    run_until_consumed(upsert.upsert_stream(events, target, pending, f"{root}/deliveries", f"{root}/ckpt", 4))
+    run_until_consumed(upsert.upsert_stream(events, target, pending, Table(spark, f"{root}/deliveries"),
+                                            f"{root}/ckpt", 4))
     got = sorted((r.source_file, r.file_id, r.source_row, r.pat_code, r.val, r.simpl)
                  for r in target.read().collect())
     assert got == [("inbox/a/P.xlsx", 2, 1, 10, 6.0, None), ("inbox/a/P.xlsx", 2, 2, 11, None, "Y"),
