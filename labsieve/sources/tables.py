@@ -304,6 +304,39 @@ class Table:
         removed = sum(p["rows"] for p in before["parts"] if p.get("key") in keys)
         return Refresh(self.name, removed, sum(p["rows"] for p in new))
 
+    def compact(self, key_col: str | None = None) -> Refresh:
+        """Rewrite the current rows into one new part, with the same content.
+
+        A table that grows by many small parts (a stream's batch sink) reads
+        faster afterwards.  Keyed parts keep their keys: with ``key_col`` the
+        rows are written partitioned by key, so ``replace_partitions`` can
+        still replace any of them.  The old files stay on disk, unreferenced.
+        """
+        before = self._manifest()
+        if before is None:
+            raise FileNotFoundError(f"table {self.name} at {self.path} does not exist")
+        schema = StructType.fromJson(json.loads(before["schema"]))
+        keyed = [p for p in before["parts"] if "key" in p and p["rows"] > 0]
+        if keyed and key_col is None:
+            raise ValueError(f"table {self.name} has keyed parts; name the key column")
+        part = f"part-{uuid.uuid4().hex}"
+        out = f"{self.path}/{part}/data"
+        if key_col is None:
+            obs = Observation(f"compact_{uuid.uuid4().hex}")
+            self.read().observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(out)
+            parts = [{"dir": part, "rows": int(obs.get["n"])}]
+        else:
+            unkeyed = [p for p in before["parts"] if "key" not in p]
+            rows = self.read_partitions(key_col, [p["key"] for p in keyed])
+            rows.write.partitionBy(key_col).mode("errorifexists").parquet(out)
+            # One count per key: metadata, bounded by the number of parts.
+            counts = self.spark.read.parquet(out).groupBy(key_col).count().collect()
+            parts = unkeyed + [{"dir": part, "rows": int(r["count"]), "key": int(r[key_col]),
+                                "multi": key_col} for r in counts]
+        total = int(before["rows"])
+        self._commit(before, parts, schema)
+        return Refresh(self.name, total, total)
+
     def clear(self) -> Refresh:
         """Remove every row, keeping the table and its columns."""
         before = self._manifest()

@@ -49,9 +49,16 @@ def batch_rows(df: DataFrame, batch_id: int) -> DataFrame:
     return df.withColumn("batch", F.lit(batch_id).cast("long"))
 
 
+# Batch sinks are compacted every this many micro-batches, so reads stay a
+# handful of parts however long a stream runs.
+COMPACT_EVERY = 100
+
+
 def commit_batch(table: Table, df: DataFrame, batch_id: int, sub_partition: str | None = None) -> None:
     """Replace the batch's partition of ``table`` with ``df`` (idempotent on replay)."""
     table.replace_partitions(batch_rows(df, batch_id), "batch", [batch_id], sub_partition)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        table.compact("batch")
 
 
 def read_batches(table: Table, schema: StructType) -> DataFrame:

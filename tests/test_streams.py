@@ -44,9 +44,12 @@ def test_stage_stream_restarts_without_loss_or_doubles(spark, tiny_dir):
     assert got == want
 
 
-def test_report_stream_matches_batch_report_after_each_batch(spark, tiny_dir):
+def test_report_stream_matches_batch_report_after_each_batch(spark, tiny_dir, monkeypatch):
     from labsieve.operators import screening as sc
     from labsieve.sources.tables import Table
+    # Compact the abnormal-row store every second batch, so reads after a
+    # compaction are covered too.
+    monkeypatch.setattr(intake, "COMPACT_EVERY", 2)
     src = _split_table(spark, tiny_dir, 3)
     root = run_dir(spark, "test_report_stream")
     report = Table(spark, f"{root}/report")

@@ -112,3 +112,17 @@ def test_upsert_is_independent_of_merge_order(spark, tiny_dir):
     want = sorted(tuple(r) for r in at_once.read().select("file_id", "source_row", "pat_code").collect())
     assert merged(ids) == want
     assert merged(list(reversed(ids))) == want
+
+
+def test_compact_keeps_rows_and_keys(spark, table):
+    table.create(_rows(spark, 0).schema)
+    for b in range(5):
+        table.replace_partitions(_rows(spark, 3, 10 * b).withColumn("batch", F.lit(b)), "batch", [b])
+    before = sorted(r.id for r in table.read().collect())
+    r = table.compact("batch")
+    assert (r.rows_deleted, r.rows_inserted) == (15, 15)
+    assert sorted(r.id for r in table.read().collect()) == before
+    # A replayed batch replaces its own rows, also after compaction.
+    table.replace_partitions(_rows(spark, 2, 20).withColumn("batch", F.lit(2)), "batch", [2])
+    assert sorted(r.id for r in table.read().collect()) == sorted([i for i in before if not 20 <= i < 23] + [20, 21])
+    assert sorted(r.id for r in table.read_partitions("batch", [2]).collect()) == [20, 21]
