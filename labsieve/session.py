@@ -20,6 +20,9 @@ JOB_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Batch jobs need no web interface; it would open a port on the driver.
     "spark.ui.enabled": "false",
+    # Let Spark remove the checkpoint files of this application once nothing
+    # references them (lineage cuts would otherwise pile up in the shared folder).
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Bound the bytes of one Arrow batch handed to Python (workbook files are large rows).
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
 }
