@@ -128,3 +128,17 @@ def test_upsert_stream_handles_late_listings_and_pending_rows(spark):
                    ("inbox/a/Q.xlsx", 3, 1, 12, 7.0, None)]
     assert pending.read().count() == 0
     assert jobs.UPSERT_SCHEMA.names[0] == "source_file"
+
+
+def test_quarantine_stream_restarts_without_loss_or_doubles(spark, tiny_dir):
+    src = _split_table(spark, tiny_dir, 3)
+    root = run_dir(spark, "test_quarantine_stream")
+    sink, ckpt = f"{root}/sink", f"{root}/ckpt"
+    q = intake.quarantine_stream(intake.table_stream(spark, src, 1), sink, ckpt).trigger(once=True).start()
+    q.awaitTermination()
+    run_until_consumed(intake.quarantine_stream(intake.table_stream(spark, src, 1), sink, ckpt))
+    got = as_multiset(spark.read.parquet(sink).collect())
+    want = as_multiset(duck_over(tiny_dir).execute(with_normalized(
+        "SELECT file_id, source_file, source_row, patient_code, analysis, result_value, error "
+        "FROM normalized WHERE error IS NOT NULL")).fetchall())
+    assert got == want
