@@ -110,3 +110,10 @@ def test_add_null_column_and_rename(spark):
     assert with_flag.first().simpl is None
     assert dict(with_flag.dtypes)["simpl"] == "string"
     assert F is not None
+
+
+def test_site_of_paths(spark):
+    from labsieve.operators.deliveries import site_of
+    paths = ["inbox/site04/2026-01-23/a.xlsx", "inbox/Сайт 7/x.xlsx", "a.xlsx", "inbox/only", None]
+    out = [r.s for r in _one_col(spark, paths).select(site_of("c").alias("s")).collect()]
+    assert out == ["site04", "Сайт 7", None, None, None]
