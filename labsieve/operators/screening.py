@@ -100,6 +100,13 @@ def attach_patients(df: DataFrame, patients: DataFrame) -> DataFrame:
     return df.join(contacts, "pat_code", "inner").select(*df.columns, "patient_name", "phone")
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back from it."""
+    from ..session import shared_dir
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def materialized_abnormal(decoded: DataFrame) -> DataFrame:
     """The abnormal rows (patient, analysis, name, conclusion), written once to
     the shared checkpoint folder.
@@ -110,10 +117,7 @@ def materialized_abnormal(decoded: DataFrame) -> DataFrame:
     checkpoint also cuts the lineage, so a lost executor does not send the
     job back to the raw input.
     """
-    from ..session import shared_dir
-    shared_dir(decoded.sparkSession)
-    return filter_abnormal(decoded).select("pat_code", "an_code", "an_name", "conclusion") \
-        .checkpoint(eager=True)
+    return materialized(filter_abnormal(decoded).select("pat_code", "an_code", "an_name", "conclusion"))
 
 
 def abnormal_report(decoded: DataFrame, patients: DataFrame,

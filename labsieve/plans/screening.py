@@ -105,8 +105,9 @@ GROUP BY pat_code HAVING count(*) >= 2""")
 
 
 def keep_flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The abnormal rows of flagged patients."""
-    ab = abnormal(spark, data_dir)
+    """The abnormal rows of flagged patients (the input is scanned once; see
+    ``operators.screening.materialized``)."""
+    ab = sc.materialized(abnormal(spark, data_dir))
     return sc.keep_flagged_rows(ab, sc.flag_patients(ab, 2, "distinct"))
 
 
