@@ -126,3 +126,11 @@ def test_compact_keeps_rows_and_keys(spark, table):
     table.replace_partitions(_rows(spark, 2, 20).withColumn("batch", F.lit(2)), "batch", [2])
     assert sorted(r.id for r in table.read().collect()) == sorted([i for i in before if not 20 <= i < 23] + [20, 21])
     assert sorted(r.id for r in table.read_partitions("batch", [2]).collect()) == [20, 21]
+
+
+def test_history_lists_every_version(spark, table):
+    table.replace(_rows(spark, 4))
+    table.append(_rows(spark, 2, 10))
+    table.clear()
+    got = [(r.version, r.rows, r.parts) for r in table.history().orderBy("version").collect()]
+    assert got == [(0, 4, 1), (1, 6, 2), (2, 0, 0)]
