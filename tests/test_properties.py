@@ -62,3 +62,17 @@ def test_report_laws(spark, rows):
     for code, c in counts.items():
         assert c.abnormal_analyses <= c.abnormal_rows <= c.results
         assert (c.abnormal_analyses >= 2) == (code in flagged)
+
+
+@SETTINGS
+@given(rows=rows_strategy)
+def test_semi_join_and_window_forms_agree(spark, rows):
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+    decoded = sc.decode_results(nz.staged_rows(_frame(spark, rows)), _catalogue(spark))
+    abnormal = sc.filter_abnormal(decoded)
+    semi = Counter(map(tuple, sc.keep_flagged_rows(abnormal, sc.flag_patients(abnormal)).collect()))
+    per_patient = Window.partitionBy("pat_code")
+    window = (abnormal.withColumn("n", F.size(F.collect_set("an_code").over(per_patient)))
+              .where(F.col("n") >= 2).drop("n"))
+    assert semi == Counter(map(tuple, window.collect()))
