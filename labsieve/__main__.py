@@ -1,4 +1,5 @@
-"""Command-line entry: ``spark-submit -m labsieve <command> ...`` or ``python -m labsieve``.
+"""Command-line entry: ``python -m labsieve <command> ...``, or
+``spark-submit --py-files labsieve.zip labsieve/__main__.py <command> ...``.
 
 Commands:
   screen   --intake DIR --warehouse DIR   the whole screening run; prints row counts per target
@@ -12,10 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import cells, jobs, reports, screening, streams
-from .session import build_session
-from .sources import lab_tables as lt
-from .sources.workbooks import write_workbooks
+from labsieve.plans import cells, jobs, reports, screening, streams
+from labsieve.session import build_session
+from labsieve.sources import lab_tables as lt
+from labsieve.sources.workbooks import write_workbooks
 
 JOB_MODULES = (cells, screening, reports, jobs, streams)
 
