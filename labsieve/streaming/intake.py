@@ -24,21 +24,24 @@ from ..sources.tables import Table
 STAGED_COLS = nz.STAGED_COLUMNS
 
 
-def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of a Parquet table, schema taken from it.
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 schema: StructType | None = None) -> DataFrame:
+    """A streaming read of a Parquet table; the schema is taken from the data
+    present unless given (give it when the folder may still be empty).
 
     A table folder (or a glob) is streamed as is: each new file is new
     input.  A table that is a single file is streamed from its folder,
     filtered to its name.
     """
-    schema = spark.read.parquet(path).schema
+    if schema is None:
+        schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if any(ch in path for ch in "*?[{") or fs.getFileStatus(hpath).isDirectory():
+    if any(ch in path for ch in "*?[{") or not fs.exists(hpath) or fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)
