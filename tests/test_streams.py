@@ -142,3 +142,21 @@ def test_quarantine_stream_restarts_without_loss_or_doubles(spark, tiny_dir):
         "SELECT file_id, source_file, source_row, patient_code, analysis, result_value, error "
         "FROM normalized WHERE error IS NOT NULL")).fetchall())
     assert got == want
+
+
+def test_stream_starts_on_an_empty_folder(spark, tiny_dir):
+    root = run_dir(spark, "test_empty_stream")
+    os.makedirs(f"{root}/rows")
+    schema = lt.sheet_rows(spark, tiny_dir).schema
+    staged, quarantine = Table(spark, f"{root}/s"), Table(spark, f"{root}/q")
+
+    def run():
+        rows = intake.table_stream(spark, f"{root}/rows", 1, schema=schema)
+        run_until_consumed(intake.stage_stream(rows, staged, quarantine, f"{root}/ckpt"))
+
+    run()
+    assert not staged.exists()
+    lt.sheet_rows(spark, tiny_dir).write.mode("append").parquet(f"{root}/rows")
+    run()
+    hard = lt.sheet_rows(spark, tiny_dir).where("sheet = 'hard'").count()
+    assert staged.read().count() + quarantine.read().count() == hard
