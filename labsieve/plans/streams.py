@@ -10,22 +10,16 @@ trigger instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from ..session import run_dir
 from ..sources import lab_tables as lt
 from ..sources.tables import Table
 from ..streaming import intake
 from .cells import with_normalized
-from .jobs import UPSERT_RESENT_WORKBOOKS_SQL
+from .jobs import STAGED_SCHEMA, UPSERT_RESENT_WORKBOOKS_SQL
 from .reports import FILE_QUALITY_REPORT_SQL
 from .screening import ABNORMAL_REPORT_SQL
 
-STAGED_SCHEMA = StructType([StructField("file_id", LongType()), StructField("source_row", LongType()),
-                            StructField("pat_code", LongType()), StructField("an_code", StringType()),
-                            StructField("val", DoubleType()),
-                            StructField("simpl", StringType())])
-
 
 def run_until_consumed(writer) -> None:
     """Start a stream writer with an availableNow trigger and wait for it."""
