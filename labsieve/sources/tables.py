@@ -314,12 +314,16 @@ class Table:
         return Refresh(self.name, removed, sum(p["rows"] for p in new))
 
     def compact(self, key_col: str | None = None) -> Refresh:
-        """Rewrite the current rows into one new part, with the same content.
+        """Rewrite small parts into one new part, with the same content.
 
         A table that grows by many small parts (a stream's batch sink) reads
-        faster afterwards.  Keyed parts keep their keys: with ``key_col`` the
-        rows are written partitioned by key, so ``replace_partitions`` can
-        still replace any of them.  The old files stay on disk, unreferenced.
+        faster afterwards.  Without ``key_col`` all rows are rewritten.  With
+        ``key_col`` only the single-key parts written since the last
+        compaction are merged (earlier merged parts stay as they are, so the
+        work stays proportional to what is new), and they keep their keys:
+        the rows are written partitioned by key, so ``replace_partitions``
+        can still replace any of them.  The old files stay on disk,
+        unreferenced.
         """
         before = self._manifest()
         if before is None:
@@ -335,13 +339,18 @@ class Table:
             self.read().observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(out)
             parts = [{"dir": part, "rows": int(obs.get["n"])}]
         else:
-            unkeyed = [p for p in before["parts"] if "key" not in p]
-            rows = self.read_partitions(key_col, [p["key"] for p in keyed])
+            small = [p for p in keyed if "multi" not in p]
+            if len(small) < 2:
+                total = int(before["rows"])
+                return Refresh(self.name, total, total)
+            small_keys = {p["key"] for p in small}
+            rows = self.read_partitions(key_col, sorted(small_keys))
             rows.write.partitionBy(key_col).mode("errorifexists").parquet(out)
-            # One count per key: metadata, bounded by the number of parts.
+            # One count per key: metadata, bounded by the number of parts merged.
             counts = self.spark.read.parquet(out).groupBy(key_col).count().collect()
-            parts = unkeyed + [{"dir": part, "rows": int(r["count"]), "key": int(r[key_col]),
-                                "multi": key_col} for r in counts]
+            kept = [p for p in before["parts"] if p.get("key") not in small_keys]
+            parts = kept + [{"dir": part, "rows": int(r["count"]), "key": int(r[key_col]),
+                             "multi": key_col} for r in counts]
         total = int(before["rows"])
         self._commit(before, parts, schema)
         return Refresh(self.name, total, total)

@@ -134,3 +134,18 @@ def test_history_lists_every_version(spark, table):
     table.clear()
     got = [(r.version, r.rows, r.parts) for r in table.history().orderBy("version").collect()]
     assert got == [(0, 4, 1), (1, 6, 2), (2, 0, 0)]
+
+
+def test_compact_merges_only_new_small_parts(spark, table):
+    table.create(_rows(spark, 0).schema)
+    for b in range(3):
+        table.replace_partitions(_rows(spark, 2, 10 * b).withColumn("batch", F.lit(b)), "batch", [b])
+    table.compact("batch")
+    first = {p["dir"] for p in table._manifest()["parts"]}
+    for b in range(3, 6):
+        table.replace_partitions(_rows(spark, 2, 10 * b).withColumn("batch", F.lit(b)), "batch", [b])
+    table.compact("batch")
+    parts = table._manifest()["parts"]
+    assert first <= {p["dir"] for p in parts}
+    assert len({p["dir"] for p in parts}) == 2
+    assert sorted(r.id for r in table.read().collect()) == sorted(10 * b + i for b in range(6) for i in range(2))
