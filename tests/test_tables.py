@@ -149,3 +149,13 @@ def test_compact_merges_only_new_small_parts(spark, table):
     assert first <= {p["dir"] for p in parts}
     assert len({p["dir"] for p in parts}) == 2
     assert sorted(r.id for r in table.read().collect()) == sorted(10 * b + i for b in range(6) for i in range(2))
+
+
+def test_concurrent_commits_of_one_version_fail(spark, table):
+    table.replace(_rows(spark, 2))
+    base = table._manifest()
+    table._commit(base, [], table.schema())
+    with pytest.raises(Exception):
+        # A second writer that also started from version 0 cannot claim version 1.
+        table._commit(base, [], table.schema())
+    assert table._manifest()["version"] == 1
