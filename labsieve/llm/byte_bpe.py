@@ -27,8 +27,11 @@ from labsieve.llm.words import text_slices
 
 # Each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Transitions, tested pairs and encoded pieces that a worker keeps before it starts afresh.
-MOST_KEPT = 200_000
+# Transitions and encoded pieces that a worker keeps before it starts afresh.
+MOST_TRANSITIONS = 200_000
+MOST_PIECES = 400_000
+# The rank of neighbours that are never joined.
+NEVER = 1 << 62
 # Token ids that are decoded at a time.
 DECODE_STEP = 1 << 16
 
@@ -57,45 +60,77 @@ class State:
 class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {i: t for t, i in ranks.items()}
         self.begins = {t[:n] for t in ranks for n in range(1, len(t))}
         self._restart()
 
     def _restart(self) -> None:
         self.states: dict[tuple, State] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.edges: dict[bytes, tuple[list, list]] = {}
+        self.followers: dict[tuple[bytes, bytes], bool] = {}
         self.made = 0
-        self.start = State(((-1, b"", ()),))
+        self.start = State(((b"", b"", ()),))
 
-    def merge(self, data: bytes) -> list[int]:
-        """The definition: join the neighbours of lowest rank until none can be joined."""
+    def merge(self, data: bytes) -> tuple[list, list]:
+        """The definition of the encoding: of all neighbours, join those of lowest rank until none can be joined.
+
+        Returns the parts that stood first and last over time, each with the
+        rank at which it was joined; those of a token end with itself.
+        """
         parts = [data[i:i + 1] for i in range(len(data))]
+        first, last = [], []
         while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, len(self.ranks) + 1), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank > len(self.ranks):
+            rank, i = min((self.ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == NEVER:
                 break
+            if i == 0:
+                first.append((parts[0], rank))
+            if i == len(parts) - 2:
+                last.append((parts[-1], rank))
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ranks[p] for p in parts]
-
-    def fits(self, last: int, token: int) -> bool:
-        """Whether ``token`` may follow ``last`` (-1: begins the piece)."""
-        known = self.neighbours.get((last, token))
-        if known is None:
-            pair = [token] if last < 0 else [last, token]
-            known = self.neighbours[last, token] = self.merge(b"".join(self.tokens[t] for t in pair)) == pair
-        return known
+        return [*first, (parts[0], NEVER)], [*last, (parts[-1], NEVER)]
+
+    def fits(self, last: bytes, token: bytes) -> bool:
+        """Whether ``token`` may follow ``last``: no part at the end of one is ever
+        joined with a part at the start of the other.
+
+        Ranks only rise while merging, so a rank serves as the time of a join;
+        of equal joins, the left one comes first.
+        """
+        for text in (last, token):
+            if text not in self.edges:
+                self.edges[text] = self.merge(text) if text else ([(b"", NEVER)], [(b"", NEVER)])
+        ours, theirs = self.edges[last][1], self.edges[token][0]
+        if theirs[-1][0] != token:  # no merges lead to this token
+            return False
+        i = j = 0
+        while last:
+            (left, left_ends), (right, right_ends) = ours[i], theirs[j]
+            rank = self.ranks.get(left + right, NEVER)
+            if rank < left_ends and rank <= right_ends and rank != NEVER:
+                return False
+            if left_ends == right_ends == NEVER:
+                break
+            if left_ends <= right_ends:
+                i += 1
+            else:
+                j += 1
+        return True
 
     def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         ways = []
         for last, part, held in state.ways:
             part += bytes((byte,))
             token = self.ranks.get(part)
-            if token is not None and self.fits(last, token):
-                ways.append((token, b"", (*held, token)))
+            if token is not None:
+                fits = self.followers.get((last, part))
+                if fits is None:
+                    fits = self.followers[last, part] = self.fits(last, part)
+                if fits:
+                    ways.append((part, b"", (*held, token)))
             if part in self.begins:
                 ways.append((last, part, held))
-        agreed = os.path.commonprefix([held for _, _, held in ways])
-        ways = tuple((last, part, held[len(agreed):]) for last, part, held in ways)
+        agreed = ways[0][2] if len(ways) == 1 else os.path.commonprefix([held for _, _, held in ways])
+        ways = tuple([(last, part, held[len(agreed):]) for last, part, held in ways]) if agreed else tuple(ways)
         to = self.states.get(ways)
         if to is None:
             to = self.states[ways] = State(ways)
@@ -106,7 +141,7 @@ class Transducer:
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:  # a piece that is a token stays whole, however it would merge
             return [self.ranks[piece]]
-        if self.made > MOST_KEPT or len(self.neighbours) > MOST_KEPT:
+        if self.made > MOST_TRANSITIONS:
             self._restart()
         state, out = self.start, []
         for byte in piece:
@@ -126,7 +161,7 @@ class Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
-        if len(self) > MOST_KEPT:
+        if len(self) > MOST_PIECES:
             self.clear()
         if len(piece) < 100:
             self[piece] = ids

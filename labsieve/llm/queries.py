@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labsieve.llm.byte_bpe import decode_column, encode_column
 from labsieve.llm.repeated_passages import remove_repeated_passages
+from labsieve.llm.source_mixing import mix_sources
 from labsieve.sources.lab_tables import read_table
 
 
@@ -18,3 +20,17 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     out = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "), F.lit(" "))
     return out.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of each document and the text they decode to, as digests."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    out = decode_column(encode_column(docs).drop("text"))
+    return out.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all documents by source weights takes of each document."""
+    mix = mix_sources(read_table(spark, data_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("repeats") * F.col("size")).alias("taken"), "source")

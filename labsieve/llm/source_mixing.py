@@ -71,15 +71,15 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     total = weighted.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0] * share
     targets = (saved(fill_targets(weighted, total, max_epochs), "mix-targets")
                .withColumn("_epochs", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)))
-    # The draws a source takes once more: from the lowest on, up to the one that brings it nearest its target.
+    # A source takes once more those draws, in their order, that bring it nearer its target.
     rest = F.col("target") - F.floor("_epochs") * F.col("source_size")
-    by_draw = F.sort_array(F.collect_list(F.struct("_draw", "drawn")))
-    cut = F.aggregate("_draws", F.struct(F.lit(0).alias("cut"), F.lit(0).cast("long").alias("sum")), lambda a, d: F.when(
-        F.abs(a["sum"] + d["drawn"] - F.col("_rest")) <= F.abs(a["sum"] - F.col("_rest")),
-        F.struct((d["_draw"] + 1).alias("cut"), (a["sum"] + d["drawn"]).alias("sum"))).otherwise(a))["cut"]
-    cuts = (drawn.groupBy(F.col("source").alias("_s")).agg(by_draw.alias("_draws"))
+    none = F.struct(F.lit(0).cast("long").alias("sum"), F.array().cast("array<int>").alias("draws"))
+    more = F.aggregate("_draws", none, lambda a, d: F.when(
+        F.abs(a["sum"] + d["drawn"] - F.col("_rest")) < F.abs(a["sum"] - F.col("_rest")),
+        F.struct((a["sum"] + d["drawn"]).alias("sum"), F.array_append(a["draws"], d["_draw"]).alias("draws"))).otherwise(a))["draws"]
+    plan = (drawn.groupBy(F.col("source").alias("_s")).agg(F.sort_array(F.collect_list(F.struct("_draw", "drawn"))).alias("_draws"))
             .join(targets.withColumn("_rest", rest), F.col("_s").eqNullSafe(F.col("source")))
-            .select("_s", "source_size", "target", F.floor("_epochs").alias("_whole"), cut.alias("_cut")))
-    return (sized.join(saved(cuts, "mix-cuts"), F.col("source").eqNullSafe(F.col("_s")))
+            .select("_s", "source_size", "target", F.floor("_epochs").alias("_whole"), more.alias("_more")))
+    return (sized.join(saved(plan, "mix-plan"), F.col("source").eqNullSafe(F.col("_s")))
             .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("_whole") + (F.col("_draw") < F.col("_cut")).cast("int")).cast("long").alias("repeats")))
+                    (F.col("_whole") + F.array_contains("_more", F.col("_draw")).cast("int")).cast("long").alias("repeats")))
