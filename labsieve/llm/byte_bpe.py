@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +30,11 @@ from labsieve.llm.words import text_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Transitions and encoded pieces that a worker keeps before it starts afresh.
 MOST_TRANSITIONS = 200_000
-MOST_PIECES = 400_000
+MOST_PIECES = 300_000
 # The rank of neighbours that are never joined.
 NEVER = 1 << 62
+NO_TOKEN = (None, False)
+BYTES = [bytes((b,)) for b in range(256)]
 # Token ids that are decoded at a time.
 DECODE_STEP = 1 << 16
 
@@ -46,29 +49,32 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
-class State:
-    """Ways to cut what was read: ``(last token, open part, tokens not yet written)``."""
-
-    __slots__ = ("tail", "ways", "then")
-
-    def __init__(self, ways: tuple):
-        self.ways = ways
-        self.then: dict[int, tuple[State, tuple[int, ...]]] = {}
-        self.tail = next((held for _, part, held in ways if not part), ())
-
-
 class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.begins = {t[:n] for t in ranks for n in range(1, len(t))}
+        # For each beginning of a token: its rank if it is a token itself, and whether longer tokens begin with it.
+        longer = {t[:n] for t in ranks for n in range(1, len(t))}
+        self.begins = {t: (ranks.get(t), t in longer) for t in longer.union(ranks)}
         self._restart()
 
     def _restart(self) -> None:
-        self.states: dict[tuple, State] = {}
+        # A state is a set of ways to cut what was read: (last token, open part, tokens not yet written).
+        # States count in steps of 256, so that a state plus a byte names a transition.
+        self.states: dict[tuple, int] = {}
+        self.ways: list[tuple] = []
+        self.tails: list[tuple[int, ...]] = []
+        self.then: dict[int, tuple[int, tuple[int, ...]]] = {}
         self.edges: dict[bytes, tuple[list, list]] = {}
         self.followers: dict[tuple[bytes, bytes], bool] = {}
-        self.made = 0
-        self.start = State(((b"", b"", ()),))
+        self._state(((b"", b"", ()),))
+
+    def _state(self, ways: tuple) -> int:
+        state = self.states.get(ways)
+        if state is None:
+            state = self.states[ways] = len(self.ways) << 8
+            self.ways.append(ways)
+            self.tails.append(next((held for _, part, held in ways if not part), ()))
+        return state
 
     def merge(self, data: bytes) -> tuple[list, list]:
         """The definition of the encoding: of all neighbours, join those of lowest rank until none can be joined.
@@ -116,40 +122,38 @@ class Transducer:
                 j += 1
         return True
 
-    def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        ways = []
-        for last, part, held in state.ways:
-            part += bytes((byte,))
-            token = self.ranks.get(part)
+    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        ways, begins, followers = [], self.begins, self.followers
+        for last, part, held in self.ways[state >> 8]:
+            part += BYTES[byte]
+            token, more = begins.get(part, NO_TOKEN)
             if token is not None:
-                fits = self.followers.get((last, part))
+                fits = followers.get((last, part))
                 if fits is None:
-                    fits = self.followers[last, part] = self.fits(last, part)
+                    fits = followers[last, part] = self.fits(last, part)
                 if fits:
                     ways.append((part, b"", (*held, token)))
-            if part in self.begins:
+            if more:
                 ways.append((last, part, held))
-        agreed = ways[0][2] if len(ways) == 1 else os.path.commonprefix([held for _, _, held in ways])
-        ways = tuple([(last, part, held[len(agreed):]) for last, part, held in ways]) if agreed else tuple(ways)
-        to = self.states.get(ways)
-        if to is None:
-            to = self.states[ways] = State(ways)
-        state.then[byte] = to, agreed
-        self.made += 1
-        return to, agreed
+        agreed = ways[0][2]
+        if len(ways) > 1 and agreed:
+            agreed = os.path.commonprefix([held for _, _, held in ways]) if all([held[:1] == agreed[:1] for _, _, held in ways]) else ()
+        if agreed:
+            ways = [(last, part, held[len(agreed):]) for last, part, held in ways]
+        to = self.then[state | byte] = self._state(tuple(ways)), agreed
+        return to
 
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:  # a piece that is a token stays whole, however it would merge
             return [self.ranks[piece]]
-        if self.made > MOST_TRANSITIONS:
+        if len(self.then) > MOST_TRANSITIONS:
             self._restart()
-        state, out = self.start, []
+        state, out, then = 0, [], self.then
         for byte in piece:
-            to = state.then.get(byte) or self.step(state, byte)
-            state = to[0]
-            if to[1]:
-                out += to[1]
-        out += state.tail
+            state, written = then.get(state | byte) or self.step(state, byte)
+            if written:
+                out += written
+        out += self.tails[state >> 8]
         return out
 
 
@@ -160,7 +164,8 @@ class Pieces(dict):
         self.transducer = transducer
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
+        ids = self.transducer.encode(piece.encode())
+        ids = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) > MOST_PIECES:
             self.clear()
         if len(piece) < 100:

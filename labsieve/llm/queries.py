@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from labsieve.llm.byte_bpe import decode_column, encode_column
 from labsieve.llm.repeated_passages import remove_repeated_passages
 from labsieve.llm.source_mixing import mix_sources
+from labsieve.llm.token_shards import read_shards, write_shards
+from labsieve.session import run_dir
 from labsieve.sources.lab_tables import read_table
 
 
@@ -34,3 +36,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all documents by source weights takes of each document."""
     mix = mix_sources(read_table(spark, data_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("repeats") * F.col("size")).alias("taken"), "source")
+
+
+def token_shard_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of each document as read back from compressed shards."""
+    path = run_dir(spark, "token-shards")
+    write_shards(read_table(spark, data_dir, "documents"), path)
+    return read_shards(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

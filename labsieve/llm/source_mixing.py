@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labsieve.llm.tables import ranked, saved, without
+from labsieve.llm.tables import ranked, saved
 
 MAX_EPOCHS = 3
 # Steps of the seeded draw by which a source's last partial repetition is cut.
@@ -71,15 +71,21 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     total = weighted.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0] * share
     targets = (saved(fill_targets(weighted, total, max_epochs), "mix-targets")
                .withColumn("_epochs", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)))
-    # A source takes once more those draws, in their order, that bring it nearer its target.
+    # A source takes once more those draws, in their order, that fit below its
+    # target, and then the smallest other one if that brings it nearer.
     rest = F.col("target") - F.floor("_epochs") * F.col("source_size")
     none = F.struct(F.lit(0).cast("long").alias("sum"), F.array().cast("array<int>").alias("draws"))
     more = F.aggregate("_draws", none, lambda a, d: F.when(
-        F.abs(a["sum"] + d["drawn"] - F.col("_rest")) < F.abs(a["sum"] - F.col("_rest")),
-        F.struct((a["sum"] + d["drawn"]).alias("sum"), F.array_append(a["draws"], d["_draw"]).alias("draws"))).otherwise(a))["draws"]
+        a["sum"] + d["drawn"] <= F.col("_rest"),
+        F.struct((a["sum"] + d["drawn"]).alias("sum"), F.array_append(a["draws"], d["_draw"]).alias("draws"))).otherwise(a))
+    other = F.array_min(F.transform(F.filter("_draws", lambda d: ~F.array_contains(F.col("_fit.draws"), d["_draw"])),
+                                    lambda d: F.struct(d["drawn"], d["_draw"])))
+    nearer = F.col("_other.drawn") + F.col("_fit.sum") - F.col("_rest") < F.col("_rest") - F.col("_fit.sum")
     plan = (drawn.groupBy(F.col("source").alias("_s")).agg(F.sort_array(F.collect_list(F.struct("_draw", "drawn"))).alias("_draws"))
             .join(targets.withColumn("_rest", rest), F.col("_s").eqNullSafe(F.col("source")))
-            .select("_s", "source_size", "target", F.floor("_epochs").alias("_whole"), more.alias("_more")))
+            .withColumn("_fit", more).withColumn("_other", other)
+            .select("_s", "source_size", "target", F.floor("_epochs").alias("_whole"),
+                    F.when(nearer, F.array_append("_fit.draws", F.col("_other._draw"))).otherwise(F.col("_fit.draws")).alias("_more")))
     return (sized.join(saved(plan, "mix-plan"), F.col("source").eqNullSafe(F.col("_s")))
             .select("doc_id", "source", "size", "source_size", "target",
                     (F.col("_whole") + F.array_contains("_more", F.col("_draw")).cast("int")).cast("long").alias("repeats")))
