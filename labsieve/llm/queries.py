@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labsieve.llm.byte_bpe import decode_column, encode_column
+from labsieve.llm.near_copies import near_copy_groups
 from labsieve.llm.repeated_passages import remove_repeated_passages
 from labsieve.llm.source_mixing import mix_sources
 from labsieve.llm.token_shards import read_shards, write_shards
@@ -43,3 +44,8 @@ def token_shard_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "token-shards")
     write_shards(read_table(spark, data_dir, "documents"), path)
     return read_shards(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-copies that each document belongs to, and the one document to keep of it."""
+    return near_copy_groups(read_table(spark, data_dir, "documents")).withColumn("kept", F.col("doc_id") == F.col("group_id"))

@@ -59,9 +59,9 @@ def components(links: DataFrame, purpose: str) -> DataFrame:
     both = saved(links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), purpose)
     state = saved(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), purpose)
     while True:
-        heard = both.join(state, both.b == state.node).groupBy(F.col("a").alias("to")).agg(F.min("component").alias("heard"))
+        heard = both.join(state, F.col("b") == F.col("node")).groupBy(F.col("a").alias("_to")).agg(F.min("component").alias("heard"))
         hop = state.select(F.col("node").alias("via"), F.col("component").alias("next"))
-        new = (state.join(heard, state.node == heard.to).join(hop, F.col("component") == hop.via)
+        new = (state.join(heard, F.col("node") == F.col("_to")).join(hop, F.col("component") == F.col("via"))
                .select("node", F.least("component", "heard", "next").alias("component"),
                        (F.least("heard", "next") < F.col("component")).alias("moved")))
         new = saved(new, purpose)
