@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from labsieve.llm.tables import without
-from labsieve.llm.words import text_slices
+from labsieve.llm.words import encode_pieces, text_slices
 
 # Each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Transitions and encoded pieces that a worker keeps before it starts afresh.
 MOST_TRANSITIONS = 200_000
-MOST_PIECES = 300_000
+MOST_PIECES = 200_000
 # The rank of neighbours that are never joined.
 NEVER = 1 << 62
 NO_TOKEN = (None, False)
@@ -179,8 +179,8 @@ def vocabulary(ranks_file: bytes) -> dict[bytes, int]:
 
 
 @functools.lru_cache(1)
-def _pieces(ranks_file: bytes) -> Pieces:
-    return Pieces(Transducer(vocabulary(ranks_file)))
+def _worker_state(ranks_file: bytes) -> tuple[Pieces, dict[str, bytes]]:
+    return Pieces(Transducer(vocabulary(ranks_file))), {}
 
 
 class Utf8Stream:
@@ -221,10 +221,12 @@ def encode_column(docs: DataFrame, text_col: str = "text", ids_col: str = "ids",
     docs, ranks = without(docs, [ids_col]), read_ranks(ranks_file or default_ranks_file())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, split = _pieces(ranks), regex.compile(pattern).findall
+        (pieces, known), split = _worker_state(ranks), regex.compile(pattern).findall
+        encode = lambda texts: [b"".join(map(pieces.__getitem__, split(t))) for t in texts]
         for batch in text_slices(batches, text_col):
-            ids = [b"".join(map(pieces.__getitem__, split(t))) if t else b"" for t in batch.column(text_col).to_pylist()]
-            yield batch.append_column(ids_col, pa.array(ids, pa.binary()))
+            ids, at = encode_pieces(batch.column(text_col), known, encode, "<u4", MOST_PIECES)
+            rows = [ids[a:b].tobytes() for a, b in zip(at, at[1:])]
+            yield batch.append_column(ids_col, pa.array(rows, pa.binary()))
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(ids_col, BinaryType())]))
 

@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labsieve.llm.byte_bpe import decode_column, encode_column
+from labsieve.llm.language import identify_language, learn_languages
+from labsieve.llm.licences import scan_licences
 from labsieve.llm.near_copies import near_copy_groups
+from labsieve.llm.neighbours import nearest_vectors
+from labsieve.llm.perspectives import rotate_perspectives
 from labsieve.llm.repeated_passages import remove_repeated_passages
 from labsieve.llm.source_mixing import mix_sources
 from labsieve.llm.token_shards import read_shards, write_shards
+from labsieve.llm.vector_links import link_vectors
 from labsieve.session import run_dir
 from labsieve.sources.lab_tables import read_table
 
@@ -49,3 +54,31 @@ def token_shard_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-copies that each document belongs to, and the one document to keep of it."""
     return near_copy_groups(read_table(spark, data_dir, "documents")).withColumn("kept", F.col("doc_id") == F.col("group_id"))
+
+
+def vector_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near-duplicates each embedding has, and which of each group to keep."""
+    return link_vectors(read_table(spark, data_dir, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_vectors(read_table(spark, data_dir, "embeddings"), "id % 20 = 0")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
+    network = learn_languages(docs.where(~F.col("held_out")))
+    return identify_language(docs.select("doc_id", "text", "held_out"), network).drop("text")
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    out = scan_licences(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return out.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training text from each speaker's side."""
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"))

@@ -51,19 +51,17 @@ def fill_targets(sources: DataFrame, total: float, max_epochs: float = MAX_EPOCH
     return sources.withColumn("target", F.least(cap.cast("double"), F.col("weight") * level))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[float, ...] = (1, 2, 3), share: float = 1.0, max_epochs: float = MAX_EPOCHS,
-                seed: int = 0) -> DataFrame:
-    """For each row of ``docs`` its id and source, ``size`` in words, the
-    ``source_size`` and ``target`` of its source, and ``repeats``, how often the
-    mix takes it.
+def _draw(id_col: str, seed: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(DRAWS)).cast("int")
 
-    Null is a source of its own; null or empty texts have size 0 and are taken
-    once for each whole repetition of their source.  Rows that repeat an id share one draw.  The result
-    depends on ids, texts, sources and the seed alone, so reruns agree.
-    """
-    sized = saved(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"))
-                  .withColumn("_draw", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(DRAWS)).cast("int")), "mix-sizes")
+
+def _repeats() -> F.Column:
+    return (F.col("_whole") + F.array_contains("_more", F.col("_draw")).cast("int")).cast("long")
+
+
+def mixing_plan(sized: DataFrame, weights: tuple[float, ...], share: float, max_epochs: float) -> DataFrame:
+    """A row for each source of ``sized`` (``source, size, _draw``): its size and
+    target, and how often its documents are taken."""
     # One row for each source and draw: a hot source is summed before it is shuffled.
     drawn = saved(sized.groupBy("source", "_draw").agg(F.sum("size").alias("drawn")), "mix-draws")
     sources = drawn.groupBy("source").agg(F.sum("drawn").alias("source_size"))
@@ -86,6 +84,31 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .withColumn("_fit", more).withColumn("_other", other)
             .select("_s", "source_size", "target", F.floor("_epochs").alias("_whole"),
                     F.when(nearer, F.array_append("_fit.draws", F.col("_other._draw"))).otherwise(F.col("_fit.draws")).alias("_more")))
-    return (sized.join(saved(plan, "mix-plan"), F.col("source").eqNullSafe(F.col("_s")))
-            .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("_whole") + F.array_contains("_more", F.col("_draw")).cast("int")).cast("long").alias("repeats")))
+    return saved(plan, "mix-plan")
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                weights: tuple[float, ...] = (1, 2, 3), share: float = 1.0, max_epochs: float = MAX_EPOCHS,
+                seed: int = 0) -> DataFrame:
+    """For each row of ``docs`` its ``doc_id`` and ``source``, ``size`` in words, the
+    ``source_size`` and ``target`` of its source, and ``repeats``, how often the
+    mix takes it.
+
+    Null is a source of its own; null or empty texts have size 0.  Rows that
+    repeat an id share one draw.  The result depends on ids, texts, sources and
+    the seed alone, so reruns agree.
+    """
+    sized = saved(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
+                              _draw(id_col, seed).alias("_draw")), "mix-sizes")
+    plan = mixing_plan(sized, weights, share, max_epochs)
+    return (sized.join(plan, F.col("source").eqNullSafe(F.col("_s")))
+            .select("doc_id", "source", "size", "source_size", "target", _repeats().alias("repeats")))
+
+
+def repeat_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                     weights: tuple[float, ...] = (1, 2, 3), share: float = 1.0, max_epochs: float = MAX_EPOCHS, seed: int = 0) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``mix_sources`` takes it."""
+    sized = saved(docs.select(F.col(source_col).alias("source"), word_count(text_col).alias("size"), _draw(id_col, seed).alias("_draw")), "mix-sizes")
+    plan = mixing_plan(sized, weights, share, max_epochs).drop("source_size", "target")
+    taken = docs.withColumn("_draw", _draw(id_col, seed)).join(plan, F.col(source_col).eqNullSafe(F.col("_s")))
+    return taken.withColumn("_times", F.explode(F.array_repeat(F.lit(0), _repeats().cast("int")))).select(*docs.columns)

@@ -13,9 +13,10 @@ Coding steps work on numpy arrays over the lanes of many segments.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from labsieve.llm.tables import saved, shuffle_parts
-from labsieve.llm.words import NOT_SPACE, split_words, text_slices
+from labsieve.llm.words import encode_pieces, text_slices
 
 LANES = 32
 SEGMENT = LANES * 256
@@ -35,8 +36,8 @@ LOW = 31
 # Ids of the documents that one block holds, unless a single document has more.
 BLOCK = 1 << 18
 END_ID = 1
-# Words whose ids a worker keeps before it starts afresh.
-MOST_KEPT = 300_000
+# Pieces of text whose ids a worker keeps before it starts afresh.
+MOST_KEPT = 600_000
 
 BLOCKS = ("part int, before long, n long, doc_ids binary, lengths binary, "
           "words binary, word_counts binary, states binary, checks binary")
@@ -119,52 +120,30 @@ def _cut(total: int) -> np.ndarray:
     return np.diff(np.append(np.arange(0, total, SEGMENT), total))
 
 
-def word_tokenizer(tokenizer_json: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """Encodes texts with a tokenizer that drops white space and never joins
-    across it: each distinct word is encoded once and its ids are copied."""
+@functools.lru_cache(1)
+def _worker_state(tokenizer_json: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    # Spark keeps all cores busy already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    known: dict[str, np.ndarray] = {}
-
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts, NOT_SPACE)
-        if not len(words.starts):
-            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        # Words stand apart by one byte at least, or by the end of a text.
-        bounds = np.stack((words.starts, words.ends), 1).ravel()
-        cut = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(words.data)])
-        coded = cut.take(pa.array(np.arange(0, len(cut), 2))).dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(known) > MOST_KEPT:
-            known.clear()
-        new = [w for w in distinct if w not in known]
-        for w, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[w] = np.array(e.ids, np.uint32)
-        parts = [known[w] for w in distinct]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        begins = np.cumsum(sizes) - sizes
-        which = coded.indices.to_numpy()
-        per_word = sizes[which]
-        ends = np.cumsum(per_word)
-        ids = np.concatenate(parts)[np.arange(ends[-1]) + np.repeat(begins[which] - ends + per_word, per_word)]
-        return ids, np.diff(np.append(0, ends)[words.offsets])
-    return encode
+    return tokenizer, {}
 
 
 def token_ids(docs: DataFrame, id_col: str, text_col: str, tokenizer_file: str | None = None) -> DataFrame:
     """Rows ``doc_id, ids``: each text's ids and the end id, little-endian, 16-bit
-    where the vocabulary allows.  Null counts as empty text."""
+    where the vocabulary allows.  Null counts as empty text.  The tokenizer must
+    drop white space, as word tokenizers do."""
     with open(tokenizer_file or default_tokenizer_file(), encoding="utf-8") as f:
         tokenizer_json = f.read()
     kind = _id_type(Tokenizer.from_str(tokenizer_json).get_vocab_size())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(tokenizer_json)
+        tokenizer, known = _worker_state(tokenizer_json)
+        encode = lambda texts: [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         for batch in text_slices(batches, "_text"):
-            ids, lengths = encode(batch.column("_text"))
-            ends = np.cumsum(lengths)
-            closed = np.insert(ids, ends, END_ID).astype(kind)
-            at = np.append(0, ends + np.arange(1, len(ends) + 1))
+            ids, at = encode_pieces(batch.column("_text"), known, encode, kind, MOST_KEPT)
+            closed = np.insert(ids, at[1:], END_ID)
+            at = at + np.arange(len(at))
             rows = [closed[a:b].tobytes() for a, b in zip(at, at[1:])]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": pa.array(rows, pa.binary())})
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("_text")).mapInArrow(run, "doc_id long, ids binary")

@@ -8,7 +8,7 @@ class and the character class it stands for cut the same words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -108,3 +108,31 @@ def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 def word_hashes(words: Words) -> np.ndarray:
     return range_hashes(_BYTE_CODES[words.data], words.starts, words.ends)
+
+
+def encode_pieces(texts: pa.Array, known: dict[str, bytes], encode: Callable[[list[str]], Iterable[bytes]], kind: str,
+                  most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts, and where those of each text start.
+
+    For encoders that never join text across the start of ASCII white space:
+    texts are cut there, ``encode`` sees each distinct piece that isn't
+    ``known``, and its ids, bytes of numbers of type ``kind``, are copied.
+    At ``most`` pieces, ``known`` starts afresh.
+    """
+    words = split_words(texts, NOT_SPACE)
+    cuts = np.union1d(np.append(words.ends, 0), words.texts)
+    if len(cuts) < 2:
+        return np.zeros(0, kind), np.zeros(len(texts) + 1, np.int64)
+    pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(words.data)])
+    coded = pieces.dictionary_encode()
+    distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    if len(known) > most:
+        known.clear()
+    new = [p for p in distinct if p not in known]
+    known.update(zip(new, encode(new)))
+    ids = [known[p] for p in distinct]
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // np.dtype(kind).itemsize
+    begins, per_piece = np.cumsum(sizes) - sizes, sizes[which]
+    ends = np.cumsum(per_piece)
+    out = np.frombuffer(b"".join(ids), kind)[np.arange(ends[-1]) + np.repeat(begins[which] - ends + per_piece, per_piece)]
+    return out, np.append(0, ends)[np.searchsorted(cuts, words.texts)]
