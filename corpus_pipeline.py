@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labsieve.llm.stages import drop_repeated_passages
+from labsieve.llm.stages import drop_near_copies, drop_repeated_passages, encode_documents, keep_known_languages, mix_by_source
 from labsieve.llm.tables import saved
 from labsieve.sources.lab_tables import read_table
 
 STAGES = [
+    ("language ID", keep_known_languages),
+    ("near-copies", drop_near_copies),
     ("substring dedup", drop_repeated_passages),
+    ("source mixing", mix_by_source),
+    ("token IDs", encode_documents),
 ]
 
 
