@@ -45,12 +45,10 @@ def _shingles(codes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
     own = mix(hashes + doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     order = np.argsort(own, kind="stable")
     same = np.concatenate(([False], own[order][1:] == own[order][:-1]))
-    if same.any():
-        at = np.arange(len(order))
-        nth = np.zeros(len(order), np.uint64)
-        nth[order] = at - np.maximum.accumulate(np.where(same, 0, at))
-        hashes = mix(hashes + nth)
-    return hashes, begins
+    at = np.arange(len(order))
+    nth = np.zeros(len(order), np.uint64)
+    nth[order] = at - np.maximum.accumulate(np.where(same, 0, at))
+    return mix(hashes + nth), begins
 
 
 def _sketches(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:

@@ -74,9 +74,9 @@ def mixing_plan(sized: DataFrame, weights: tuple[float, ...], share: float, max_
     rest = F.col("target") - F.floor("_epochs") * F.col("source_size")
     none = F.struct(F.lit(0).cast("long").alias("sum"), F.array().cast("array<int>").alias("draws"))
     more = F.aggregate("_draws", none, lambda a, d: F.when(
-        a["sum"] + d["drawn"] <= F.col("_rest"),
+        (d["drawn"] > 0) & (a["sum"] + d["drawn"] <= F.col("_rest")),
         F.struct((a["sum"] + d["drawn"]).alias("sum"), F.array_append(a["draws"], d["_draw"]).alias("draws"))).otherwise(a))
-    other = F.array_min(F.transform(F.filter("_draws", lambda d: ~F.array_contains(F.col("_fit.draws"), d["_draw"])),
+    other = F.array_min(F.transform(F.filter("_draws", lambda d: (d["drawn"] > 0) & ~F.array_contains(F.col("_fit.draws"), d["_draw"])),
                                     lambda d: F.struct(d["drawn"], d["_draw"])))
     nearer = F.col("_other.drawn") + F.col("_fit.sum") - F.col("_rest") < F.col("_rest") - F.col("_fit.sum")
     plan = (drawn.groupBy(F.col("source").alias("_s")).agg(F.sort_array(F.collect_list(F.struct("_draw", "drawn"))).alias("_draws"))
