@@ -29,7 +29,10 @@ POSITIVE_FLAG = "Y"
 # A plain decimal number: optional spaces and sign, digits with an optional
 # point, an optional exponent.  Forms such as '1d', '0x1p3', 'inf' or '1_000'
 # that a bare cast would accept do not match.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+# Digits before the point beyond which a number with an exponent fits no BIGINT.
+MOST_PLACES = 10_000
 
 # Texts that stand for a floating-point NaN.
 NAN_TEXTS = ("NaN", "nan", "-NaN", "-nan")
@@ -94,23 +97,35 @@ def cast_measure(cell: Column | str) -> tuple[Column, Column]:
     c = _col(cell)
     number = is_number_text(c)
     val = F.when(number, F.trim(c).try_cast("double"))
-    bad = c.isNotNull() & ~F.coalesce(number, F.lit(False))
+    bad = c.isNotNull() & val.isNull()
     return val, bad
 
 
 def cast_key(cell: Column | str) -> tuple[Column, Column]:
     """(pat_code, bad) for patient code text.
 
-    The number is truncated toward zero and must fit a BIGINT.  The cast goes
-    through a wide decimal, never a double, so 17-digit codes stay exact.
+    The number is truncated toward zero and must fit a BIGINT.  Only its digits
+    before the point are read, never a rounded number, so codes stay exact to
+    the last digit however long the fraction is.
     """
     c = _col(cell)
-    number = F.coalesce(is_number_text(c), F.lit(False))
-    exact = F.trim(c).try_cast("decimal(38,18)")
-    code = F.when(number, exact.try_cast("bigint"))
+    whole = F.substring_index(F.trim(c), ".", 1)
+    plain = F.when(F.trim(whole).isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("bigint"))
+    code = F.when(is_number_text(c), F.when(F.lower(c).contains("e"), _whole_of_exponent_form(c)).otherwise(plain))
     return code, code.isNull()
 
 
+def _whole_of_exponent_form(c: Column) -> Column:
+    """The whole part of a number with an exponent, by moving the point in its text."""
+    parts = r"([+-]?)(\d*)\.?(\d*)[eE]([+-]?\d+)"
+    sign, before, after, power = (F.regexp_extract(c, parts, i) for i in range(1, 5))
+    digits = F.concat(before, after)
+    places = F.length(before) + F.coalesce(power.try_cast("int"), F.when(power.startswith("-"), -MOST_PLACES).otherwise(MOST_PLACES))
+    moved = F.rpad(F.substring(digits, F.lit(1), places), places, "0")
+    return (F.when((places <= 0) | ~digits.rlike("[1-9]"), F.lit(0).cast("bigint"))
+             .when(places < MOST_PLACES, F.concat(sign, moved).try_cast("bigint")))
+
+
 def nan_to_null(x: Column | str) -> Column:
     """A floating-point column with every NaN turned into SQL null."""
     c = _col(x)

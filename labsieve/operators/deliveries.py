@@ -111,22 +111,25 @@ def resent_workbook_changes(rows: DataFrame, intake_files: DataFrame,
 
     Deliveries of a path are ordered by (received_at, file_id); a window per
     path pairs each with the next one (a path has a handful of deliveries).
-    Only rows of re-sent paths take part in the full outer join that
-    compares the raw value cells.
+    Only rows of re-sent deliveries are read further; a full outer join
+    compares their raw value cells.  A row that only one delivery has counts as
+    changed even if its value cell is null.
     """
     order = Window.partitionBy("source_file").orderBy("received_at", "file_id")
     pairs = (intake_files.select("source_file", "file_id", "received_at")
              .withColumn("new_file_id", F.lead("file_id").over(order))
              .where(F.col("new_file_id").isNotNull())
              .select("source_file", F.col("file_id").alias("old_file_id"), "new_file_id"))
-    cells_ = distinct_sheet_rows(
-        nz.sheet_rows_of(rows, sheet).select("file_id", "source_row", "result_value"))
+    resent = pairs.select(F.explode(F.array("old_file_id", "new_file_id")).alias("file_id"))
+    cells_ = distinct_sheet_rows(nz.sheet_rows_of(rows, sheet).select("file_id", "source_row", "result_value")
+                                 .join(resent.distinct(), "file_id", "left_semi"))
     old = cells_.join(pairs, cells_.file_id == pairs.old_file_id, "inner").select(
-        "source_file", "old_file_id", "new_file_id", "source_row", F.col("result_value").alias("old_value"))
+        "source_file", "old_file_id", "new_file_id", "source_row", F.col("result_value").alias("old_value"), F.lit(True).alias("in_old"))
     new = cells_.join(pairs, cells_.file_id == pairs.new_file_id, "inner").select(
-        "source_file", "old_file_id", "new_file_id", "source_row", F.col("result_value").alias("new_value"))
+        "source_file", "old_file_id", "new_file_id", "source_row", F.col("result_value").alias("new_value"), F.lit(True).alias("in_new"))
     both = old.join(new, ["source_file", "old_file_id", "new_file_id", "source_row"], "full_outer")
-    return both.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
+    changed = F.col("in_old").isNull() | F.col("in_new").isNull() | ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    return both.where(changed).select(
         "source_file", "source_row", "old_file_id", "new_file_id", "old_value", "new_value")
 
 
@@ -211,15 +214,18 @@ def _previous_within_partition(keys: list[str], value: str, out: str):
     partition already sorted by key and order.  Carries the last row across
     Arrow batches of the partition."""
     def run(batches):
+        import numpy as np
         import pandas as pd
         last_key, last_val = None, None
         for pdf in batches:
             if len(pdf) == 0:
                 yield pdf.assign(**{out: pd.Series(dtype="float64")})
                 continue
-            same = pd.Series(True, index=pdf.index)
-            for k in keys:
-                same &= pdf[k].eq(pdf[k].shift())
+            same = np.ones(len(pdf), bool)
+            same[0] = False
+            for k in keys:  # compared as they are: shifting would turn long codes into floats
+                column = pdf[k].to_numpy()
+                same[1:] &= column[1:] == column[:-1]
             prev = pdf[value].shift().where(same)
             first_key = tuple(pdf[k].iloc[0] for k in keys)
             if last_key is not None and first_key == last_key:

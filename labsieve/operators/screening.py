@@ -90,8 +90,14 @@ def flag_patients(abnormal: DataFrame, min_abnormal: int = DEFAULT_MIN_ABNORMAL,
 
 
 def keep_flagged_rows(abnormal: DataFrame, flagged: DataFrame) -> DataFrame:
-    """The abnormal rows of flagged patients, unchanged (a semi-join)."""
-    return abnormal.join(flagged.select("pat_code"), "pat_code", "left_semi").select(*abnormal.columns)
+    """The abnormal rows of flagged patients, unchanged (a semi-join).
+
+    The flagged patients are written first: adaptive execution splits the
+    partition of a patient with very many rows only if both sides of the join
+    come straight from a shuffle, not from an aggregation.
+    """
+    flagged = materialized(flagged.select("pat_code"))
+    return abnormal.join(flagged, "pat_code", "left_semi").select(*abnormal.columns)
 
 
 def attach_patients(df: DataFrame, patients: DataFrame) -> DataFrame:
@@ -135,7 +141,8 @@ def abnormal_report(decoded: DataFrame, patients: DataFrame,
                 filter_abnormal(decoded).select("pat_code", "an_code", "an_name", "conclusion"))
     flagged = flag_patients(abnormal, min_abnormal, count_mode)
     contacts = flagged.join(patients.select("pat_code", "patient_name", "phone"), "pat_code", "inner")
-    return abnormal.join(contacts, "pat_code", "inner").select(*REPORT_COLUMNS)
+    # Written first, so that the rows of a very frequent patient can be split (see keep_flagged_rows).
+    return abnormal.join(materialized(contacts), "pat_code", "inner").select(*REPORT_COLUMNS)
 
 
 def patient_abnormal_counts(decoded: DataFrame) -> DataFrame:

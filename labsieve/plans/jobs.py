@@ -8,7 +8,7 @@ tables.  Row counts deleted and inserted are recorded per target.
 
 from __future__ import annotations
 
-import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ REPORT_SHEET = "report"
 
 # A stored statement computing the abnormal report over the views
 # lab_staged, analyses and patients (Spark SQL, cp1251-encoded).
-STORED_REPORT_SCRIPT = os.path.join(os.path.dirname(__file__), "stored", "abnormal_report.sql")
+STORED_REPORT_SCRIPT = resources.files(__package__) / "stored" / "abnormal_report.sql"
 
 
 class StagingError(ValueError):
@@ -78,27 +78,18 @@ def stage_results(rows: DataFrame, warehouse: Warehouse, strict: bool = False) -
     Readable rows go to ``lab_staged``; rows with an unreadable patient code
     or value go to ``lab_quarantine`` with all their normalised columns and
     the source file.  With ``strict``, one unreadable cell fails the job
-    with a message naming the file, row and cell text; the check runs inside
-    the write of the new version, which is never committed, so the staged
-    table keeps its previous rows.
+    with a message naming the file, row and cell text; all cells are checked
+    before anything is written.
     """
     hard = nz.sheet_rows_of(rows)
     norm = nz.normalize_cells(hard, keep=("file_id", "source_file", "source_row", "patient_code",
                                           "result_value"))
     warehouse.staged.create(STAGED_SCHEMA)
     if strict:
-        checked = norm.select(
-            "file_id", "source_row",
-            F.when(F.col("error").isNotNull(), F.raise_error(_bad_cell_message()))
-             .otherwise(F.col("pat_code")).cast("bigint").alias("pat_code"),
-            "an_code", "val", "simpl")
-        try:
-            return [warehouse.staged.replace(checked)]
-        except Exception as e:
-            if "unreadable cell" in str(e):
-                msg = str(e)[str(e).index("unreadable cell"):].split("\n")[0]
-                raise StagingError(msg) from None
-            raise
+        bad = norm.where(F.col("error").isNotNull()).select(_bad_cell_message()).limit(1).collect()
+        if bad:
+            raise StagingError(bad[0][0])
+        return [warehouse.staged.replace(norm.select(*STAGED_SCHEMA.names))]
     warehouse.quarantine.create(QUARANTINE_SCHEMA)
     ok = F.col("error").isNull()
     # One scan feeds both tables: rows are written once, split by kind; the

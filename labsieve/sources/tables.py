@@ -41,6 +41,7 @@ class _FileSystem:
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._root = jvm.org.apache.hadoop.fs.Path(root)
         self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -68,12 +69,24 @@ class _FileSystem:
             stream.close()
 
     def create_exclusive(self, p: str, text: str) -> None:
-        """Create a new file; fails if it already exists."""
-        out = self._fs.create(self.path(p), False)
+        """Create a new file as one unit; fails if it already exists.
+
+        The text is written under another name first and then renamed without
+        overwriting, so a crash leaves either the whole file or none.
+        """
+        draft = self.path(f"{p}.{uuid.uuid4().hex}.draft")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        options = self._gateway.new_array(getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        try:
+            context.rename(self._fs.makeQualified(draft), self._fs.makeQualified(self.path(p)), options)
+        except Exception:
+            self._fs.delete(draft, False)
+            raise
 
     def delete(self, p: str) -> None:
         self._fs.delete(self.path(p), True)
