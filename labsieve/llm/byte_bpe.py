@@ -4,7 +4,7 @@ The merges are compiled into a finite-state transducer that reads a piece of
 text byte by byte.  A token sequence is the encoding of its bytes exactly if
 merging any two neighbours' bytes gives these two tokens back; so the
 transducer follows every way to cut the bytes read so far whose neighbours
-pass that test, and writes a token once all remaining ways agree on it.  A way
+pass that test, and writes their tokens once a single way is left.  A way
 survives only while its open part begins a token, which bounds how far the
 transducer looks ahead.  States are made when a text first reaches them.
 """
@@ -28,13 +28,16 @@ from labsieve.llm.words import encode_pieces, text_slices
 
 # Each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Transitions and encoded pieces that a worker keeps before it starts afresh.
-MOST_TRANSITIONS = 200_000
-MOST_PIECES = 200_000
+# Transitions, encoded matches and encoded words that a worker keeps before it starts afresh.
+MOST_TRANSITIONS = 400_000
+MOST_MATCHES = 50_000
+MOST_PIECES = 400_000
 # The rank of neighbours that are never joined.
 NEVER = 1 << 62
-NO_TOKEN = (None, False)
-BYTES = [bytes((b,)) for b in range(256)]
+NONE = -1
+# A way's open part is a node of the tree of token beginnings, in this many bits.
+NODE_BITS = 24
+NODE = (1 << NODE_BITS) - 1
 # Token ids that are decoded at a time.
 DECODE_STEP = 1 << 16
 
@@ -52,28 +55,39 @@ def read_ranks(path: str) -> bytes:
 class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        # For each beginning of a token: its rank if it is a token itself, and whether longer tokens begin with it.
-        longer = {t[:n] for t in ranks for n in range(1, len(t))}
-        self.begins = {t: (ranks.get(t), t in longer) for t in longer.union(ranks)}
+        self.texts = {i: t for t, i in ranks.items()}
+        # A tree of all beginnings of tokens: node and byte lead to the next node.
+        self.next: dict[int, int] = {}
+        self.token_at = [NONE]
+        for text, rank in ranks.items():
+            node = 0
+            for byte in text:
+                key = node << 8 | byte
+                node = self.next.get(key, 0)
+                if not node:
+                    node = self.next[key] = len(self.token_at)
+                    self.token_at.append(NONE)
+            self.token_at[node] = rank
+        self.longer = bytearray(len(self.token_at))
+        for key in self.next:
+            self.longer[key >> 8] = 1
+        self.edges: dict[bytes, tuple[list, list]] = {b"": ([(b"", NEVER)], [(b"", NEVER)])}
         self._restart()
 
     def _restart(self) -> None:
-        # A state is a set of ways to cut what was read: (last token, open part, tokens not yet written).
-        # States count in steps of 256, so that a state plus a byte names a transition.
-        self.states: dict[tuple, int] = {}
-        self.ways: list[tuple] = []
-        self.tails: list[tuple[int, ...]] = []
-        self.then: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self.edges: dict[bytes, tuple[list, list]] = {}
-        self.followers: dict[tuple[bytes, bytes], bool] = {}
-        self._state(((b"", b"", ()),))
-
-    def _state(self, ways: tuple) -> int:
+        # A way to cut what was read is a number: its last token plus 1, then the tree's node of its open part.
+        # A state is a set of ways.  States count in steps of 256, so that a state plus a byte names a transition.
+        self.states: dict[tuple[int, ...], int] = {}
+        self.ways: list[tuple[int, ...]] = []
+        self.then: dict[int, tuple[int, int, bool]] = {}
+        self.followers: dict[int, bool] = {}
+        self._state((0,))
+
+    def _state(self, ways: tuple[int, ...]) -> int:
         state = self.states.get(ways)
         if state is None:
             state = self.states[ways] = len(self.ways) << 8
             self.ways.append(ways)
-            self.tails.append(next((held for _, part, held in ways if not part), ()))
         return state
 
     def merge(self, data: bytes) -> tuple[list, list]:
@@ -122,25 +136,29 @@ class Transducer:
                 j += 1
         return True
 
-    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        ways, begins, followers = [], self.begins, self.followers
-        for last, part, held in self.ways[state >> 8]:
-            part += BYTES[byte]
-            token, more = begins.get(part, NO_TOKEN)
-            if token is not None:
-                fits = followers.get((last, part))
+    def step(self, state: int, byte: int) -> tuple[int, int, bool]:
+        """The next state, the token with which the encoding of all bytes read so
+        far ends (at most one way can end here), and whether no other way is left."""
+        ways, ends, followers = [], NONE, self.followers
+        for way in self.ways[state >> 8]:
+            node = self.next.get((way & NODE) << 8 | byte)
+            if node is None:
+                continue
+            token = self.token_at[node]
+            if token != NONE and ends == NONE:
+                pair = way & ~NODE | token
+                fits = followers.get(pair)
                 if fits is None:
-                    fits = followers[last, part] = self.fits(last, part)
+                    last = way >> NODE_BITS
+                    fits = followers[pair] = self.fits(self.texts[last - 1] if last else b"", self.texts[token])
                 if fits:
-                    ways.append((part, b"", (*held, token)))
-            if more:
-                ways.append((last, part, held))
-        agreed = ways[0][2]
-        if len(ways) > 1 and agreed:
-            agreed = os.path.commonprefix([held for _, _, held in ways]) if all([held[:1] == agreed[:1] for _, _, held in ways]) else ()
-        if agreed:
-            ways = [(last, part, held[len(agreed):]) for last, part, held in ways]
-        to = self.then[state | byte] = self._state(tuple(ways)), agreed
+                    ends = token
+            if self.longer[node]:
+                ways.append(way & ~NODE | node)
+        settled = not ways
+        if ends != NONE:
+            ways.append(ends + 1 << NODE_BITS)
+        to = self.then[state | byte] = self._state(tuple(ways)), ends, settled
         return to
 
     def encode(self, piece: bytes) -> list[int]:
@@ -148,13 +166,23 @@ class Transducer:
             return [self.ranks[piece]]
         if len(self.then) > MOST_TRANSITIONS:
             self._restart()
-        state, out, then = 0, [], self.then
+        state, out, ends, then = 0, [], [], self.then
         for byte in piece:
-            state, written = then.get(state | byte) or self.step(state, byte)
-            if written:
-                out += written
-        out += self.tails[state >> 8]
-        return out
+            state, token, settled = then.get(state | byte) or self.step(state, byte)
+            ends.append(token)
+            if settled:
+                out += self._settle(ends)
+                ends = []
+        return out + self._settle(ends)
+
+    def _settle(self, ends: list[int]) -> list[int]:
+        """The tokens of the way that ends last, given the token that ends at each byte."""
+        out, at = [], len(ends)
+        while at:
+            token = ends[at - 1]
+            out.append(token)
+            at -= len(self.texts[token])
+        return out[::-1]
 
 
 class Pieces(dict):
@@ -166,7 +194,7 @@ class Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self.transducer.encode(piece.encode())
         ids = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) > MOST_PIECES:
+        if len(self) > MOST_MATCHES:
             self.clear()
         if len(piece) < 100:
             self[piece] = ids

@@ -38,6 +38,8 @@ BLOCK = 1 << 18
 END_ID = 1
 # Pieces of text whose ids a worker keeps before it starts afresh.
 MOST_KEPT = 600_000
+# Pieces that are encoded together, and the mark between them: a control character between spaces.
+TOGETHER, MARK = 1000, " \x01 "
 
 BLOCKS = ("part int, before long, n long, doc_ids binary, lengths binary, "
           "words binary, word_counts binary, states binary, checks binary")
@@ -129,6 +131,23 @@ def _worker_state(tokenizer_json: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return tokenizer, {}
 
 
+def _encode_together(tokenizer: Tokenizer, texts: list[str], kind: str) -> Iterator[bytes]:
+    """The ids of each text.  Many short texts are encoded as one, with a mark
+    after each, which is much faster; if texts hold the mark themselves, each
+    is encoded alone."""
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    for at in range(0, len(texts), TOGETHER):
+        part = texts[at:at + TOGETHER]
+        ids = np.array(tokenizer.encode_batch_fast([MARK.join([*part, ""])], add_special_tokens=False)[0].ids, kind)
+        ends = np.flatnonzero(ids == mark[0])
+        if len(mark) == 1 and len(ends) == len(part):
+            data, width = ids.tobytes(), ids.itemsize
+            begins = np.append(0, ends[:-1] + 1)
+            yield from [data[a:b] for a, b in zip((begins * width).tolist(), (ends * width).tolist())]
+        else:
+            yield from [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+
+
 def token_ids(docs: DataFrame, id_col: str, text_col: str, tokenizer_file: str | None = None) -> DataFrame:
     """Rows ``doc_id, ids``: each text's ids and the end id, little-endian, 16-bit
     where the vocabulary allows.  Null counts as empty text.  The tokenizer must
@@ -139,7 +158,7 @@ def token_ids(docs: DataFrame, id_col: str, text_col: str, tokenizer_file: str |
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = _worker_state(tokenizer_json)
-        encode = lambda texts: [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encode = lambda texts: _encode_together(tokenizer, texts, kind)
         for batch in text_slices(batches, "_text"):
             ids, at = encode_pieces(batch.column("_text"), known, encode, kind, MOST_KEPT)
             closed = np.insert(ids, at[1:], END_ID)

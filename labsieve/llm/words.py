@@ -25,6 +25,12 @@ NOT_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 ALNUM = np.zeros(256, bool)
 ALNUM[0x30:0x3A] = ALNUM[0x41:0x5B] = ALNUM[0x61:0x7B] = ALNUM[0x80:] = True
 
+LETTER = np.zeros(256, bool)
+LETTER[0x41:0x5B] = LETTER[0x61:0x7B] = True
+# Marks that end words; an apostrophe may belong to one.
+STOP = np.zeros(256, bool)
+STOP[list(b'.,;:!?")')] = True
+
 # A-Z to a-z, other bytes as they are.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
@@ -114,13 +120,17 @@ def encode_pieces(texts: pa.Array, known: dict[str, bytes], encode: Callable[[li
                   most: int) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, and where those of each text start.
 
-    For encoders that never join text across the start of ASCII white space:
-    texts are cut there, ``encode`` sees each distinct piece that isn't
-    ``known``, and its ids, bytes of numbers of type ``kind``, are copied.
+    For encoders that never join text across the start of ASCII white space,
+    nor a letter A-Z or a-z with a punctuation mark of ``STOP`` after it: texts
+    are cut there, ``encode`` sees each distinct piece that isn't ``known``,
+    and its ids, bytes of numbers of type ``kind``, are copied.
     At ``most`` pieces, ``known`` starts afresh.
     """
     words = split_words(texts, NOT_SPACE)
-    cuts = np.union1d(np.append(words.ends, 0), words.texts)
+    cut = np.zeros(len(words.data) + 1, bool)
+    cut[1:-1] = LETTER[words.data[:-1]] & STOP[words.data[1:]]
+    cut[words.ends] = cut[words.texts] = True
+    cuts = np.flatnonzero(cut)
     if len(cuts) < 2:
         return np.zeros(0, kind), np.zeros(len(texts) + 1, np.int64)
     pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(words.data)])
