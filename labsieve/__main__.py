@@ -3,6 +3,7 @@
 
 Commands:
   screen   --intake DIR --warehouse DIR   the whole screening run; prints row counts per target
+  screen   ... --landing DIR              the same from the .xlsx files below a landing folder
   report   --intake DIR --out DIR [--workbooks]  the abnormal report as Parquet or workbooks
   stage    --intake DIR --warehouse DIR [--strict]  staging only
   query    --intake DIR --name NAME --out DIR  any job of labsieve.plans by name, written as Parquet
@@ -35,6 +36,7 @@ def main(argv=None) -> int:
     p.add_argument("command", choices=["screen", "report", "stage", "query"])
     p.add_argument("--intake", required=True, help="folder holding the intake tables")
     p.add_argument("--warehouse", help="folder of the staged, quarantine, decoded and report targets")
+    p.add_argument("--landing", help="folder of undecoded .xlsx workbooks to screen instead of the intake's sheet rows")
     p.add_argument("--out", help="output folder")
     p.add_argument("--name", help="job name for the query command")
     p.add_argument("--strict", action="store_true", help="fail on the first unreadable cell")
@@ -43,7 +45,12 @@ def main(argv=None) -> int:
     a = p.parse_args(argv)
     spark = build_session(a.master)
     if a.command == "screen":
-        for r in jobs.run_screening(spark, a.intake, jobs.Warehouse(spark, a.warehouse)):
+        warehouse = jobs.Warehouse(spark, a.warehouse)
+        if a.landing:
+            counts = jobs.screen_workbooks(jobs.landing_files(spark, a.landing), lt.analyses(spark, a.intake), lt.patients(spark, a.intake), warehouse)
+        else:
+            counts = jobs.run_screening(spark, a.intake, warehouse)
+        for r in counts:
             print(f"{r.target}\tdeleted={r.rows_deleted}\tinserted={r.rows_inserted}")
     elif a.command == "stage":
         for r in jobs.stage_results(lt.sheet_rows(spark, a.intake), jobs.Warehouse(spark, a.warehouse),

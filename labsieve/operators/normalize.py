@@ -19,6 +19,9 @@ RESULTS_SHEET = "hard"
 # Header names of a results sheet and the short codes they are renamed to.
 HEADER_CODES = {"patient_code": "pat_code", "analysis": "an_code", "result_value": "val"}
 
+# How collection sites head the three result columns in their workbooks.
+SITE_HEADERS = {"patient_code": "Код пациента", "analysis": "Анализ", "result_value": "Значение"}
+
 # Cell columns of a results sheet, in sheet order.
 CELL_COLUMNS = ("patient_code", "analysis", "result_value", "remark")
 

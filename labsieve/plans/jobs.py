@@ -23,7 +23,7 @@ from ..session import run_dir
 from ..sources import lab_tables as lt
 from ..sources import sql_scripts
 from ..sources.tables import Refresh, Table, refreshes_frame, replace_split
-from ..sources.workbooks import read_workbook_folder, write_workbooks
+from ..sources.workbooks import decode_workbooks, read_workbook_folder, workbook_files, write_workbooks
 from .cells import with_normalized
 from .screening import ABNORMAL_REPORT_SQL, DECODE_RESULTS_SQL, with_decoded
 
@@ -41,6 +41,7 @@ STAGED_SCHEMA = simple_schema(
 QUARANTINE_SCHEMA = simple_schema(
     "file_id bigint, source_file string, source_row bigint, pat_code bigint, an_code string, "
     "val double, simpl string, error string")
+UNREADABLE_SCHEMA = simple_schema("file_id bigint, source_file string, problem string")
 REPORT_SHEET = "report"
 
 # A stored statement computing the abnormal report over the views
@@ -62,6 +63,7 @@ class Warehouse:
         self.quarantine = Table(spark, f"{self.root}/lab_quarantine", "lab_quarantine")
         self.decoded = Table(spark, f"{self.root}/lab_decoded", "lab_decoded")
         self.report = Table(spark, f"{self.root}/report", "report")
+        self.unreadable = Table(spark, f"{self.root}/unreadable_files", "unreadable_files")
 
 
 def _bad_cell_message() -> F.Column:
@@ -127,10 +129,14 @@ def run_screening(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> l
     catalogue and register keys are checked to be unique first, since a
     repeated key would multiply joined rows.
     """
-    analyses, patients = lt.analyses(spark, data_dir), lt.patients(spark, data_dir)
+    return screen_rows(lt.sheet_rows(spark, data_dir), lt.analyses(spark, data_dir), lt.patients(spark, data_dir), warehouse)
+
+
+def screen_rows(rows: DataFrame, analyses: DataFrame, patients: DataFrame, warehouse: Warehouse) -> list[Refresh]:
+    """The steps of ``run_screening`` over given sheet rows."""
     require_unique(analyses, "an_code", "analyses")
     require_unique(patients, "pat_code", "patients")
-    counts = stage_results(lt.sheet_rows(spark, data_dir), warehouse)
+    counts = stage_results(rows, warehouse)
     decoded = sc.decode_results(warehouse.staged.read(), analyses)
     report = sc.abnormal_report(decoded, patients, reuse_abnormal=True)
     counts.append(export_report(report, warehouse.report))
@@ -138,6 +144,23 @@ def run_screening(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> l
     return counts
 
 
+def screen_workbooks(files: DataFrame, analyses: DataFrame, patients: DataFrame, warehouse: Warehouse) -> list[Refresh]:
+    """The whole screening run from workbook files (file_id, source_file, content).
+
+    Every file is decoded once.  Files that can't be read go to the table of
+    unreadable files and the run goes on with the others.
+    """
+    decoded = sc.materialized(decode_workbooks(files, nz.SITE_HEADERS, nz.RESULTS_SHEET))
+    warehouse.unreadable.create(UNREADABLE_SCHEMA)
+    unreadable = warehouse.unreadable.replace(decoded.where("problem IS NOT NULL").select(*UNREADABLE_SCHEMA.names))
+    return [unreadable, *screen_rows(decoded.where("problem IS NULL").drop("problem"), analyses, patients, warehouse)]
+
+
+def landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The workbooks below a landing folder; a file's id is a hash of its path."""
+    return workbook_files(spark, folder).select(F.xxhash64("path").alias("file_id"), F.col("path").alias("source_file"), "content")
+
+
 # -- jobs over an intake folder ---------------------------------------------------
 def stage_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every readable 'hard' row, quarantine the rest; the staged table read back."""
@@ -192,6 +215,14 @@ def screening_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refreshes_frame(spark, run_screening(spark, data_dir, wh))
 
 
+def screen_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The abnormal report screened from undecoded workbooks (table
+    ``workbook_files``), read back from the exported report."""
+    wh = Warehouse(spark, run_dir(spark, "screen_workbook_files"))
+    screen_workbooks(lt.read_table(spark, data_dir, "workbook_files"), lt.analyses(spark, data_dir), lt.patients(spark, data_dir), wh)
+    return read_report(wh.report)
+
+
 def run_stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The abnormal report from a stored, cp1251-encoded SQL statement run
     over the staged results, the catalogue and the register.  The views are
