@@ -133,15 +133,6 @@ class Table:
             raise FileNotFoundError(f"table {self.name} at {self.path} does not exist")
         return StructType.fromJson(json.loads(m["schema"]))
 
-    def history(self) -> DataFrame:
-        """Every committed version: its number, row count and number of parts
-        (from the manifests, one small row per version)."""
-        rows = []
-        for v in self._versions():
-            m = json.loads(self._fs.read_text(self._manifest_path(v)))
-            rows.append((int(m["version"]), int(m["rows"]), len(m["parts"])))
-        return self.spark.createDataFrame(rows, "version bigint, rows bigint, parts bigint")
-
     def row_count(self) -> int:
         """Rows in the current version, from its manifest (no scan)."""
         m = self._manifest()

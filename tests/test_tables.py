@@ -128,14 +128,6 @@ def test_compact_keeps_rows_and_keys(spark, table):
     assert sorted(r.id for r in table.read_partitions("batch", [2]).collect()) == [20, 21]
 
 
-def test_history_lists_every_version(spark, table):
-    table.replace(_rows(spark, 4))
-    table.append(_rows(spark, 2, 10))
-    table.clear()
-    got = [(r.version, r.rows, r.parts) for r in table.history().orderBy("version").collect()]
-    assert got == [(0, 4, 1), (1, 6, 2), (2, 0, 0)]
-
-
 def test_compact_merges_only_new_small_parts(spark, table):
     table.create(_rows(spark, 0).schema)
     for b in range(3):
