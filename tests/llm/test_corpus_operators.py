@@ -7,10 +7,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from labsieve.llm import token_shards
 from labsieve.llm.byte_bpe import SPLIT_PATTERN, Utf8Stream, decode_column, default_ranks_file, encode_column, read_ranks, vocabulary
 from labsieve.llm.language import identify_language, learn_languages
 from labsieve.llm.licences import scan_licences
@@ -21,6 +23,7 @@ from labsieve.llm.repeated_passages import remove_repeated_passages
 from labsieve.llm.source_mixing import mix_sources, repeat_documents
 from labsieve.llm.token_shards import LANES, SEGMENT, decode_segments, default_tokenizer_file, encode_segments, read_shards, shared_frequencies, write_shards
 from labsieve.llm.vector_links import link_vectors
+from labsieve.llm.words import encode_pieces
 
 DOCS = "doc_id long, text string, source string"
 WORDS = "ka lo mi nu ra se ti vo wa xe zi do".split()
@@ -210,3 +213,12 @@ def test_empty_tables(spark):
                 link_vectors(vecs), nearest_vectors(vecs, "id % 2 = 0"), identify_language(docs, learn_languages(docs.withColumnRenamed("source", "lang"))),
                 rotate_perspectives(spark.createDataFrame([], "conv_id long, turn int, role string, text string"))):
         assert out.count() == 0
+
+
+def test_pieces_encoded_together_equal_texts_encoded_alone():
+    # Made-up texts: punctuation of all kinds, white space, and the mark that separates pieces.
+    texts = ["", "Don't stop.", "a.b,c;d».", "é́.x", "one \x01 two", "\x01", "(ok)!?\"", "  lead\n\ttail  ", "x<|endoftext|>", "1.5,Ab.cd"]
+    tokenizer, _ = token_shards._worker_state(open(token_shards.default_tokenizer_file(), encoding="utf-8").read())
+    for part in (texts, [t for t in texts if "\x01" not in t]):
+        ids, at = encode_pieces(pa.array(part), {}, lambda new: token_shards._encode_together(tokenizer, new, "<u2"), "<u2", 100)
+        assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in part]
