@@ -133,6 +133,26 @@ def resent_workbook_changes(rows: DataFrame, intake_files: DataFrame,
         "source_file", "source_row", "old_file_id", "new_file_id", "old_value", "new_value")
 
 
+def quarantine_followup(rows: DataFrame, intake_files: DataFrame, sheet: str = RESULTS_SHEET) -> DataFrame:
+    """Every unreadable result row, with the first later delivery of the same
+    path in which that row can be read (``fixed_by``), or null while it is open.
+
+    Only sheet rows that were unreadable in some delivery of their path are
+    compared; each has at most one row per delivery of the path.
+    """
+    files = intake_files.select("file_id", "source_file", "received_at")
+    norm = nz.normalize_cells(nz.sheet_rows_of(rows, sheet)).select("file_id", "source_row", "error")
+    listed = norm.join(files, "file_id")
+    broken = listed.where(F.col("error").isNotNull()).select("source_file", "source_row").distinct()
+    states = distinct_sheet_rows(listed.join(broken, ["source_file", "source_row"], "left_semi"))
+    # From the last delivery backwards, the readable one seen last is the next one in time.
+    later = (Window.partitionBy("source_file", "source_row").orderBy(F.desc("received_at"), F.desc("file_id"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    readable = F.when(F.col("error").isNull(), F.col("file_id"))
+    return (states.withColumn("fixed_by", F.last(readable, ignorenulls=True).over(later))
+            .where(F.col("error").isNotNull()).select("file_id", "source_row", "source_file", "error", "fixed_by"))
+
+
 QUALITY_COUNTS = ("hard_rows", "bad_patient_code", "bad_value", "missing_value", "unknown_analysis",
                   "unknown_patient")
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import deliveries as dv
+from ..operators import episodes as ep
 from ..operators import normalize as nz
 from ..operators import registry as rg
+from ..operators import revision as rv
 from ..operators import screening as sc
 from ..operators import statistics as st
 from ..sources import lab_tables as lt
@@ -292,3 +294,60 @@ l AS (SELECT *, lag(val) OVER (PARTITION BY pat_code, an_code
 SELECT pat_code, an_code, file_id, source_row, timezone('UTC', received_at) AS received_at, prev_val, val,
   (val - prev_val) / abs(prev_val) AS rel_change
 FROM l WHERE prev_val IS NOT NULL AND prev_val <> 0 AND abs((val - prev_val) / abs(prev_val)) > 0.5""")
+
+
+def quarantine_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable result rows and the later delivery that corrected each, if any."""
+    return dv.quarantine_followup(lt.sheet_rows(spark, data_dir), lt.intake_files(spark, data_dir))
+
+
+QUARANTINE_FOLLOWUP_SQL = with_normalized("""
+, s AS (SELECT DISTINCT n.file_id, n.source_row, n.error, f.source_file, f.received_at
+        FROM normalized n JOIN intake_files f ON n.file_id = f.file_id)
+SELECT b.file_id, b.source_row, b.source_file, b.error, first(g.file_id ORDER BY g.received_at, g.file_id) AS fixed_by
+FROM s b LEFT JOIN s g ON g.source_file = b.source_file AND g.source_row = b.source_row AND g.error IS NULL
+  AND (g.received_at > b.received_at OR (g.received_at = b.received_at AND g.file_id > b.file_id))
+WHERE b.error IS NOT NULL GROUP BY 1, 2, 3, 4""")
+
+
+def range_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients who would join or leave the flagged list under ranges observed in the results."""
+    return rv.range_revision_impact(staged(spark, data_dir), lt.analyses(spark, data_dir))
+
+
+RANGE_REVISION_IMPACT_SQL = with_decoded("""
+, v AS (SELECT DISTINCT file_id, source_row, an_code, val FROM decoded WHERE val IS NOT NULL AND pat_code <> 1000),
+p AS (SELECT an_code, val, row_number() OVER (PARTITION BY an_code ORDER BY val) AS i,
+        count(*) OVER (PARTITION BY an_code) AS n FROM v),
+b AS (SELECT an_code, max(val) FILTER (WHERE i = (n + 39) // 40) AS low,
+        max(val) FILTER (WHERE i = (39 * n + 39) // 40) AS high FROM p GROUP BY an_code),
+c AS (SELECT r.pat_code,
+    count(DISTINCT CASE WHEN simpl = 'Y' OR val > max_value OR val < min_value THEN r.an_code END) AS n_current,
+    count(DISTINCT CASE WHEN simpl = 'Y' OR (max_value IS NOT NULL AND val > coalesce(high, max_value))
+      OR (min_value IS NOT NULL AND val < coalesce(low, min_value)) THEN r.an_code END) AS n_revised
+  FROM ranged r LEFT JOIN b ON r.an_code = b.an_code GROUP BY r.pat_code)
+SELECT *, CASE WHEN n_revised >= 2 THEN 'joins' ELSE 'leaves' END AS change
+FROM c WHERE (n_current >= 2) <> (n_revised >= 2)""")
+
+
+def abnormal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of the same abnormal conclusion of each patient and analysis."""
+    results = decoded(spark, data_dir).where("val IS NOT NULL OR simpl IS NOT NULL")
+    return ep.abnormal_episodes(ep.current_results(results, lt.intake_files(spark, data_dir)))
+
+
+ABNORMAL_EPISODES_SQL = with_decoded("""
+, f AS (SELECT file_id, min(received_at) OVER (PARTITION BY source_file) AS time,
+          row_number() OVER (PARTITION BY source_file ORDER BY received_at DESC, file_id DESC) AS rn FROM intake_files),
+r AS (SELECT DISTINCT d.file_id, source_row, pat_code, an_code, conclusion, time
+      FROM decoded d JOIN f ON d.file_id = f.file_id WHERE rn = 1 AND (val IS NOT NULL OR simpl IS NOT NULL)),
+s AS (SELECT *, lead(time) OVER w AS next_time,
+        CASE WHEN row_number() OVER w = 1 OR conclusion IS DISTINCT FROM lag(conclusion) OVER w THEN 1 ELSE 0 END AS begins
+      FROM r WINDOW w AS (PARTITION BY pat_code, an_code ORDER BY time, file_id, source_row)),
+e AS (SELECT *, sum(begins) OVER (PARTITION BY pat_code, an_code ORDER BY time, file_id, source_row
+                                  ROWS UNBOUNDED PRECEDING) AS run FROM s)
+SELECT pat_code, an_code, first(file_id ORDER BY time, file_id, source_row) AS first_file_id,
+  first(source_row ORDER BY time, file_id, source_row) AS first_row, min(conclusion) AS conclusion, count(*) AS n_results,
+  timezone('UTC', min(time)) AS started_at, timezone('UTC', max(time)) AS last_at,
+  timezone('UTC', last(next_time ORDER BY time, file_id, source_row)) AS ended_at
+FROM e WHERE conclusion IS NOT NULL GROUP BY pat_code, an_code, run""")
