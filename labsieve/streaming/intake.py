@@ -207,4 +207,5 @@ def report_stream(rows: DataFrame, analyses: DataFrame, patients: DataFrame, sto
 def _report_from_abnormal(abnormal: DataFrame, patients: DataFrame, min_abnormal: int) -> DataFrame:
     flagged = sc.flag_patients(abnormal, min_abnormal, "distinct")
     contacts = flagged.join(patients.select("pat_code", "patient_name", "phone"), "pat_code", "inner")
-    return abnormal.join(contacts, "pat_code", "inner").select(*sc.REPORT_COLUMNS, "bucket")
+    # Written first, so that the rows of a very frequent patient can be split (see keep_flagged_rows).
+    return abnormal.join(sc.materialized(contacts), "pat_code", "inner").select(*sc.REPORT_COLUMNS, "bucket")
