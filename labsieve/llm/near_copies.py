@@ -6,8 +6,11 @@ kept in the order in which they stand in the text.  Two texts share such an
 entry only if they hold the same shingles in the same order, which follows
 their edit similarity rather than their common words.
 
-Documents that share an entry are compared with one document of that entry,
+Documents that share an entry are compared with two documents of that entry,
 never with all of them: a banded alignment of their words counts the edits.
+Where that leaves an entry with documents of several groups, say because all
+of them hold one long passage, its documents are filed again by more of their
+smallest shingles, until every entry is settled.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 ENTRIES = 20
 ORDERED = 2
+# An unsettled entry is filed again by every number of shingles up to so many times as many.
+FINER = 4
 # Documents that one task compares with the same document in one go.
 SHARE = 64
 # Cells of an alignment step: pairs times band.
@@ -51,31 +56,33 @@ def _shingles(codes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
     return mix(hashes + nth), begins
 
 
-def _sketches(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """``(texts, ENTRIES)`` hashes of the smallest shingles in text order."""
+def _sketches(hashes: np.ndarray, begins: np.ndarray, least: int = ORDERED, most: int = ORDERED, entries: int = ENTRIES) -> np.ndarray:
+    """``(texts, entries, most - least + 1)`` hashes of the ``least`` to ``most`` smallest shingles in text order."""
     place_bits = np.uint64(24)
     mask = np.uint64((1 << 24) - 1)
     lengths = np.diff(np.append(begins, len(hashes)))
     place = (np.arange(len(hashes)) - np.repeat(begins, lengths)).astype(np.uint64) & mask
     rng = np.random.default_rng(5)
-    out = np.empty((len(begins), ENTRIES), np.uint64)
-    for k in range(ENTRIES):
+    out = np.empty((len(begins), entries, most - least + 1), np.uint64)
+    for k in range(entries):
         values = hashes * (rng.integers(0, 2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
         values ^= values >> np.uint64(29)
         values *= np.uint64(0xBF58476D1CE4E5B9)
         values = (values & ~mask) | place
         picked = []
-        for _ in range(ORDERED):
+        for ordered in range(1, most + 1):
             smallest = np.minimum.reduceat(values, begins)
             picked.append(smallest)
             at = np.where(smallest == USED, 0, smallest & mask).astype(np.int64)  # a short text runs out of shingles
             values[begins + at] = USED
-        picked = np.stack(picked, 1)
-        picked = np.take_along_axis(picked, np.argsort(picked & mask, axis=1), 1) >> place_bits
-        entry = np.full(len(begins), k + 1, np.uint64)
-        for column in picked.T:
-            entry = mix(entry * np.uint64(31) + column)
-        out[:, k] = entry
+            if ordered < least:
+                continue
+            inorder = np.stack(picked, 1)
+            inorder = np.take_along_axis(inorder, np.argsort(inorder & mask, axis=1), 1) >> place_bits
+            entry = np.full(len(begins), k + 1, np.uint64)
+            for column in inorder.T:
+                entry = mix(entry * np.uint64(31) + column)
+            out[:, k, ordered - least] = entry
     return out
 
 
@@ -87,7 +94,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(some):
             continue
         hashes, begins = _shingles(codes, words.offsets, SHINGLE)
-        sketches = _sketches(hashes, begins[some]).view(np.int64)
+        sketches = _sketches(hashes, begins[some])[:, :, 0].view(np.int64)
         content = range_hashes(codes, words.offsets[some], words.offsets[some + 1])
         # Each entry alone, and together with the next: where unrelated texts
         # share an entry, say through a common passage, the pair still tells them apart.
@@ -98,6 +105,27 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "keys": pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), keys.shape[1]).cast(pa.list_(pa.int64()))})
 
 
+def _sketch_again(least: int, most: int):
+    """Keys of the unsettled ``_entries`` of each text by ``least`` to ``most`` shingles.
+    Texts with no more than ``least`` shingles, which the last keys held completely, are left out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "_text"):
+            words = split_words(batch.column("_text"), ALNUM, lower=True)
+            hashes, begins = _shingles(word_hashes(words), words.offsets, SHINGLE)
+            more = np.diff(np.append(begins, len(hashes))) > least
+            entries = batch.column("_entries").to_pylist()
+            doc = np.repeat(np.arange(len(entries)), [len(e) if m else 0 for e, m in zip(entries, more)])
+            if not len(doc):
+                continue
+            entry = np.concatenate([e for e, m in zip(entries, more) if m]).astype(np.int64)
+            some = np.flatnonzero(np.diff(words.offsets))
+            keys = _sketches(hashes, begins[some], least, most, 2 * ENTRIES)[np.searchsorted(some, doc), entry].view(np.int64)
+            yield pa.record_batch({
+                "doc": batch.column("_id").take(pa.array(doc)), "entry": pa.array(entry, pa.int32()),
+                "keys": pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), keys.shape[1]).cast(pa.list_(pa.int64()))})
+    return run
+
+
 def edits(ours: list[np.ndarray], theirs: list[np.ndarray], most: np.ndarray) -> np.ndarray:
     """The edit distance of each pair of word sequences, or more than ``most``
     where it exceeds that.  The band around the diagonal doubles until the
@@ -193,6 +221,32 @@ def _compare(similarity: float):
     return run
 
 
+def _compared(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The links ``a, b`` among ``pairs`` of a document and its leader."""
+    shares = pairs.withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(1 << 20)).cast("int"))
+    sizes = saved(pairs.groupBy("leader").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("parts")), "near-copies-leaders")
+    rows = (shares.join(sizes, "leader").select("doc", "leader", F.pmod("share", "parts").alias("part"))
+            .unionAll(sizes.select(F.col("leader").alias("doc"), "leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))))
+    compared = (texts.join(saved(rows, "near-copies-rows"), F.col("_id") == F.col("doc"))
+                .select("doc", "leader", "part", "_text", (F.col("doc") != F.col("leader")).alias("_later"))
+                .repartition(shuffle_parts(texts.sparkSession), "leader", "part").sortWithinPartitions("leader", "part", "_later"))
+    return saved(compared.mapInArrow(_compare(similarity), "a long, b long"), "near-copies-links")
+
+
+def _grouped(filed: DataFrame, groups: DataFrame) -> DataFrame:
+    """``filed`` with the group that each document is in so far."""
+    return filed.join(groups, F.col("doc") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc")).drop("node", "component")
+
+
+def _unsettled(filed: DataFrame, groups: DataFrame) -> DataFrame:
+    """``_doc, _entries``: where documents share a key with others of another
+    group and were not all compared with each other, as up to three are."""
+    filed = saved(_grouped(filed, groups), "near-copies-grouped")
+    mixed = filed.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("n > 3 AND low < high")
+    mixed = saved(mixed.select("key"), "near-copies-mixed")
+    return saved(filed.join(mixed, "key").groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("entry").alias("_entries")), "near-copies-unsettled")
+
+
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Rows ``doc_id, group_id`` for every distinct id of ``docs``: documents
     connected by texts whose word edits are at most ``1 - similarity`` of the
@@ -207,21 +261,32 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     contents = saved(sketches.groupBy("content").agg(F.min("doc").alias("first")), "near-copies-contents")
     members = saved(sketches.select("doc", "content").join(contents, "content").select("doc", "first"), "near-copies-members")
     firsts = members.where("doc = first").select(F.col("doc").alias("_first")).distinct()
-    filed = sketches.select("doc", F.explode("keys").alias("key")).join(firsts, F.col("doc") == F.col("_first"), "left_semi")
-    filed = saved(filed, "near-copies-keys")
-    # Each entry is led by its smallest and by its largest document.
-    leads = saved(filed.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high"), "near-copies-leads")
-    led = filed.join(leads, "key").select("doc", F.explode(F.array("low", "high")).alias("leader"))
-    led = saved(led.where("doc != leader").select(F.greatest("doc", "leader").alias("doc"), F.least("doc", "leader").alias("leader")).distinct(), "near-copies-pairs")
-    shares = led.withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(1 << 20)).cast("int"))
-    sizes = saved(led.groupBy("leader").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("parts")), "near-copies-leaders")
-    rows = (shares.join(sizes, "leader").select("doc", "leader", F.pmod("share", "parts").alias("part"))
-            .unionAll(sizes.select(F.col("leader").alias("doc"), "leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))))
-    compared = (texts.join(saved(rows, "near-copies-rows"), F.col("_id") == F.col("doc"))
-                .select("doc", "leader", "part", "_text", (F.col("doc") != F.col("leader")).alias("_later"))
-                .repartition(shuffle_parts(docs.sparkSession), "leader", "part").sortWithinPartitions("leader", "part", "_later"))
-    links = saved(compared.mapInArrow(_compare(similarity), "a long, b long"), "near-copies-links")
-    groups = components(links, "near-copies-groups")
+    filed = sketches.select("doc", F.posexplode("keys").alias("entry", "key")).join(firsts, F.col("doc") == F.col("_first"), "left_semi")
+    filed = saved(filed.withColumn("group", F.col("doc")), "near-copies-keys")
+    last, ordered = filed.where(F.col("entry") < ENTRIES).drop("group"), ORDERED
+    pairs = links = None
+    while True:
+        # Each key is led by a document of its smallest and by one of its largest group.
+        member = F.struct("group", "doc")
+        leads = saved(filed.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high")).where("low.group < high.group"), "near-copies-leads")
+        led = filed.join(leads, "key").select("doc", "group", F.explode(F.array("low", "high")).alias("lead")).where("group != lead.group")
+        led = led.select(F.greatest("doc", "lead.doc").alias("doc"), F.least("doc", "lead.doc").alias("leader")).distinct()
+        led = saved(led if pairs is None else led.join(pairs, ["doc", "leader"], "left_anti"), "near-copies-pairs")
+        pairs = led if pairs is None else pairs.unionAll(led)
+        found = _compared(texts, led, similarity)
+        links = found if links is None else links.unionAll(found)
+        groups = components(links, "near-copies-groups")
+        unsettled = _unsettled(last, groups)
+        if unsettled.isEmpty():
+            break
+        if ordered == ORDERED:
+            # Finer keys part some near-copies, too; a second hashing for each entry makes up for it.
+            unsettled = unsettled.withColumn("_entries", F.concat("_entries", F.transform("_entries", lambda e: e + ENTRIES)))
+        again = texts.join(unsettled, F.col("_id") == F.col("_doc")).select("_id", "_text", "_entries")
+        again = saved(again.mapInArrow(_sketch_again(ordered, FINER * ordered), "doc long, entry int, keys array<long>").distinct(), "near-copies-finer")
+        ordered *= FINER
+        last = again.select("doc", "entry", F.element_at("keys", -1).alias("key"))
+        filed = saved(_grouped(again.select("doc", F.explode("keys").alias("key")), groups), "near-copies-keys")
     found = members.join(groups, F.col("first") == F.col("node"), "left").groupBy("doc").agg(F.min(F.coalesce("component", "first")).alias("_group"))
     return (texts.select("_id").distinct().join(found, F.col("_id") == F.col("doc"), "left")
             .select(F.col("_id").alias("doc_id"), F.coalesce("_group", "_id").alias("group_id")))

@@ -86,6 +86,19 @@ def test_near_copies(spark, texts):
     assert all(groups[i] == i for i in range(30)) and groups[42] == 42 and groups[43] == 43
 
 
+def test_near_copies_that_share_a_passage_with_thousands(spark):
+    """Three quarters of every made-up text are the same; the rest is shared with one copy only, but for scattered words."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("bcdfghklmnprstvz") + rng.choice("aeiou") for _ in range(3))
+    passage, rows = [word() for _ in range(150)], []
+    for i in range(1500):
+        own = [word() for _ in range(50)]
+        copy = [word() if p % 10 == i % 10 else w for p, w in enumerate(own)]
+        rows += [(i, " ".join(passage + own)), (1500 + i, " ".join(passage + copy))]
+    groups = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    assert [r for r in groups if r.group_id != r.doc_id % 1500] == []
+
+
 def test_byte_bpe_equals_library(spark, texts):
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary(read_ranks(default_ranks_file())), special_tokens={})
     out = decode_column(encode_column(spark.createDataFrame(texts, DOCS))).collect()
