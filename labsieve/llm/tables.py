@@ -58,9 +58,9 @@ def components(links: DataFrame, purpose: str) -> DataFrame:
     """
     # A node with several smaller neighbours keeps the smallest, which takes over
     # the others; so groups that many links hold together shrink to few.
-    ends = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).groupBy("a").agg(F.array_sort(F.collect_set("b")).alias("_smaller"))
-    star = F.transform("_smaller", lambda b, i: F.struct(F.when(i == 0, F.col("a")).otherwise(b).alias("a"), F.col("_smaller")[0].alias("b")))
-    links = ends.select(F.explode(star).alias("_link")).select("_link.*").distinct()
+    ends = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = saved(ends.groupBy("a").agg(F.min("b").alias("_least")), purpose)
+    links = ends.join(least, "a").select(F.when(F.col("b") == F.col("_least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("_least").alias("b")).distinct()
     both = saved(links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), purpose)
     state = saved(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), purpose)
     while True:

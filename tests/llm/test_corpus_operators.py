@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from labsieve.llm import token_shards
+from labsieve.llm import tables, token_shards
 from labsieve.llm.byte_bpe import SPLIT_PATTERN, Utf8Stream, decode_column, default_ranks_file, encode_column, read_ranks, vocabulary
 from labsieve.llm.language import identify_language, learn_languages
 from labsieve.llm.licences import scan_licences
@@ -21,6 +21,7 @@ from labsieve.llm.neighbours import nearest_vectors
 from labsieve.llm.perspectives import rotate_perspectives
 from labsieve.llm.repeated_passages import remove_repeated_passages
 from labsieve.llm.source_mixing import mix_sources, repeat_documents
+from labsieve.llm.tables import components
 from labsieve.llm.token_shards import LANES, SEGMENT, decode_segments, default_tokenizer_file, encode_segments, read_shards, shared_frequencies, write_shards
 from labsieve.llm.vector_links import link_vectors
 from labsieve.llm.words import encode_pieces
@@ -99,6 +100,24 @@ def test_near_copies_that_share_a_passage_with_thousands(spark):
     assert [r for r in groups if r.group_id != r.doc_id % 1500] == []
 
 
+@pytest.mark.parametrize("links", [[(9, b) for b in range(1, 9)], [(3, 2), (2, 1), (5, 4), (6, 4), (6, 5)], [(i, i + 1) for i in range(20)]])
+def test_components(spark, links):
+    reach = {n: n for link in links for n in link}
+    for _ in reach:
+        for a, b in links:
+            reach[a] = reach[b] = min(reach[a], reach[b])
+    found = components(spark.createDataFrame(links, "a long, b long"), "test-components")
+    assert {r.node: r.component for r in found.collect()} == reach
+
+
+def test_components_collect_no_neighbours(spark, monkeypatch):
+    """A node that very many links share must not become one row."""
+    plans, save = [], tables.saved
+    monkeypatch.setattr(tables, "saved", lambda df, purpose: plans.append(df._jdf.queryExecution().toString()) or save(df, purpose))
+    components(spark.createDataFrame([(9, 1), (9, 2)], "a long, b long"), "test-components")
+    assert plans and not any("collect_" in plan for plan in plans)
+
+
 def test_byte_bpe_equals_library(spark, texts):
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary(read_ranks(default_ranks_file())), special_tokens={})
     out = decode_column(encode_column(spark.createDataFrame(texts, DOCS))).collect()
