@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from labsieve.llm.tables import without
+from labsieve.llm.tables import saved, without
 from labsieve.llm.words import text_bytes, text_slices
 
 WINDOW = 64
 HIDDEN = 8
 UNKNOWN = "und"
-# Labelled texts that training looks at, and windows it takes from each.
+# Labelled texts of each language that training looks at, about, and windows it takes from each.
 TRAIN_TEXTS = 3000
 TEXT_WINDOWS = 4
 STEPS = 500
@@ -136,19 +136,22 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts: int = TRAIN_TEXTS, steps: int = STEPS) -> Network:
-    """A network for the languages of ``labelled``, trained on ``texts`` of its
-    rows for all languages together; rows without text or language are left out.
+    """A network for all languages of ``labelled``, trained on about ``texts``
+    different texts of each, or all if it has fewer; rows without text or language are left out.
 
-    Rows are drawn by a hash of their text, so reruns learn the same.  Of each
-    text, up to ``TEXT_WINDOWS`` windows spread over its whole length are used.
+    Texts are drawn by their hash, so reruns learn the same and copies count
+    once.  Of each text, up to ``TEXT_WINDOWS`` windows spread over its whole length are used.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang"))
     length = F.length("_text")
     parts = F.transform(F.sequence(F.lit(0), F.lit(TEXT_WINDOWS - 1)), lambda i: F.substring(
         "_text", (F.greatest(length - WINDOW, F.lit(0)) * i / (TEXT_WINDOWS - 1) + 1).cast("int"), F.lit(WINDOW)))
-    rows = (usable.select("_lang", parts.alias("parts"), F.xxhash64("_text").alias("_draw"))
-            .orderBy("_draw", "_lang").limit(texts).toArrow())
-    languages = sorted(set(rows["_lang"].to_pylist()))
+    drawn = usable.withColumn("_draw", F.xxhash64("_text"))
+    # Hashes spread evenly, so those below a language's share of them are about as many as wanted.
+    shares = saved(drawn.select("_lang", "_draw").distinct().groupBy("_lang").agg((F.lit(texts) / F.count("*")).alias("_share")), "language-shares")
+    chosen = drawn.join(F.broadcast(shares), "_lang").where(F.shiftrightunsigned("_draw", 11) / float(1 << 53) < F.col("_share"))
+    rows = chosen.select("_lang", "_draw", parts.alias("parts")).distinct().orderBy("_draw", "_lang").toArrow()
+    languages = sorted(r["_lang"] for r in shares.select("_lang").collect())
     network = Network(languages)
     if len(languages) > 1:
         cut = [(p.encode()[:WINDOW], languages.index(lang)) for lang, parts in zip(rows["_lang"].to_pylist(), rows["parts"].to_pylist()) for p in dict.fromkeys(parts)]

@@ -218,6 +218,17 @@ def test_languages_of_made_up_tongues(spark):
     assert [r.lang_pred for r in found if r.lang == "-"] == ["und"] * 3
 
 
+def test_rare_language_is_learned(spark):
+    """Invented languages: one has four texts among thousands, and copies of one text outnumber all others."""
+    rng = random.Random(5)
+    say = lambda end: " ".join(rng.choice(["ba", "ko", "du", "gi"]) + rng.choice(end) for _ in range(12))
+    rows = [(say(["na", "le", "so"]), "xa") for _ in range(4000)] + [("mu mi my mo", "xb")] * 4000 + [(say(["rk", "nt", "sh"]), "xc") for _ in range(4)]
+    network = learn_languages(spark.createDataFrame(rows, "text string, lang string"), texts=200, steps=200)
+    assert network.languages == ["xa", "xb", "xc"]
+    found = identify_language(spark.createDataFrame([(say(["rk", "nt", "sh"]),) for _ in range(20)], "text string"), network).collect()
+    assert sum(r.lang_pred == "xc" for r in found) >= 18
+
+
 def test_licences(spark):
     rows = [(1, "x All Rights\nreserved. y"), (2, "Licensed under CC BY-NC 4.0"), (3, "work licensed under the GNU General Public Licence version 3"),
             (4, "Released under the MIT License."), (5, None), (6, ""), (7, "all rights are reserved"), (8, "cc by cc by"),
