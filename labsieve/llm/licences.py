@@ -1,10 +1,11 @@
-"""Licence notices in texts, found through their rarest words.
+"""Licence notices in texts, found through the rarest word of their key phrase.
 
 Document frequencies over the whole corpus rank the words of all notices.  An
-index lists where each notice has its rarest words; a text's words are looked
-up in it, each hit lines the notice up with the text, and the words at all its
-other places are compared.  A notice counts if most of them agree and its key
-phrase stands there word for word.
+index lists where each notice has the rarest word of its key phrase; a text's
+words are looked up in it, each hit lines the notice up with the text, and the
+words at all its other places are compared.  A notice counts if most of them
+agree and its key phrase stands there word for word; so the word looked up is
+in every text that has the notice, and none is missed.
 """
 
 from __future__ import annotations
@@ -34,8 +35,6 @@ NOTICES = (
     ("mpl", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 )
 AGREE = 0.7
-# Rarest words by which a notice is found; a phrase, which must be complete, needs one.
-RARE = 3
 
 
 def _codes(text: str) -> np.ndarray:
@@ -44,13 +43,13 @@ def _codes(text: str) -> np.ndarray:
 
 def rare_word_index(frequencies: dict[int, int], phrases: dict[str, str], notices: tuple) -> list[tuple]:
     """Postings ``(word, place, label, words, key start, key end, phrase)``."""
-    entries = [(label, _codes(text), 0, None, True) for text, label in phrases.items()]
+    entries = [(label, words, 0, len(words), True) for text, label in phrases.items() for words in [_codes(text)]]
     for label, text, key in notices:
         words, key = _codes(text), _codes(key)
         start = next(i for i in range(len(words)) if (words[i:i + len(key)] == key).all())
         entries.append((label, words, start, start + len(key), False))
-    return [(words[place], place, label, words, start, end, phrase) for label, words, start, end, phrase in entries
-            for place in sorted(range(len(words)), key=lambda i: (frequencies.get(int(words[i]), 0), i))[:1 if phrase else RARE]]
+    places = [min(range(start, end), key=lambda i: (frequencies.get(int(words[i]), 0), i)) for _, words, start, end, _ in entries]
+    return [(entry[1][place], place, *entry) for place, entry in zip(places, entries)]
 
 
 def word_frequencies(docs: DataFrame, text_col: str, words: np.ndarray) -> dict[int, int]:

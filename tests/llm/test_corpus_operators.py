@@ -229,6 +229,12 @@ def test_rare_language_is_learned(spark):
     assert sum(r.lang_pred == "xc" for r in found) >= 18
 
 
+def test_reworded_notice_is_found_by_its_key_phrase(spark):
+    rows = [(1, "Distribution and use in source and binary forms with or without changes are allowed"), (2, "source and binary forms")]
+    got = {r.doc_id: r.labels for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ["bsd"], 2: []}
+
+
 def test_licences(spark):
     rows = [(1, "x All Rights\nreserved. y"), (2, "Licensed under CC BY-NC 4.0"), (3, "work licensed under the GNU General Public Licence version 3"),
             (4, "Released under the MIT License."), (5, None), (6, ""), (7, "all rights are reserved"), (8, "cc by cc by"),
