@@ -3,13 +3,14 @@
 Every window of ``WINDOW`` consecutive words that also starts in a document
 with a smaller id is removed; the first document keeps its copy.
 
-Equal passages are found by recompression.  Each round gives runs of equal
+Every window is hashed, and equal 64-bit hashes of all its words alone decide
+which repeat.  Recompression chooses where Spark gathers them, so that
+neighbouring windows travel together.  Each round gives runs of equal
 symbols, then pairs of adjacent symbols, a name that depends only on their
 content, so equal passages get equal symbols except near their ends.  How many
 words around a symbol decide its name is tracked exactly; a window is filed
 under a symbol that its own words decide, hence under the same one wherever
-it occurs.  Spark gathers windows by that symbol, and a 64-bit hash of all
-words of the window verifies which of them repeat.
+it occurs.
 """
 
 from __future__ import annotations
