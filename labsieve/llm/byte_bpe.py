@@ -72,9 +72,10 @@ class Transducer:
         for key in self.next:
             self.longer[key >> 8] = 1
         self.edges: dict[bytes, tuple[list, list]] = {b"": ([(b"", NEVER)], [(b"", NEVER)])}
-        self._restart()
+        self.restart()
 
-    def _restart(self) -> None:
+    def restart(self) -> None:
+        """Forgets all states made so far."""
         # A way to cut what was read is a number: its last token plus 1, then the tree's node of its open part.
         # A state is a set of ways.  States count in steps of 256, so that a state plus a byte names a transition.
         self.states: dict[tuple[int, ...], int] = {}
@@ -165,7 +166,7 @@ class Transducer:
         if piece in self.ranks:  # a piece that is a token stays whole, however it would merge
             return [self.ranks[piece]]
         if len(self.then) > MOST_TRANSITIONS:
-            self._restart()
+            self.restart()
         state, out, ends, then = 0, [], [], self.then
         for byte in piece:
             state, token, settled = then.get(state | byte) or self.step(state, byte)
@@ -207,8 +208,8 @@ def vocabulary(ranks_file: bytes) -> dict[bytes, int]:
 
 
 @functools.lru_cache(1)
-def _worker_state(ranks_file: bytes) -> tuple[Pieces, dict[str, bytes]]:
-    return Pieces(Transducer(vocabulary(ranks_file))), {}
+def _transducer(ranks_file: bytes) -> Transducer:
+    return Transducer(vocabulary(ranks_file))
 
 
 class Utf8Stream:
@@ -249,12 +250,17 @@ def encode_column(docs: DataFrame, text_col: str = "text", ids_col: str = "ids",
     docs, ranks = without(docs, [ids_col]), read_ranks(ranks_file or default_ranks_file())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (pieces, known), split = _worker_state(ranks), regex.compile(pattern).findall
+        transducer, split = _transducer(ranks), regex.compile(pattern).findall
+        pieces, known = Pieces(transducer), {}
         encode = lambda texts: [b"".join(map(pieces.__getitem__, split(t))) for t in texts]
-        for batch in text_slices(batches, text_col):
-            ids, at = encode_pieces(batch.column(text_col), known, encode, "<u4", MOST_PIECES)
-            rows = [ids[a:b].tobytes() for a, b in zip(at, at[1:])]
-            yield batch.append_column(ids_col, pa.array(rows, pa.binary()))
+        try:
+            for batch in text_slices(batches, text_col):
+                ids, at = encode_pieces(batch.column(text_col), known, encode, "<u4", MOST_PIECES)
+                rows = [ids[a:b].tobytes() for a, b in zip(at, at[1:])]
+                yield batch.append_column(ids_col, pa.array(rows, pa.binary()))
+        finally:
+            # Spark keeps the worker for other tasks, which need the memory.
+            transducer.restart()
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(ids_col, BinaryType())]))
 
