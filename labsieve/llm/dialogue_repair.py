@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from labsieve.llm.tables import ranked
+from labsieve.llm.tables import batch_rows, ranked, row_batches
 
 # Edits by letter: Delete, Insert, Keep, Rerole.  A truncated turn that stays costs extra.
 COST = {"D": 2, "I": 5, "K": 0, "R": 1}
@@ -145,11 +145,6 @@ def turn_faults(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "tu
     return rows.join(first, F.col("at") == F.col("_first"), "left").withColumn("fault", fault).drop("_first")
 
 
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while part := list(itertools.islice(rows, 10_000)):
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
-
-
 def _edits(segments: Iterator[tuple[object, int, str]]) -> Iterator[tuple[int, int, str, str | None]]:
     """``at, nth, edit, new role`` for every edit, given the segments of each dialogue in order."""
     for _, dialogue in itertools.groupby(segments, lambda s: s[0]):
@@ -188,7 +183,7 @@ def repair_dialogues(turns: DataFrame) -> DataFrame:
     schema = pa.schema([("_at", pa.int64()), ("nth", pa.int64()), ("edit", pa.string()), ("_new", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(_edits(s for b in batches for s in zip(*(c.to_pylist() for c in b.columns))), schema)
+        return row_batches(_edits(batch_rows(batches)), schema)
 
     edits = segments.repartition("conv_id").sortWithinPartitions("conv_id", "first").mapInArrow(run, "_at long, nth long, edit string, _new string")
     of_turn = lambda c: F.when(F.col("edit") != "I", F.col(c))
@@ -227,8 +222,7 @@ def repair_digests(repaired: DataFrame) -> DataFrame:
             yield conv_id, *[found[f] for f in FAULTS[1:]], illegal, cost, audit.getvalue(), text.hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
-        return _batches(digest(rows), to_arrow_schema(schema))
+        return row_batches(digest(batch_rows(batches)), to_arrow_schema(schema))
 
     ordered = repaired.repartition("conv_id").sortWithinPartitions("conv_id", "at", "nth")
     return ordered.select("conv_id", "edit", "was", "fault", "role", "text").mapInArrow(run, schema)

@@ -19,6 +19,7 @@ from labsieve.llm.repeated_passages import remove_repeated_passages
 from labsieve.llm.source_mixing import mix_sources
 from labsieve.llm.token_shards import read_shards, write_shards
 from labsieve.llm.vector_links import link_vectors
+from labsieve.llm.web_archive import find_captures, write_archives
 from labsieve.session import run_dir
 from labsieve.sources.lab_tables import read_table
 
@@ -82,3 +83,10 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a training text from each speaker's side."""
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in the web archives tells it, looked up by address."""
+    pages, path = read_table(spark, data_dir, "pages"), run_dir(spark, "web-archives")
+    write_archives(pages, path)
+    return find_captures(spark, path, pages.select("url")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
