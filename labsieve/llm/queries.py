@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labsieve.llm.byte_bpe import decode_column, encode_column
+from labsieve.llm.collocations import best_collocations, mine_collocations
 from labsieve.llm.language import identify_language, learn_languages
 from labsieve.llm.licences import scan_licences
 from labsieve.llm.near_copies import near_copy_groups
@@ -90,3 +91,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, path = read_table(spark, data_dir, "pages"), run_dir(spark, "web-archives")
     write_archives(pages, path)
     return find_captures(spark, path, pages.select("url")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language in the documents."""
+    found = best_collocations(mine_collocations(read_table(spark, data_dir, "documents")), 2000)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
