@@ -31,7 +31,7 @@ COVERED = 80
 SCORE_SCALE = 2_000_000
 UNKNOWN = "und"
 # Texts of so many bytes are numbered together.
-PART_BYTES = 12 << 20
+PART_BYTES = 4 << 20
 # The side of the tile that is counted by address.
 TILE = 1024
 # Groups that a language's phrases are first ranked in.
