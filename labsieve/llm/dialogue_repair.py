@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from labsieve.llm.tables import batch_rows, ranked, row_batches
+from labsieve.llm.tables import batch_rows, ranked, row_batches, shuffle_parts
 
 # Edits by letter: Delete, Insert, Keep, Rerole.  A truncated turn that stays costs extra.
 COST = {"D": 2, "I": 5, "K": 0, "R": 1}
@@ -185,7 +185,8 @@ def repair_dialogues(turns: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return row_batches(_edits(batch_rows(batches)), schema)
 
-    edits = segments.repartition("conv_id").sortWithinPartitions("conv_id", "first").mapInArrow(run, "_at long, nth long, edit string, _new string")
+    # The search is long for its few bytes, so small partitions aren't merged.
+    edits = segments.repartition(shuffle_parts(turns.sparkSession), "conv_id").sortWithinPartitions("conv_id", "first").mapInArrow(run, "_at long, nth long, edit string, _new string")
     of_turn = lambda c: F.when(F.col("edit") != "I", F.col(c))
     return turns.join(edits, F.col("at") == F.col("_at")).select(
         "conv_id", "at", "nth", "edit", of_turn("role").alias("was"), of_turn("fault").alias("fault"),
