@@ -27,3 +27,8 @@ def require_unique(df: DataFrame, key: str, what: str) -> None:
     dup = df.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
     if dup:
         raise ValueError(f"{what}: key {key}={dup[0][key]!r} occurs {dup[0]['count']} times")
+
+
+def bucket_of(column: str, buckets: int) -> F.Column:
+    """A number below ``buckets`` that spreads the column's values evenly."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")

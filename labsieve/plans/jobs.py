@@ -18,7 +18,8 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 from ..operators import normalize as nz
 from ..operators import screening as sc
 from ..operators.deliveries import current_deliveries, distinct_sheet_rows
-from ..operators.lookup import require_unique
+from ..operators.lookup import bucket_of, require_unique
+from ..operators.report_updates import extend_report, record_changes
 from ..session import run_dir
 from ..sources import lab_tables as lt
 from ..sources import sql_scripts
@@ -64,6 +65,10 @@ class Warehouse:
         self.decoded = Table(spark, f"{self.root}/lab_decoded", "lab_decoded")
         self.report = Table(spark, f"{self.root}/report", "report")
         self.unreadable = Table(spark, f"{self.root}/unreadable_files", "unreadable_files")
+        # The report kept delivery by delivery, the results behind it, and what each delivery added.
+        self.kept_report = Table(spark, f"{self.root}/kept_report", "kept_report")
+        self.abnormal = Table(spark, f"{self.root}/abnormal_results", "abnormal_results")
+        self.report_changes = Table(spark, f"{self.root}/report_changes", "report_changes")
 
 
 def _bad_cell_message() -> F.Column:
@@ -266,11 +271,24 @@ def staged_with_delivery(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
         .select(*UPSERT_SCHEMA.names)
 
 
+# Partitions of a table of current deliveries, by a hash of the workbook path.
+PATH_BUCKETS = 64
+
+
 def upsert_deliveries(target: Table, rows: DataFrame, deliveries: DataFrame) -> Refresh:
-    """Merge the staged rows of ``rows`` into ``target`` and commit."""
+    """Merge the staged rows of ``rows`` into ``target`` and commit.
+
+    Only partitions with paths that ``rows`` bring, or with rows that a delivery
+    has superseded since, are read and written again.
+    """
     target.create(UPSERT_SCHEMA)
-    incoming = staged_with_delivery(rows, deliveries)
-    return target.replace(merge_latest_deliveries(target.read(), incoming, deliveries))
+    bucket = bucket_of("source_file", PATH_BUCKETS)
+    brought = deliveries.join(rows.select("file_id").distinct(), "file_id", "left_semi").select("source_file")
+    superseded = target.read().join(current_deliveries(deliveries), "file_id", "left_anti").select("source_file")
+    # At most ``PATH_BUCKETS`` values.
+    touched = [r[0] for r in brought.unionAll(superseded).select(bucket).distinct().collect()]
+    merged = merge_latest_deliveries(target.read(keys=touched), staged_with_delivery(rows, deliveries), deliveries)
+    return target.overwrite(merged.withColumn("bucket", bucket), "bucket", touched)
 
 
 def upsert_resent_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,6 +298,39 @@ def upsert_resent_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().select("source_file", "file_id", "source_row", "pat_code", "an_code", "val", "simpl")
 
 
+# -- the report kept delivery by delivery ------------------------------------------------
+def update_report(rows: DataFrame, analyses: DataFrame, patients: DataFrame, warehouse: Warehouse) -> None:
+    """Bring the kept report up to date with all deliveries in ``rows``.
+
+    Deliveries count in ascending order of ``file_id``.  Those of earlier runs are not
+    read again; a new one that is numbered below them is an error, as it would change what they brought in.
+    """
+    taken = warehouse.report_changes.mark()
+    deliveries = rows.select("file_id").distinct()
+    if taken is not None:
+        missed = deliveries.where(F.col("file_id") <= taken).join(warehouse.report_changes.read(), "file_id", "left_anti").first()
+        if missed:
+            raise ValueError(f"delivery {missed[0]} comes after delivery {taken}, which the report holds already")
+        rows, deliveries = (df.where(F.col("file_id") > taken) for df in (rows, deliveries))
+    last = deliveries.agg(F.max("file_id")).first()[0]
+    if last is None:
+        return
+    abnormal = sc.filter_abnormal(sc.decode_results(nz.staged_rows(rows), analyses)).withColumnRenamed("file_id", "delivery")
+    extend_report(abnormal, patients, warehouse.abnormal, warehouse.kept_report, last)
+    record_changes(deliveries, warehouse.kept_report, warehouse.report_changes, last)
+
+
+def abnormal_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivery added to the abnormal report.  The first half of the
+    deliveries is taken in one run, the rest in a later one that goes on from the kept report."""
+    wh = Warehouse(spark, run_dir(spark, "abnormal_report_incremental"))
+    rows = lt.sheet_rows(spark, data_dir)
+    middle = rows.agg(((F.min("file_id") + F.max("file_id")) / 2).cast("long")).first()[0]
+    for arrived in (rows.where(F.col("file_id") <= middle), rows):
+        update_report(arrived, lt.analyses(spark, data_dir), lt.patients(spark, data_dir), wh)
+    return wh.report_changes.read()
+
+
 # -- incremental staging ----------------------------------------------------------------
 class StopRequested(RuntimeError):
     """Raised to stop an incremental run before it commits."""
@@ -350,3 +401,15 @@ UPSERT_RESENT_WORKBOOKS_SQL = with_normalized("""
     FROM intake_files) WHERE rn = 1)
 SELECT DISTINCT source_file, file_id, source_row, pat_code, an_code, val, simpl
 FROM normalized WHERE error IS NULL AND file_id IN (SELECT file_id FROM cur)""")
+
+ABNORMAL_REPORT_INCREMENTAL_SQL = with_decoded("""
+, known AS (SELECT a.* FROM abnormal a JOIN patients p ON a.pat_code = p.pat_code),
+firsts AS (SELECT pat_code, an_code, min(file_id) AS f FROM known GROUP BY ALL),
+flagged AS (SELECT pat_code, list_sort(list(f))[2] AS flagged_by FROM firsts GROUP BY pat_code HAVING count(*) >= 2),
+entries AS (SELECT greatest(k.file_id, g.flagged_by) AS file_id, count(*) AS n FROM known k JOIN flagged g ON k.pat_code = g.pat_code GROUP BY 1),
+added AS (
+  SELECT d.file_id, coalesce(e.n, 0) AS rows_added, coalesce(g.n, 0) AS patients_added
+  FROM (SELECT DISTINCT file_id FROM sheet_rows) d LEFT JOIN entries e ON d.file_id = e.file_id
+  LEFT JOIN (SELECT flagged_by, count(*) AS n FROM flagged GROUP BY flagged_by) g ON d.file_id = g.flagged_by)
+SELECT file_id, rows_added, patients_added, CAST(sum(rows_added) OVER (ORDER BY file_id) AS BIGINT) AS report_rows,
+  CAST(sum(patients_added) OVER (ORDER BY file_id) AS BIGINT) AS report_patients FROM added""")

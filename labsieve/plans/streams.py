@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.screening import REPORT_COLUMNS
 from ..session import run_dir
 from ..sources import lab_tables as lt
 from ..sources.tables import Table
@@ -62,7 +63,7 @@ def stream_abnormal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = intake.table_stream(spark, lt.table_path(data_dir, "sheet_rows"))
     run_until_consumed(intake.report_stream(rows, lt.analyses(spark, data_dir), lt.patients(spark, data_dir),
                                             Table(spark, f"{root}/abnormal"), report, f"{root}/checkpoint"))
-    return report.read()
+    return report.read().select(*REPORT_COLUMNS)
 
 
 def stream_upsert_resent_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ JOB_SETTINGS = {
     # Let Spark remove the checkpoint files of this application once nothing
     # references them (lineage cuts would otherwise pile up in the shared folder).
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The driver lists the folders of a partitioned table itself; a job for that takes longer.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Bound the bytes of one Arrow batch handed to Python (workbook files are large rows).
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
 }

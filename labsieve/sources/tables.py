@@ -1,14 +1,13 @@
 """Parquet tables that are replaced, appended to and cleared as one unit.
 
-A table is a folder.  Data is written by Spark into new part folders; a
-table version is a small JSON manifest listing the parts that make up the
-table, its schema and row count.  A change becomes visible only when its
-manifest is created, after every task of the write has succeeded, so a
-failed refresh leaves the previous rows in full and a reader never sees a
-half-written table.  Manifests are created with the Hadoop file system of
-the path (local, HDFS or an object store), never through a machine-local
-folder, and a version is claimed with an exclusive create so two writers
-cannot both commit the same version.
+A table is a folder.  Every change is one Spark write into a new folder below
+it, perhaps partitioned by a key.  A table version is a small JSON manifest
+that lists the folders making up the table, with their row counts.  A change
+becomes visible only when its manifest is created, after every task of the write
+has succeeded, so a failed refresh leaves the previous rows in full and a
+reader never sees a half-written table.  Manifests are created with the Hadoop
+file system of the path (local, HDFS or an object store), and a version is claimed with an
+exclusive create, so two writers cannot both commit the same version.
 
 Row counts of every write are taken with an observation on the write
 itself, so recording deleted and inserted rows costs no extra pass.
@@ -16,13 +15,15 @@ itself, so recording deleted and inserted rows costs no extra pass.
 
 from __future__ import annotations
 
+import functools
 import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 MANIFEST_DIR = "_manifests"
 
@@ -57,14 +58,7 @@ class _FileSystem:
     def read_text(self, p: str) -> str:
         stream = self._fs.open(self.path(p))
         try:
-            reader = self._jvm.java.io.BufferedReader(
-                self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
+            return bytes(stream.readAllBytes()).decode("utf-8")
         finally:
             stream.close()
 
@@ -92,8 +86,6 @@ class _FileSystem:
         self._fs.delete(self.path(p), True)
 
 
-
-
 class Table:
     """A Parquet table at ``path`` whose changes commit atomically."""
 
@@ -104,294 +96,175 @@ class Table:
         self._fs = _FileSystem(spark, self.path)
 
     # -- versions ---------------------------------------------------------
-    def _versions(self) -> list[int]:
-        names = self._fs.list_names(f"{self.path}/{MANIFEST_DIR}")
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/{MANIFEST_DIR}/{version:010d}.json"
 
     def _manifest(self) -> dict | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return json.loads(self._fs.read_text(self._manifest_path(versions[-1])))
-
-    def _commit(self, previous: dict | None, parts: list[dict], schema: StructType) -> dict:
-        version = 0 if previous is None else previous["version"] + 1
-        manifest = {"version": version, "schema": schema.json(), "parts": parts,
-                    "rows": sum(p["rows"] for p in parts)}
-        self._fs.create_exclusive(self._manifest_path(version), json.dumps(manifest))
+        names = self._fs.list_names(f"{self.path}/{MANIFEST_DIR}")
+        versions = [int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()]
+        return json.loads(self._fs.read_text(self._manifest_path(max(versions)))) if versions else None
+
+    def _existing(self) -> dict:
+        manifest = self._manifest()
+        if manifest is None:
+            raise FileNotFoundError(f"table {self.name} at {self.path} does not exist")
         return manifest
 
+    def _commit(self, previous: dict | None, parts: list[dict], schema: StructType, mark: int | None = None) -> None:
+        manifest = {"version": 0 if previous is None else previous["version"] + 1, "schema": schema.json(),
+                    "mark": mark if mark is not None else (previous or {}).get("mark"),
+                    "parts": [p for p in parts if p["rows"] or p.get("ledger")]}
+        self._fs.create_exclusive(self._manifest_path(manifest["version"]), json.dumps(manifest))
+
     def exists(self) -> bool:
         return self._manifest() is not None
 
     def schema(self) -> StructType:
-        m = self._manifest()
-        if m is None:
-            raise FileNotFoundError(f"table {self.name} at {self.path} does not exist")
-        return StructType.fromJson(json.loads(m["schema"]))
+        return _schema(self._existing())
 
     def row_count(self) -> int:
         """Rows in the current version, from its manifest (no scan)."""
-        m = self._manifest()
-        return 0 if m is None else int(m["rows"])
+        return _rows((self._manifest() or {}).get("parts", []))
+
+    def mark(self) -> int | None:
+        """The number that the last marked change left (see ``append``)."""
+        return (self._manifest() or {}).get("mark")
 
     # -- reading ----------------------------------------------------------
-    def _frames(self, parts: list[dict], schema: StructType, key_col: str | None = None) -> list[DataFrame]:
-        """DataFrames of ``parts``; with ``key_col`` each carries its key."""
-        frames = []
-        plain = [p for p in parts if p["rows"] > 0 and "multi" not in p and "sub" not in p]
-        if key_col is None and plain:
-            frames.append(self.spark.read.schema(schema).parquet(*[self._data_dir(p) for p in plain]))
-        elif plain:
-            frames += [self.spark.read.schema(schema).parquet(self._data_dir(p))
-                       .withColumn(key_col, F.lit(p["key"])) for p in plain]
-        # A part laid out by a sub-partition is its own partitioned folder;
-        # Spark reads such folders one at a time.
-        for p in parts:
-            if p["rows"] > 0 and "sub" in p:
-                d = self._data_dir(p)
-                df = self.spark.read.option("basePath", d).schema(schema).parquet(d)
-                frames.append(df if key_col is None else df.withColumn(key_col, F.lit(p["key"])))
-        shared: dict[str, list] = {}
-        for p in parts:
-            if p["rows"] > 0 and "multi" in p:
-                shared.setdefault(p["dir"], []).append(p)
-        for folder, owned in shared.items():
-            col = owned[0]["multi"]
-            with_key = StructType(schema.fields + [StructField(col, IntegerType())])
-            df = (self.spark.read.schema(with_key).parquet(f"{self.path}/{folder}/data")
-                  .where(F.col(col).isin([p["key"] for p in owned])))
-            frames.append(df if key_col is not None else df.drop(col))
-        return frames
-
-    def read(self, reader=None) -> DataFrame:
-        """The current rows.  ``reader(folder, column_names)`` reads parts
-        written by a custom writer (see ``replace``)."""
-        m = self._manifest()
-        if m is None:
-            raise FileNotFoundError(f"table {self.name} at {self.path} does not exist")
-        schema = StructType.fromJson(json.loads(m["schema"]))
-        if reader is not None:
-            dirs = [self._data_dir(p) for p in m["parts"] if p["rows"] > 0]
-            frames = [reader(d, schema.names) for d in dirs]
-        else:
-            frames = self._frames(m["parts"], schema)
-        if not frames:
+    def read(self, reader=None, keys: Iterable[int] | None = None) -> DataFrame:
+        """The current rows; with ``keys``, only those of these partitions (see
+        ``overwrite``).  ``reader(folder, column_names)`` reads folders written
+        by a custom writer (see ``replace``)."""
+        manifest = self._existing()
+        schema, wanted = _schema(manifest), None if keys is None else set(keys)
+        folders = [p["data"] for p in manifest["parts"] if p["rows"] and (wanted is None or p.get("key") in wanted)]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out.select(*[F.col(f.name).cast(f.dataType) for f in schema])
-
-    def _data_dir(self, part: dict) -> str:
-        return part["folder"] if "folder" in part else f"{self.path}/{part['dir']}/data"
-
-    def read_partitions(self, key_col: str, keys) -> DataFrame:
-        """The rows of the partitions ``keys`` (see ``replace_partitions``),
-        with ``key_col``; other partitions are not read."""
-        m = self._manifest()
-        if m is None:
-            raise FileNotFoundError(f"table {self.name} at {self.path} does not exist")
-        schema = StructType.fromJson(json.loads(m["schema"]))
-        wanted = set(keys)
-        frames = self._frames([p for p in m["parts"] if p.get("key") in wanted], schema, key_col)
-        if not frames:
-            return self.spark.createDataFrame([], schema).withColumn(key_col, F.lit(None).cast("int"))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out.withColumn(key_col, F.col(key_col).cast("int"))
+        if reader is None:
+            return self.spark.read.schema(schema).parquet(*folders)
+        rows = functools.reduce(DataFrame.unionByName, [reader(d, schema.names) for d in folders])
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema])
 
     def ledger(self) -> DataFrame | None:
         """Union of the ledgers committed with the parts (see ``append``)."""
-        m = self._manifest()
-        dirs = [f"{self.path}/{p['dir']}/ledger" for p in (m or {}).get("parts", []) if p.get("ledger")]
-        if not dirs:
-            return None
-        return self.spark.read.parquet(*dirs)
+        folders = [p["ledger"] for p in (self._manifest() or {}).get("parts", []) if p.get("ledger")]
+        return self.spark.read.parquet(*folders) if folders else None
 
     # -- writing ----------------------------------------------------------
-    def _write_part(self, df: DataFrame, ledger: DataFrame | None = None, writer=None) -> dict:
-        part = f"part-{uuid.uuid4().hex}"
-        obs = Observation(f"rows_{uuid.uuid4().hex}")
+    def _conform(self, df: DataFrame, schema: StructType, *extra: str) -> DataFrame:
+        """Select the table's columns by name, cast to the table's types."""
+        missing = [f.name for f in schema if f.name not in df.columns]
+        if missing:
+            raise ValueError(f"{self.name}: input lacks columns {missing}")
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema], *extra)
+
+    def _write(self, df: DataFrame, ledger: DataFrame | None = None, writer=None) -> dict:
+        folder = f"{self.path}/part-{uuid.uuid4().hex}"
+        obs = Observation(f"rows-{uuid.uuid4().hex}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         try:
             if writer is None:
-                observed.write.mode("errorifexists").parquet(f"{self.path}/{part}/data")
+                observed.write.mode("errorifexists").parquet(f"{folder}/data")
             else:
-                writer(observed, f"{self.path}/{part}/data")
+                writer(observed, f"{folder}/data")
             if ledger is not None:
-                ledger.write.mode("errorifexists").parquet(f"{self.path}/{part}/ledger")
+                ledger.write.mode("errorifexists").parquet(f"{folder}/ledger")
         except Exception:
-            # The part was made by this call and never committed.
-            self._fs.delete(f"{self.path}/{part}")
+            # The folder was made by this call and never committed.
+            self._fs.delete(folder)
             raise
-        return {"dir": part, "rows": int(obs.get["rows"]), "ledger": ledger is not None}
-
-    def _conform(self, df: DataFrame, schema: StructType) -> DataFrame:
-        """Select the table's columns by name, cast to the table's types."""
-        missing = [f.name for f in schema if f.name not in df.columns]
-        if missing:
-            raise ValueError(f"{self.name}: input lacks columns {missing}")
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+        return {"data": f"{folder}/data", "rows": int(obs.get["rows"]), "ledger": ledger is not None and f"{folder}/ledger"}
 
     def create(self, schema: StructType) -> None:
         """Create the table empty, if it does not exist yet."""
         if not self.exists():
             self._commit(None, [], schema)
 
+    def _add(self, df: DataFrame, keep: bool, ledger: DataFrame | None, writer=None, mark: int | None = None) -> Refresh:
+        before = self._manifest()
+        schema = df.schema if before is None else _schema(before)
+        old = (before or {}).get("parts", [])
+        part = self._write(df if before is None else self._conform(df, schema), ledger, writer)
+        self._commit(before, [*(old if keep else []), part], schema, mark)
+        return Refresh(self.name, 0 if keep else _rows(old), part["rows"])
+
     def replace(self, df: DataFrame, ledger: DataFrame | None = None, writer=None) -> Refresh:
         """Replace all rows with ``df``; the old rows stay if the write fails.
 
-        ``writer(df, folder)`` writes the part in another format (for example
+        ``writer(df, folder)`` writes the rows in another format (for example
         workbooks) instead of Parquet; it must run the write action on ``df``.
+        A table of many small appends is merged by replacing it with its own rows.
         """
-        before = self._manifest()
-        schema = df.schema if before is None else StructType.fromJson(json.loads(before["schema"]))
-        part = self._write_part(df if before is None else self._conform(df, schema), ledger, writer)
-        self._commit(before, [part], schema)
-        return Refresh(self.name, 0 if before is None else int(before["rows"]), part["rows"])
+        return self._add(df, False, ledger, writer)
 
-    def append(self, df: DataFrame, ledger: DataFrame | None = None) -> Refresh:
+    def append(self, df: DataFrame, ledger: DataFrame | None = None, mark: int | None = None) -> Refresh:
         """Add rows, matched to the table's columns by name; nulls stay null.
 
         A ``ledger`` (for example the ids of the deliveries the rows came
-        from) is committed in the same version as the rows.
+        from) is committed in the same version as the rows.  So is a ``mark``, a
+        number that rises from append to append, such as a stream's batch id: at a mark the table already
+        has, nothing is added, so a repeated append doubles no row.
         """
-        before = self._manifest()
-        schema = df.schema if before is None else StructType.fromJson(json.loads(before["schema"]))
-        part = self._write_part(df if before is None else self._conform(df, schema), ledger)
-        parts = ([] if before is None else list(before["parts"])) + [part]
-        self._commit(before, parts, schema)
-        return Refresh(self.name, 0, part["rows"])
-
-    def replace_partitions(self, df: DataFrame, key_col: str, keys,
-                           sub_partition: str | None = None) -> Refresh:
+        last = None if mark is None else self.mark()
+        if last is not None and mark <= last:
+            return Refresh(self.name, 0, 0)
+        return self._add(df, True, ledger, mark=mark)
+
+    def overwrite(self, df: DataFrame, key_col: str, keys: Iterable[int]) -> Refresh:
         """Replace the rows of the partitions ``keys`` with the rows of ``df``.
 
-        ``df`` carries ``key_col`` (an integer such as a hash bucket or a
-        stream's batch id).  The new version swaps exactly the parts of
-        ``keys``, leaving every other partition untouched; rerunning with the
-        same input gives the same table, and the files of a replaced part stay
-        on disk, unreferenced.  One key may be laid out by ``sub_partition``
-        (a column of the table's schema), so reads filtering on it skip
-        folders; several keys are written in one pass, partitioned by key.
-        """
-        before = self._manifest()
-        if before is None:
-            raise FileNotFoundError(f"table {self.name} must be created before replacing partitions")
-        schema = StructType.fromJson(json.loads(before["schema"]))
-        keys = sorted(set(int(k) for k in keys))
-        missing = [f.name for f in schema if f.name not in df.columns]
-        if missing:
-            raise ValueError(f"{self.name}: input lacks columns {missing}")
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]
-        part = f"part-{uuid.uuid4().hex}"
-        out = f"{self.path}/{part}/data"
-        obs = Observation(f"parts_{uuid.uuid4().hex}")
-        if len(keys) == 1:
-            rows = df.where(F.col(key_col) == F.lit(keys[0])).select(*cols)
-            writer = rows.observe(obs, F.count(F.lit(1)).alias("n0")).write
-            if sub_partition:
-                writer = writer.partitionBy(sub_partition)
-            writer.mode("errorifexists").parquet(out)
-            new = [{"dir": part, "rows": int(obs.get["n0"]), "key": keys[0]}]
-            if sub_partition:
-                new[0]["sub"] = sub_partition
-        else:
-            if sub_partition:
-                raise ValueError("a sub-partition layout needs a single key per write")
-            aggs = [F.count(F.when(F.col(key_col) == F.lit(k), F.lit(1))).alias(f"n{i}")
-                    for i, k in enumerate(keys)]
-            rows = df.select(*cols, F.col(key_col).cast("int").alias(key_col))
-            rows.observe(obs, *aggs).write.partitionBy(key_col).mode("errorifexists").parquet(out)
-            counts = obs.get
-            new = [{"dir": part, "rows": int(counts[f"n{i}"]), "key": k, "multi": key_col}
-                   for i, k in enumerate(keys)]
-        new = [p for p in new if p["rows"]]
-        kept = [p for p in before["parts"] if p.get("key") not in keys]
-        self._commit(before, kept + new, schema)
-        removed = sum(p["rows"] for p in before["parts"] if p.get("key") in keys)
-        return Refresh(self.name, removed, sum(p["rows"] for p in new))
-
-    def compact(self, key_col: str | None = None) -> Refresh:
-        """Rewrite small parts into one new part, with the same content.
-
-        A table that grows by many small parts (a stream's batch sink) reads
-        faster afterwards.  Without ``key_col`` all rows are rewritten.  With
-        ``key_col`` only the single-key parts written since the last
-        compaction are merged (earlier merged parts stay as they are, so the
-        work stays proportional to what is new), and they keep their keys:
-        the rows are written partitioned by key, so ``replace_partitions``
-        can still replace any of them.  The old files stay on disk,
-        unreferenced.
+        ``df`` carries ``key_col``, an integer such as a hash bucket.  Spark
+        writes one folder for each key; the new version lists these and
+        every other partition as it was.
         """
-        before = self._manifest()
-        if before is None:
-            raise FileNotFoundError(f"table {self.name} at {self.path} does not exist")
-        schema = StructType.fromJson(json.loads(before["schema"]))
-        keyed = [p for p in before["parts"] if "key" in p and p["rows"] > 0]
-        if keyed and key_col is None:
-            raise ValueError(f"table {self.name} has keyed parts; name the key column")
-        part = f"part-{uuid.uuid4().hex}"
-        out = f"{self.path}/{part}/data"
-        if key_col is None:
-            obs = Observation(f"compact_{uuid.uuid4().hex}")
-            self.read().observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(out)
-            parts = [{"dir": part, "rows": int(obs.get["n"])}]
-        else:
-            small = [p for p in keyed if "multi" not in p]
-            if len(small) < 2:
-                total = int(before["rows"])
-                return Refresh(self.name, total, total)
-            small_keys = {p["key"] for p in small}
-            rows = self.read_partitions(key_col, sorted(small_keys))
-            rows.write.partitionBy(key_col).mode("errorifexists").parquet(out)
-            # One count per key: metadata, bounded by the number of parts merged.
-            counts = self.spark.read.parquet(out).groupBy(key_col).count().collect()
-            kept = [p for p in before["parts"] if p.get("key") not in small_keys]
-            parts = kept + [{"dir": part, "rows": int(r["count"]), "key": int(r[key_col]),
-                             "multi": key_col} for r in counts]
-        total = int(before["rows"])
-        self._commit(before, parts, schema)
-        return Refresh(self.name, total, total)
+        before = self._existing()
+        schema, keys = _schema(before), sorted(set(keys))
+        if not keys:
+            return Refresh(self.name, 0, 0)
+        # Gathers each key's rows in few files, of which a large key gets several.
+        rows = self._conform(df, schema, key_col).hint("rebalance", key_col)
+        parts = write_partitioned(rows, key_col, keys, f"{self.path}/part-{uuid.uuid4().hex}")
+        gone = [p for p in before["parts"] if p.get("key") in keys]
+        self._commit(before, [p for p in before["parts"] if p.get("key") not in keys] + list(parts.values()), schema)
+        return Refresh(self.name, _rows(gone), _rows(parts.values()))
 
     def clear(self) -> Refresh:
         """Remove every row, keeping the table and its columns."""
-        before = self._manifest()
-        if before is None:
-            raise FileNotFoundError(f"table {self.name} at {self.path} does not exist")
-        self._commit(before, [], StructType.fromJson(json.loads(before["schema"])))
-        return Refresh(self.name, int(before["rows"]), 0)
+        before = self._existing()
+        self._commit(before, [], _schema(before))
+        return Refresh(self.name, _rows(before["parts"]), 0)
+
+
+def _schema(manifest: dict) -> StructType:
+    return StructType.fromJson(json.loads(manifest["schema"]))
+
+
+def _rows(parts: Iterable[dict]) -> int:
+    return sum(p["rows"] for p in parts)
+
+
+def write_partitioned(df: DataFrame, key_col: str, keys: list, folder: str) -> dict:
+    """Write the rows of ``keys`` once, partitioned by ``key_col``: key -> folder and row count."""
+    obs = Observation(f"rows-{uuid.uuid4().hex}")
+    counts = [F.count(F.when(F.col(key_col) == F.lit(k), 1)).alias(f"n{i}") for i, k in enumerate(keys)]
+    rows = df.where(F.col(key_col).isin(keys)).observe(obs, *counts)
+    rows.write.partitionBy(key_col).mode("errorifexists").parquet(folder)
+    return {k: {"data": f"{folder}/{key_col}={k}", "rows": int(obs.get[f"n{i}"]), "key": k} for i, k in enumerate(keys)}
 
 
-def replace_split(df: DataFrame, split_col: str, targets: dict, folder: str) -> list[Refresh]:
+def replace_split(df: DataFrame, split_col: str, targets: dict[str, Table], folder: str) -> list[Refresh]:
     """Write ``df`` once, partitioned by ``split_col``, and replace each target
     table with the rows of its value.
 
-    ``targets`` maps a value of ``split_col`` to a Table.  One scan of the
-    input feeds every target; each target's version is committed after the
-    single write has succeeded, so a failure leaves every target as it was.
+    One scan of the input feeds every target; each target's version is
+    committed after the single write has succeeded, so a failure leaves every
+    target as it was.
     """
-    obs = Observation(f"split_{uuid.uuid4().hex}")
-    aggs = [F.count(F.when(F.col(split_col) == F.lit(v), F.lit(1))).alias(f"n{i}")
-            for i, v in enumerate(targets)]
-    out = f"{folder.rstrip('/')}/write-{uuid.uuid4().hex}"
-    df.observe(obs, *aggs).write.partitionBy(split_col).mode("errorifexists").parquet(out)
-    counts = obs.get
-    done = []
-    for i, (value, table) in enumerate(targets.items()):
-        before = table._manifest()
-        if before is None:
-            raise FileNotFoundError(f"table {table.name} must be created before a split write")
-        rows = int(counts[f"n{i}"])
-        part = {"dir": f"split-{uuid.uuid4().hex}", "folder": f"{out}/{split_col}={value}", "rows": rows}
-        table._commit(before, [part] if rows else [], StructType.fromJson(json.loads(before["schema"])))
-        done.append(Refresh(table.name, int(before["rows"]), rows))
-    return done
+    before = {value: table._existing() for value, table in targets.items()}
+    parts = write_partitioned(df, split_col, list(targets), f"{folder.rstrip('/')}/write-{uuid.uuid4().hex}")
+    for value, table in targets.items():
+        table._commit(before[value], [parts[value]], _schema(before[value]))
+    return [Refresh(table.name, _rows(before[value]["parts"]), parts[value]["rows"]) for value, table in targets.items()]
 
 
 def refreshes_frame(spark: SparkSession, refreshes: list[Refresh]) -> DataFrame:

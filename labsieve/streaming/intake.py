@@ -3,22 +3,20 @@
 Every stream reads a table folder with Spark's file source (new files are
 new input) and keeps its progress in a checkpoint folder, so it can be
 stopped at any point and restarted.  Sinks written from ``foreachBatch`` are
-tables whose partitions are keyed by the micro-batch id: a batch replayed
-after a restart commits a new version of its own partition (the earlier
-attempt's files are left unreferenced, never deleted), so no row is lost or
-doubled.
+tables that remember the last micro-batch they hold: a batch replayed after a
+restart is added only where it is missing, so no row is lost or doubled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ..operators import normalize as nz
 from ..operators import screening as sc
 from ..operators.deliveries import site_of
+from ..operators.report_updates import extend_report
 from ..sources.tables import Table
 
 STAGED_COLS = nz.STAGED_COLUMNS
@@ -47,21 +45,9 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def batch_rows(df: DataFrame, batch_id: int) -> DataFrame:
-    """``df`` tagged with the micro-batch id, the partition key of batch sinks."""
-    return df.withColumn("batch", F.lit(batch_id).cast("long"))
-
-
-# Batch sinks are compacted every this many micro-batches, so reads stay a
-# handful of parts however long a stream runs.
-COMPACT_EVERY = 100
-
-
-def commit_batch(table: Table, df: DataFrame, batch_id: int, sub_partition: str | None = None) -> None:
-    """Replace the batch's partition of ``table`` with ``df`` (idempotent on replay)."""
-    table.replace_partitions(batch_rows(df, batch_id), "batch", [batch_id], sub_partition)
-    if (batch_id + 1) % COMPACT_EVERY == 0:
-        table.compact("batch")
+def commit_batch(table: Table, df: DataFrame, batch_id: int) -> None:
+    """Add the rows of a micro-batch; a replayed batch that is already there adds nothing."""
+    table.append(df, mark=batch_id)
 
 
 def read_batches(table: Table, schema: StructType) -> DataFrame:
@@ -156,56 +142,15 @@ def read_hourly_counts(sink: Table) -> DataFrame:
                                                    F.sum("bytes").alias("bytes"))
 
 
-# Hash buckets of patient codes for the live report: a micro-batch rewrites
-# only the buckets of the patients it touched.
-REPORT_BUCKETS = 64
-
-ABNORMAL_STORE_SCHEMA = StructType([StructField("pat_code", LongType()), StructField("an_code", StringType()),
-                                    StructField("an_name", StringType()),
-                                    StructField("conclusion", StringType()),
-                                    StructField("bucket", IntegerType())])
-
-
-def bucket_of(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
 def report_stream(rows: DataFrame, analyses: DataFrame, patients: DataFrame, store: Table,
-                  report: Table, checkpoint: str, min_abnormal: int = sc.DEFAULT_MIN_ABNORMAL,
-                  buckets: int = REPORT_BUCKETS):
+                  report: Table, checkpoint: str, min_abnormal: int = sc.DEFAULT_MIN_ABNORMAL):
     """Keep the abnormal report current as result rows stream in.
 
-    Each micro-batch appends its abnormal results (analysis name and
-    conclusion attached) to a store partitioned by a hash bucket of the
-    patient code.  Only the buckets of patients in the batch can change, so
-    only their report rows are derived again (from the store, pruned to those
-    buckets) and swapped into the report in one commit.  A patient's earlier
-    abnormal rows appear as soon as a later row flags the patient, and the
-    work per batch follows the patients it touches, not the whole history.
+    A micro-batch counts as a delivery (see ``operators.report_updates``): its
+    abnormal results go to ``store``, and the rows that enter the report because of them
+    are added to ``report``.  Rows already in the report are not written again.
     """
-    report_schema = StructType([StructField(c, StringType()) for c in sc.REPORT_COLUMNS])
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        report.create(report_schema)
-        store.create(ABNORMAL_STORE_SCHEMA)
-        staged = nz.staged_rows(batch)
-        abnormal = sc.filter_abnormal(sc.decode_results(staged, analyses)).select(
-            "pat_code", "an_code", "an_name", "conclusion",
-            bucket_of("pat_code", buckets).alias("bucket")).persist()
-        commit_batch(store, abnormal, batch_id, sub_partition="bucket")
-        # At most ``buckets`` values.
-        touched = sorted(r.bucket for r in abnormal.select("bucket").distinct().collect())
-        abnormal.unpersist()
-        if not touched:
-            return
-        rows_of_touched = store.read().where(F.col("bucket").isin(touched))
-        report.replace_partitions(_report_from_abnormal(rows_of_touched, patients, min_abnormal),
-                                  "bucket", touched)
+        abnormal = sc.filter_abnormal(sc.decode_results(nz.staged_rows(batch), analyses))
+        extend_report(abnormal.withColumn("delivery", F.lit(batch_id).cast("long")), patients, store, report, batch_id, min_abnormal)
     return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-
-
-def _report_from_abnormal(abnormal: DataFrame, patients: DataFrame, min_abnormal: int) -> DataFrame:
-    flagged = sc.flag_patients(abnormal, min_abnormal, "distinct")
-    contacts = flagged.join(patients.select("pat_code", "patient_name", "phone"), "pat_code", "inner")
-    # Written first, so that the rows of a very frequent patient can be split (see keep_flagged_rows).
-    return abnormal.join(sc.materialized(contacts), "pat_code", "inner").select(*sc.REPORT_COLUMNS, "bucket")

@@ -6,7 +6,7 @@ and rows together.  Per batch, the batch's listings are added to a store of
 known deliveries, rows are staged, rows whose delivery is known are merged
 into the target by the latest-delivery rule, and rows whose delivery is
 not listed yet wait in a pending table.  Every step is idempotent for a
-replayed batch: the listing store is a table keyed by batch id, and the
+replayed batch: the listing store remembers the last batch it holds, and the
 merge and the pending table keep each (file_id, source_row) once.
 """
 
@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 
 from ..operators import normalize as nz
 from ..operators.deliveries import distinct_sheet_rows
-from ..plans.jobs import UPSERT_SCHEMA, merge_latest_deliveries, simple_schema
+from ..operators.screening import materialized
+from ..plans.jobs import PATH_BUCKETS, UPSERT_SCHEMA, merge_latest_deliveries, simple_schema
 from ..sources.tables import Table
-from .intake import bucket_of, commit_batch
+from ..operators.lookup import bucket_of
+from .intake import commit_batch
 
 DELIVERY_SCHEMA = simple_schema("file_id bigint, source_file string, received_at timestamp")
 DELIVERY_STORE_SCHEMA = simple_schema("file_id bigint, source_file string, received_at timestamp, bucket int")
 PENDING_SCHEMA = simple_schema(
-    "file_id bigint, source_row bigint, pat_code bigint, an_code string, val double, simpl string")
+    "source_file string, file_id bigint, source_row bigint, pat_code bigint, an_code string, val double, simpl string")
 
 
 def tagged_union(files: DataFrame, rows: DataFrame) -> DataFrame:
@@ -35,13 +37,8 @@ def tagged_union(files: DataFrame, rows: DataFrame) -> DataFrame:
     return d.unionByName(r, allowMissingColumns=True)
 
 
-# Hash buckets of workbook paths: a micro-batch rewrites only the buckets of
-# the paths it touched.
-UPSERT_BUCKETS = 64
-
-
 def upsert_stream(events: DataFrame, target: Table, pending: Table, deliveries: Table,
-                  checkpoint: str, buckets: int = UPSERT_BUCKETS):
+                  checkpoint: str, buckets: int = PATH_BUCKETS):
     """Merge streamed deliveries and rows into ``target`` (see module docstring).
 
     Target, pending rows and the delivery store are partitioned by a hash
@@ -54,23 +51,22 @@ def upsert_stream(events: DataFrame, target: Table, pending: Table, deliveries:
         deliveries.create(DELIVERY_STORE_SCHEMA)
         batch = batch.withColumn("bucket", bucket_of("source_file", buckets)).persist()
         commit_batch(deliveries, batch.where(F.col("kind") == "delivery")
-                     .select(*DELIVERY_SCHEMA.names, "bucket"), batch_id, sub_partition="bucket")
+                     .select(*DELIVERY_SCHEMA.names, "bucket").sortWithinPartitions("bucket"), batch_id)
         # At most ``buckets`` values.
         touched = sorted({r.bucket for r in batch.select("bucket").distinct().collect()})
         if not touched:
             batch.unpersist()
             return
-        known = deliveries.read().where(F.col("bucket").isin(touched))
-        norm = nz.normalize_cells(batch.where(F.col("kind") == "row"), keep=("file_id", "source_row", "bucket"))
-        fresh = norm.where(F.col("error").isNull()).select(*PENDING_SCHEMA.names, "bucket")
-        waiting_before = pending.read_partitions("bucket", touched)
-        candidates = distinct_sheet_rows(fresh.unionByName(waiting_before))
-        matched = candidates.join(known.drop("bucket"), "file_id", "inner") \
-            .select(*UPSERT_SCHEMA.names, "bucket")
+        known = deliveries.read().where(F.col("bucket").isin(touched)).drop("bucket")
+        norm = nz.normalize_cells(batch.where(F.col("kind") == "row"), keep=("source_file", "file_id", "source_row"))
+        fresh = norm.where(F.col("error").isNull()).select(*PENDING_SCHEMA.names)
+        # Written first, since the pending table changes below.
+        candidates = materialized(distinct_sheet_rows(fresh.unionByName(pending.read(keys=touched))))
+        matched = candidates.drop("source_file").join(known, "file_id", "inner").select(*UPSERT_SCHEMA.names)
         waiting = candidates.join(known.select("file_id"), "file_id", "left_anti")
-        current = target.read_partitions("bucket", touched)
-        merged = merge_latest_deliveries(current, matched, known.drop("bucket"))
-        target.replace_partitions(merged.checkpoint(eager=True), "bucket", touched)
-        pending.replace_partitions(waiting.checkpoint(eager=True), "bucket", touched)
+        merged = merge_latest_deliveries(target.read(keys=touched), matched, known)
+        bucket = bucket_of("source_file", buckets)
+        target.overwrite(merged.withColumn("bucket", bucket), "bucket", touched)
+        pending.overwrite(waiting.withColumn("bucket", bucket), "bucket", touched)
         batch.unpersist()
     return events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

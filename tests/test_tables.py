@@ -114,33 +114,68 @@ def test_upsert_is_independent_of_merge_order(spark, tiny_dir):
     assert merged(list(reversed(ids))) == want
 
 
-def test_compact_keeps_rows_and_keys(spark, table):
-    table.create(_rows(spark, 0).schema)
-    for b in range(5):
-        table.replace_partitions(_rows(spark, 3, 10 * b).withColumn("batch", F.lit(b)), "batch", [b])
-    before = sorted(r.id for r in table.read().collect())
-    r = table.compact("batch")
-    assert (r.rows_deleted, r.rows_inserted) == (15, 15)
-    assert sorted(r.id for r in table.read().collect()) == before
-    # A replayed batch replaces its own rows, also after compaction.
-    table.replace_partitions(_rows(spark, 2, 20).withColumn("batch", F.lit(2)), "batch", [2])
-    assert sorted(r.id for r in table.read().collect()) == sorted([i for i in before if not 20 <= i < 23] + [20, 21])
-    assert sorted(r.id for r in table.read_partitions("batch", [2]).collect()) == [20, 21]
-
-
-def test_compact_merges_only_new_small_parts(spark, table):
+def test_a_late_delivery_rewrites_one_partition(spark, tiny_dir):
+    from labsieve.sources import lab_tables as lt
+    rows, files = lt.sheet_rows(spark, tiny_dir), lt.intake_files(spark, tiny_dir)
+    late = rows.agg(F.max("file_id")).first()[0]
+    target = Table(spark, f"{run_dir(spark, 'test_upsert_late')}/t")
+    jobs.upsert_deliveries(target, rows.where(F.col("file_id") != late), files.where(F.col("file_id") != late))
+    before = {p["key"]: p["data"] for p in target._manifest()["parts"]}
+    jobs.upsert_deliveries(target, rows.where(F.col("file_id") == late), files)
+    after = {p["key"]: p["data"] for p in target._manifest()["parts"]}
+    assert sum(after.get(k) != before.get(k) for k in {*before, *after}) == 1
+
+
+def test_kept_report_goes_on_after_a_stop(spark, tiny_dir, monkeypatch):
+    from labsieve.sources import lab_tables as lt
+    rows, analyses, patients = (f(spark, tiny_dir) for f in (lt.sheet_rows, lt.analyses, lt.patients))
+    ids = sorted(r[0] for r in rows.select("file_id").distinct().collect())
+
+    def changes(cuts, stop=None):
+        wh = jobs.Warehouse(spark, run_dir(spark, "test_kept_report"))
+        for cut in cuts:
+            arrived = rows.where(F.col("file_id") <= cut)
+            if cut == stop:  # once after the results are stored, once after the report is extended
+                for table in ("kept_report", "report_changes"):
+                    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+                        def fail(*args, **kw):
+                            raise RuntimeError("stopped")
+                        m.setattr(getattr(wh, table), "append", fail)
+                        jobs.update_report(arrived, analyses, patients, wh)
+                stop = None
+            jobs.update_report(arrived, analyses, patients, wh)
+        return sorted(map(tuple, wh.report_changes.read().collect())), wh
+
+    at_once, wh = changes([ids[-1]])
+    assert len(at_once) == len(ids) and at_once[-1][3] == wh.kept_report.row_count()
+    assert changes([ids[1], ids[4], ids[4], ids[-1]], stop=ids[4])[0] == at_once
+    with pytest.raises(ValueError):
+        jobs.update_report(rows.withColumn("file_id", F.lit(-5).cast("long")), analyses, patients, wh)
+
+
+def test_overwrite_changes_only_its_partitions(spark, table):
+    keyed = lambda n, start: _rows(spark, n, start).withColumn("k", (F.col("id") % 4).cast("int"))
     table.create(_rows(spark, 0).schema)
-    for b in range(3):
-        table.replace_partitions(_rows(spark, 2, 10 * b).withColumn("batch", F.lit(b)), "batch", [b])
-    table.compact("batch")
-    first = {p["dir"] for p in table._manifest()["parts"]}
-    for b in range(3, 6):
-        table.replace_partitions(_rows(spark, 2, 10 * b).withColumn("batch", F.lit(b)), "batch", [b])
-    table.compact("batch")
-    parts = table._manifest()["parts"]
-    assert first <= {p["dir"] for p in parts}
-    assert len({p["dir"] for p in parts}) == 2
-    assert sorted(r.id for r in table.read().collect()) == sorted(10 * b + i for b in range(6) for i in range(2))
+    table.overwrite(keyed(20, 0), "k", range(4))
+    untouched = {p["data"] for p in table._manifest()["parts"] if p["key"] != 2}
+    r = table.overwrite(keyed(10, 100), "k", [2, 7])
+    assert (r.rows_deleted, r.rows_inserted) == (5, 2)
+    assert untouched < {p["data"] for p in table._manifest()["parts"]}
+    assert sorted(x.id for x in table.read(keys=[2]).collect()) == [102, 106]
+    assert sorted(x.id for x in table.read().collect()) == sorted([i for i in range(20) if i % 4 != 2] + [102, 106])
+    broken = keyed(10, 200).withColumn("name", F.when(F.col("id") == 206, F.raise_error(F.lit("boom"))).otherwise(F.col("name")))
+    with pytest.raises(Exception):
+        table.overwrite(broken, "k", [2])
+    assert sorted(x.id for x in table.read(keys=[2]).collect()) == [102, 106]
+
+
+def test_a_marked_append_counts_once(spark, table):
+    for mark, start in ((0, 0), (1, 2), (1, 2), (0, 0), (2, 4)):
+        table.append(_rows(spark, 2, start), mark=mark)
+    assert sorted(x.id for x in table.read().collect()) == list(range(6)) and table.mark() == 2
+    table.replace(table.read())  # merges small parts
+    table.append(_rows(spark, 2, 4), mark=2)
+    assert table.row_count() == 6 and len(table._manifest()["parts"]) == 1
 
 
 def test_concurrent_commits_of_one_version_fail(spark, table):
