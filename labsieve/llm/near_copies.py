@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labsieve.llm.tables import components, saved, shuffle_parts
+from labsieve.llm.tables import components, saved
 from labsieve.llm.words import ALNUM, mix, range_hashes, split_words, text_slices, word_hashes
 
 SHINGLE = 5
@@ -229,7 +229,7 @@ def _compared(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFram
             .unionAll(sizes.select(F.col("leader").alias("doc"), "leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))))
     compared = (texts.join(saved(rows, "near-copies-rows"), F.col("_id") == F.col("doc"))
                 .select("doc", "leader", "part", "_text", (F.col("doc") != F.col("leader")).alias("_later"))
-                .repartition(shuffle_parts(texts.sparkSession), "leader", "part").sortWithinPartitions("leader", "part", "_later"))
+                .repartition("leader", "part").sortWithinPartitions("leader", "part", "_later"))
     return saved(compared.mapInArrow(_compare(similarity), "a long, b long"), "near-copies-links")
 
 
@@ -238,12 +238,14 @@ def _grouped(filed: DataFrame, groups: DataFrame) -> DataFrame:
     return filed.join(groups, F.col("doc") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc")).drop("node", "component")
 
 
-def _unsettled(filed: DataFrame, groups: DataFrame) -> DataFrame:
+def _unsettled(filed: DataFrame, groups: DataFrame) -> DataFrame | None:
     """``_doc, _entries``: where documents share a key with others of another
-    group and were not all compared with each other, as up to three are."""
+    group and were not all compared with each other, as up to three are; None if nowhere."""
     filed = saved(_grouped(filed, groups), "near-copies-grouped")
     mixed = filed.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("n > 3 AND low < high")
     mixed = saved(mixed.select("key"), "near-copies-mixed")
+    if mixed.isEmpty():
+        return None
     return saved(filed.join(mixed, "key").groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("entry").alias("_entries")), "near-copies-unsettled")
 
 
@@ -262,7 +264,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     members = saved(sketches.select("doc", "content").join(contents, "content").select("doc", "first"), "near-copies-members")
     firsts = members.where("doc = first").select(F.col("doc").alias("_first")).distinct()
     filed = sketches.select("doc", F.posexplode("keys").alias("entry", "key")).join(firsts, F.col("doc") == F.col("_first"), "left_semi")
-    filed = saved(filed.withColumn("group", F.col("doc")), "near-copies-keys")
+    # Most keys belong to a single document and lead nowhere.
+    shared = saved(filed.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("key"), "near-copies-shared")
+    filed = saved(filed.join(shared, "key", "left_semi").withColumn("group", F.col("doc")), "near-copies-keys")
     last, ordered = filed.where(F.col("entry") < ENTRIES).drop("group"), ORDERED
     pairs = links = None
     while True:
@@ -277,7 +281,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         links = found if links is None else links.unionAll(found)
         groups = components(links, "near-copies-groups")
         unsettled = _unsettled(last, groups)
-        if unsettled.isEmpty():
+        if unsettled is None:
             break
         if ordered == ORDERED:
             # Finer keys part some near-copies, too; a second hashing for each entry makes up for it.
