@@ -17,10 +17,10 @@ LEAST_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a letter or in no known language, and names the
+    """Drops documents without a letter, and unlabelled ones in no known language; names the
     language of those that lack it.  The labelled documents teach the languages."""
     found = identify_language(docs, learn_languages(docs))
-    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang").isNotNull() | (F.col("score") >= LEAST_SCORE)))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
