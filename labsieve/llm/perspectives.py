@@ -25,7 +25,8 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     System turns set the scene for everyone and are no speaker's; a turn
     without a role is an unnamed user's.  Null texts count as empty.  Turns
     stand by number, then role and text, with null first; repeated turns stay.
-    The markers' first characters are spaced apart where a text contains them.
+    The markers' first characters are spaced apart where a text or a role
+    contains them, and a role's line ends become spaces, so neither can pass for a turn of its own.
     A dialogue with no speaker gives no row.
     """
     rows = ranked(turns.select(F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("_turn"), F.col(role_col).alias("role"),
@@ -34,8 +35,9 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     first = saved(rows.groupBy(F.col("conv_id").alias("_conv")).agg(F.min("_n").alias("_first")), "dialogue-starts")
     speakers = saved(rows.where("role is not null and role != 'system'").groupBy(F.col("conv_id").alias("_of"), F.col("role").alias("speaker")).count(), "dialogue-speakers")
     own = F.col("role") == F.col("speaker")
+    name = F.regexp_replace(F.replace("role", F.lit("<|"), F.lit("< |")), "[\\r\\n]+", " ")
     head = F.concat(F.lit(OPEN), F.when(own, "assistant").when(F.col("role") == "system", "system")
-                    .when(F.col("role").isNull(), "user").otherwise(F.concat(F.lit("user name="), "role")), F.lit("\n"))
+                    .when(F.col("role").isNull(), "user").otherwise(F.concat(F.lit("user name="), name)), F.lit("\n"))
     placed = (rows.join(first, F.col("conv_id").eqNullSafe(F.col("_conv"))).withColumn("_at", F.col("_n") - F.col("_first"))
               .join(speakers, F.col("conv_id").eqNullSafe(F.col("_of")))
               .select("conv_id", "speaker", (F.col("_at") / part_turns).cast("long").alias("part"),
