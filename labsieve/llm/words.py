@@ -8,6 +8,7 @@ class and the character class it stands for cut the same words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -61,6 +62,16 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLIC
             end = max(at + 1, int(np.searchsorted(ends, begin + most, "right")))
             yield batch.slice(at, end - at)
             at = end
+    release_memory()
+
+
+def release_memory() -> None:
+    """Gives freed memory back to the system.  Spark keeps a worker after its
+    task, and other tasks of the machine need what it no longer uses."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # in the GNU C library
+    if trim:
+        trim(0)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
