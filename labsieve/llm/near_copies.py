@@ -36,6 +36,8 @@ SHARE = 64
 # Cells of an alignment step: pairs times band.
 CELLS = 1 << 16
 USED = np.uint64(2**64 - 1)
+# Bytes of text that a task works on at once.
+SLICE = 1 << 20
 
 
 def _shingles(codes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +89,7 @@ def _sketches(hashes: np.ndarray, begins: np.ndarray, least: int = ORDERED, most
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "_text"):
+    for batch in text_slices(batches, "_text", SLICE):
         words = split_words(batch.column("_text"), ALNUM, lower=True)
         codes = word_hashes(words)
         some = np.flatnonzero(np.diff(words.offsets))
@@ -109,7 +111,7 @@ def _sketch_again(least: int, most: int):
     """Keys of the unsettled ``_entries`` of each text by ``least`` to ``most`` shingles.
     Texts with no more than ``least`` shingles, which the last keys held completely, are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "_text"):
+        for batch in text_slices(batches, "_text", SLICE):
             words = split_words(batch.column("_text"), ALNUM, lower=True)
             hashes, begins = _shingles(word_hashes(words), words.offsets, SHINGLE)
             more = np.diff(np.append(begins, len(hashes))) > least
@@ -201,7 +203,7 @@ def _compare(similarity: float):
     """Compares every text with the one that leads its group; the leader comes first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader, leader_words = None, None
-        for batch in text_slices(batches, "_text", 1 << 20):
+        for batch in text_slices(batches, "_text", SLICE):
             words = split_words(batch.column("_text"), ALNUM, lower=True)
             codes = word_hashes(words)
             docs, leaders = batch.column("doc").to_pylist(), batch.column("leader").to_pylist()
@@ -224,13 +226,13 @@ def _compare(similarity: float):
 def _compared(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The links ``a, b`` among ``pairs`` of a document and its leader."""
     shares = pairs.withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(1 << 20)).cast("int"))
-    sizes = saved(pairs.groupBy("leader").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("parts")), "near-copies-leaders")
+    sizes = saved(pairs.groupBy("leader").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("parts")), "near-copies-leaders", narrow=True)
     rows = (shares.join(sizes, "leader").select("doc", "leader", F.pmod("share", "parts").alias("part"))
             .unionAll(sizes.select(F.col("leader").alias("doc"), "leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))))
-    compared = (texts.join(saved(rows, "near-copies-rows"), F.col("_id") == F.col("doc"))
+    compared = (texts.join(saved(rows, "near-copies-rows", narrow=True), F.col("_id") == F.col("doc"))
                 .select("doc", "leader", "part", "_text", (F.col("doc") != F.col("leader")).alias("_later"))
                 .repartition("leader", "part").sortWithinPartitions("leader", "part", "_later"))
-    return saved(compared.mapInArrow(_compare(similarity), "a long, b long"), "near-copies-links")
+    return saved(compared.mapInArrow(_compare(similarity), "a long, b long"), "near-copies-links", narrow=True)
 
 
 def _grouped(filed: DataFrame, groups: DataFrame) -> DataFrame:
@@ -241,12 +243,12 @@ def _grouped(filed: DataFrame, groups: DataFrame) -> DataFrame:
 def _unsettled(filed: DataFrame, groups: DataFrame) -> DataFrame | None:
     """``_doc, _entries``: where documents share a key with others of another
     group and were not all compared with each other, as up to three are; None if nowhere."""
-    filed = saved(_grouped(filed, groups), "near-copies-grouped")
+    filed = saved(_grouped(filed, groups), "near-copies-grouped", narrow=True)
     mixed = filed.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("n > 3 AND low < high")
-    mixed = saved(mixed.select("key"), "near-copies-mixed")
+    mixed = saved(mixed.select("key"), "near-copies-mixed", narrow=True)
     if mixed.isEmpty():
         return None
-    return saved(filed.join(mixed, "key").groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("entry").alias("_entries")), "near-copies-unsettled")
+    return saved(filed.join(mixed, "key").groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("entry").alias("_entries")), "near-copies-unsettled", narrow=True)
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -260,22 +262,22 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
     sketches = saved(texts.where(F.col("_text").isNotNull()).mapInArrow(_sketch, "doc long, content long, keys array<long>"), "near-copies-sketches")
     # Equal contents stand for each other; only one of them is compared with others.
-    contents = saved(sketches.groupBy("content").agg(F.min("doc").alias("first")), "near-copies-contents")
-    members = saved(sketches.select("doc", "content").join(contents, "content").select("doc", "first"), "near-copies-members")
+    contents = saved(sketches.groupBy("content").agg(F.min("doc").alias("first")), "near-copies-contents", narrow=True)
+    members = saved(sketches.select("doc", "content").join(contents, "content").select("doc", "first"), "near-copies-members", narrow=True)
     firsts = members.where("doc = first").select(F.col("doc").alias("_first")).distinct()
-    filed = sketches.select("doc", F.posexplode("keys").alias("entry", "key")).join(firsts, F.col("doc") == F.col("_first"), "left_semi")
+    filed = sketches.join(firsts, F.col("doc") == F.col("_first"), "left_semi").select("doc", F.posexplode("keys").alias("entry", "key"))
     # Most keys belong to a single document and lead nowhere.
-    shared = saved(filed.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("key"), "near-copies-shared")
-    filed = saved(filed.join(shared, "key", "left_semi").withColumn("group", F.col("doc")), "near-copies-keys")
+    shared = saved(filed.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("key"), "near-copies-shared", narrow=True)
+    filed = saved(filed.join(shared, "key", "left_semi").withColumn("group", F.col("doc")), "near-copies-keys", narrow=True)
     last, ordered = filed.where(F.col("entry") < ENTRIES).drop("group"), ORDERED
     pairs = links = None
     while True:
         # Each key is led by a document of its smallest and by one of its largest group.
         member = F.struct("group", "doc")
-        leads = saved(filed.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high")).where("low.group < high.group"), "near-copies-leads")
+        leads = saved(filed.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high")).where("low.group < high.group"), "near-copies-leads", narrow=True)
         led = filed.join(leads, "key").select("doc", "group", F.explode(F.array("low", "high")).alias("lead")).where("group != lead.group")
         led = led.select(F.greatest("doc", "lead.doc").alias("doc"), F.least("doc", "lead.doc").alias("leader")).distinct()
-        led = saved(led if pairs is None else led.join(pairs, ["doc", "leader"], "left_anti"), "near-copies-pairs")
+        led = saved(led if pairs is None else led.join(pairs, ["doc", "leader"], "left_anti"), "near-copies-pairs", narrow=True)
         pairs = led if pairs is None else pairs.unionAll(led)
         found = _compared(texts, led, similarity)
         links = found if links is None else links.unionAll(found)
@@ -287,10 +289,10 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             # Finer keys part some near-copies, too; a second hashing for each entry makes up for it.
             unsettled = unsettled.withColumn("_entries", F.concat("_entries", F.transform("_entries", lambda e: e + ENTRIES)))
         again = texts.join(unsettled, F.col("_id") == F.col("_doc")).select("_id", "_text", "_entries")
-        again = saved(again.mapInArrow(_sketch_again(ordered, FINER * ordered), "doc long, entry int, keys array<long>").distinct(), "near-copies-finer")
+        again = saved(again.mapInArrow(_sketch_again(ordered, FINER * ordered), "doc long, entry int, keys array<long>").distinct(), "near-copies-finer", narrow=True)
         ordered *= FINER
         last = again.select("doc", "entry", F.element_at("keys", -1).alias("key"))
-        filed = saved(_grouped(again.select("doc", F.explode("keys").alias("key")), groups), "near-copies-keys")
+        filed = saved(_grouped(again.select("doc", F.explode("keys").alias("key")), groups), "near-copies-keys", narrow=True)
     found = members.join(groups, F.col("first") == F.col("node"), "left").groupBy("doc").agg(F.min(F.coalesce("component", "first")).alias("_group"))
     return (texts.select("_id").distinct().join(found, F.col("_id") == F.col("doc"), "left")
             .select(F.col("_id").alias("doc_id"), F.coalesce("_group", "_id").alias("group_id")))

@@ -13,10 +13,20 @@ from pyspark.sql import functions as F
 from labsieve.session import run_dir
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
+# Partitions of a narrow table that may share a file, and files that each core writes at least.
+PARTS_A_FILE, FILES_A_CORE = 8, 4
+
+
+def saved(df: DataFrame, purpose: str, narrow: bool = False) -> DataFrame:
     """``df`` written to a new folder below the shared one and read back: later
-    steps neither repeat its work nor depend on the executors that did it."""
+    steps neither repeat its work nor depend on the executors that did it.
+
+    Rows of ``narrow`` tables are a few numbers.  To create a file takes longer than to
+    write those of one partition, so a task writes several partitions, one after the other.
+    """
     path = run_dir(df.sparkSession, purpose)
+    if narrow:
+        df = df.coalesce(max(shuffle_parts(df.sparkSession) // PARTS_A_FILE, FILES_A_CORE * df.sparkSession.sparkContext.defaultParallelism))
     df.write.mode("append").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -75,17 +85,17 @@ def components(links: DataFrame, purpose: str) -> DataFrame:
     # A node with several smaller neighbours keeps the smallest, which takes over
     # the others; so groups that many links hold together shrink to few.
     ends = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = saved(ends.groupBy("a").agg(F.min("b").alias("_least")), purpose)
+    least = saved(ends.groupBy("a").agg(F.min("b").alias("_least")), purpose, narrow=True)
     links = ends.join(least, "a").select(F.when(F.col("b") == F.col("_least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("_least").alias("b")).distinct()
-    both = saved(links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), purpose)
-    state = saved(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), purpose)
+    both = saved(links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), purpose, narrow=True)
+    state = saved(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), purpose, narrow=True)
     while True:
         heard = both.join(state, F.col("b") == F.col("node")).groupBy(F.col("a").alias("_to")).agg(F.min("component").alias("heard"))
         hop = state.select(F.col("node").alias("via"), F.col("component").alias("next"))
         new = (state.join(heard, F.col("node") == F.col("_to")).join(hop, F.col("component") == F.col("via"))
                .select("node", F.least("component", "heard", "next").alias("component"),
                        (F.least("heard", "next") < F.col("component")).alias("moved")))
-        new = saved(new, purpose)
+        new = saved(new, purpose, narrow=True)
         state = new.drop("moved")
         if not new.where("moved").limit(1).count():
             return state
