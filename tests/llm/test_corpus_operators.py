@@ -113,7 +113,7 @@ def test_components(spark, links):
 def test_components_collect_no_neighbours(spark, monkeypatch):
     """A node that very many links share must not become one row."""
     plans, save = [], tables.saved
-    monkeypatch.setattr(tables, "saved", lambda df, purpose: plans.append(df._jdf.queryExecution().toString()) or save(df, purpose))
+    monkeypatch.setattr(tables, "saved", lambda df, purpose, **how: plans.append(df._jdf.queryExecution().toString()) or save(df, purpose, **how))
     components(spark.createDataFrame([(9, 1), (9, 2)], "a long, b long"), "test-components")
     assert plans and not any("collect_" in plan for plan in plans)
 
