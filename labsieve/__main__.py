@@ -14,12 +14,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from labsieve.plans import cells, jobs, reports, screening, streams
+from labsieve.plans import cells, jobs, releases, reports, reviews, screening, streams
 from labsieve.session import build_session
 from labsieve.sources import lab_tables as lt
 from labsieve.sources.workbooks import write_workbooks
 
-JOB_MODULES = (cells, screening, reports, jobs, streams)
+JOB_MODULES = (cells, screening, reports, reviews, releases, jobs, streams)
 
 
 def _job(name: str):
