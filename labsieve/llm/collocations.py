@@ -17,12 +17,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from labsieve.llm.tables import ranked, saved
-from labsieve.llm.words import split_words, text_slices
+from labsieve.llm.words import mix, split_words, text_slices
 
 MOST_WORDS = 4
 LEAST_COUNT = 30
@@ -34,6 +35,8 @@ UNKNOWN = "und"
 PART_BYTES = 4 << 20
 # The side of the tile that is counted by address.
 TILE = 1024
+# Bits of the filter that tells tasks which pairs may be frequent: 8 MB, however many pairs there are.
+FILTER_BITS = 1 << 26
 # Groups that a language's phrases are first ranked in.
 RANK_GROUPS = 256
 
@@ -72,12 +75,46 @@ def _codes(numbers: np.ndarray, size: int) -> np.ndarray:
     return np.where((left >= 0) & (right >= 0), left * size + right, -1)
 
 
+def _places(codes: np.ndarray) -> np.ndarray:
+    return (mix(codes.astype(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
+
+
+def _filter_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = _places(batch.column("code").to_numpy())
+        yield pa.record_batch({"at": pa.array(places >> 6), "bits": pa.array((np.uint64(1) << (places & 63).astype(np.uint64)).view(np.int64))})
+
+
+def _frequent_filter(counted: DataFrame) -> np.ndarray:
+    """A bit for each place that a frequent pair's hash falls on.  Other pairs may share a
+    place, so the filter only spares work; it never decides.  Its size is fixed."""
+    words = counted.select("code").mapInArrow(_filter_bytes, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    filled = np.zeros(FILTER_BITS >> 6, np.int64)
+    filled[words.column("at").to_numpy()] = words.column("bits").to_numpy()
+    return filled.view(np.uint8)
+
+
+def _maybe_frequent(size: int, shared: Broadcast):
+    """``part, code`` for the distinct pairs of every sequence that the filter lets through."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = shared.value
+        for batch in batches:
+            for part, data in zip(batch.column("part").to_pylist(), batch.column("numbers")):
+                codes = _codes(np.frombuffer(data.as_buffer(), np.int64), size)
+                places = _places(codes)
+                found = np.unique(codes[(codes >= 0) & (filled[places >> 3] >> (places & 7).astype(np.uint8) & 1 == 1)])
+                for at in range(0, len(found), 100_000):
+                    some = found[at:at + 100_000]
+                    yield pa.record_batch({"part": pa.array(np.full(len(some), part)), "code": pa.array(some)})
+    return run
+
+
 def _count_pairs(size: int):
-    """``part, code, n`` for the distinct pairs of every sequence."""
+    """``code, n`` for the distinct pairs of every sequence."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data in zip(batch.column("part").to_pylist(), batch.column("numbers").to_pylist()):
-                codes = _codes(np.frombuffer(data, np.int64), size)
+            for data in batch.column("numbers"):
+                codes = _codes(np.frombuffer(data.as_buffer(), np.int64), size)
                 codes = codes[codes >= 0]
                 left, right = np.divmod(codes, size)
                 dense = (left < TILE) & (right < TILE)
@@ -88,7 +125,7 @@ def _count_pairs(size: int):
                 counts = np.concatenate((tile[cells], n))
                 for at in range(0, len(found), 100_000):
                     some = slice(at, at + 100_000)
-                    yield pa.record_batch({"part": pa.array(np.full(len(found[some]), part)), "code": pa.array(found[some]), "n": pa.array(counts[some])})
+                    yield pa.record_batch({"code": pa.array(found[some]), "n": pa.array(counts[some])})
     return run
 
 
@@ -144,13 +181,15 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     for length in range(2, most_words + 1):
         if size * size >= 1 << 63:
             raise ValueError(f"{size} frequent phrases of {length - 1} words are too many to pair; raise least_count")
-        pairs = sequences.mapInArrow(_count_pairs(size), "part long, code long, n long")
+        pairs = sequences.select("numbers").mapInArrow(_count_pairs(size), "code long, n long")
         counted = _by_frequency(pairs.groupBy("code").agg(F.sum("n").alias("a")).where(F.col("a") >= least_count), ["code"])
         longer = _joined(counted, phrases, size)
         if length > 2:
             results.append(_uncovered(phrases, counted, size, covered))
         if length < most_words:
-            sequences = _follow(sequences, pairs.join(counted.select("code", "id"), "code").select("part", "code", "id"), size)
+            shared = sequences.sparkSession.sparkContext.broadcast(_frequent_filter(counted))
+            asked = sequences.mapInArrow(_maybe_frequent(size, shared), "part long, code long")
+            sequences = _follow(sequences, asked.join(counted.select("code", "id"), "code").select("part", "code", "id"), size)
         phrases, size = saved(longer, "phrases"), counted.count()
     results.append(phrases)
     out = results[0]
