@@ -69,8 +69,9 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                        "counts": pa.array([counts.tolist()]), "n_words": pa.array([int(counts.sum())])})
 
 
-def _codes(numbers: np.ndarray, size: int) -> np.ndarray:
+def _codes(sequence: pa.BinaryScalar, size: int) -> np.ndarray:
     """The cell of each number and the next in a table of ``size`` rows; -1 where either is missing."""
+    numbers = np.frombuffer(sequence.as_buffer(), np.int32).astype(np.int64)
     left, right = numbers[:-1], numbers[1:]
     return np.where((left >= 0) & (right >= 0), left * size + right, -1)
 
@@ -100,7 +101,7 @@ def _maybe_frequent(size: int, shared: Broadcast):
         filled = shared.value
         for batch in batches:
             for part, data in zip(batch.column("part").to_pylist(), batch.column("numbers")):
-                codes = _codes(np.frombuffer(data.as_buffer(), np.int64), size)
+                codes = _codes(data, size)
                 places = _places(codes)
                 found = np.unique(codes[(codes >= 0) & (filled[places >> 3] >> (places & 7).astype(np.uint8) & 1 == 1)])
                 for at in range(0, len(found), 100_000):
@@ -114,7 +115,7 @@ def _count_pairs(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column("numbers"):
-                codes = _codes(np.frombuffer(data.as_buffer(), np.int64), size)
+                codes = _codes(data, size)
                 codes = codes[codes >= 0]
                 left, right = np.divmod(codes, size)
                 dense = (left < TILE) & (right < TILE)
@@ -134,13 +135,13 @@ def _renumbered(size: int | None):
     def run(parts: pa.Table, frequent: pa.Table) -> pa.Table:
         if not parts.num_rows or not frequent.num_rows:
             return SEQUENCE.empty_table()
-        data = parts.column("numbers")[0].as_py()
-        old = np.frombuffer(data, np.int32).astype(np.int64) if size is None else _codes(np.frombuffer(data, np.int64), size)
+        data = parts.column("numbers")[0]
+        old = np.frombuffer(data.as_buffer(), np.int32) if size is None else _codes(data, size)
         codes, ids = frequent.column("code").to_numpy(), frequent.column("id").to_numpy()
         order = np.argsort(codes)
         codes, ids = codes[order], ids[order]
         at = np.minimum(np.searchsorted(codes, old), len(codes) - 1)
-        return pa.table([parts.column("part"), [np.where(codes[at] == old, ids[at], -1).tobytes()]], schema=SEQUENCE)
+        return pa.table([parts.column("part"), [np.where(codes[at] == old, ids[at], -1).astype(np.int32).tobytes()]], schema=SEQUENCE)
     return run
 
 
@@ -179,7 +180,7 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
 
     results = []
     for length in range(2, most_words + 1):
-        if size * size >= 1 << 63:
+        if size >= 1 << 31:
             raise ValueError(f"{size} frequent phrases of {length - 1} words are too many to pair; raise least_count")
         pairs = sequences.select("numbers").mapInArrow(_count_pairs(size), "code long, n long")
         counted = _by_frequency(pairs.groupBy("code").agg(F.sum("n").alias("a")).where(F.col("a") >= least_count), ["code"])
