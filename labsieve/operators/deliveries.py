@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 from pyspark.sql.window import Window
@@ -157,6 +157,17 @@ QUALITY_COUNTS = ("hard_rows", "bad_patient_code", "bad_value", "missing_value",
                   "unknown_patient")
 
 
+def per_delivery_and_patient(rows: DataFrame) -> GroupedData:
+    """``rows`` grouped by delivery and patient, before a join to the patient register.
+
+    The control sample holds a large share of all rows, which such a join would
+    gather in one task; grouped, it has one row for each delivery.  Rows are dealt out
+    first, so that no task keeps the groups of its whole input in memory.
+    """
+    keys = ["file_id", "pat_code"]
+    return rows.repartition(*keys).groupBy(*keys)
+
+
 def quality_counts_per_file(rows: DataFrame, analyses: DataFrame, patients: DataFrame,
                             sheet: str = RESULTS_SHEET) -> DataFrame:
     """Per file_id with rows on the results sheet: the counts of the quality report.
@@ -167,20 +178,22 @@ def quality_counts_per_file(rows: DataFrame, analyses: DataFrame, patients: Data
     norm = nz.normalize_cells(nz.sheet_rows_of(rows, sheet))
     known_an = bounded_broadcast(analyses.select("an_code", F.lit(True).alias("_known_an")))
     known_pat = patients.select("pat_code", F.lit(True).alias("_known_pat"))
-    flagged = norm.join(known_an, "an_code", "left").join(known_pat, "pat_code", "left")
     ok = F.col("error").isNull()
 
     def n(cond):
         return F.count(F.when(cond, F.lit(1)))
 
-    return flagged.groupBy("file_id").agg(
+    counted = per_delivery_and_patient(norm.join(known_an, "an_code", "left")).agg(
         F.count(F.lit(1)).alias("hard_rows"),
         n(F.col("error") == cells.BAD_PATIENT_CODE).alias("bad_patient_code"),
         n(F.col("error") == cells.BAD_VALUE).alias("bad_value"),
         n(ok & F.col("val").isNull() & F.col("simpl").isNull()).alias("missing_value"),
         n(ok & F.col("_known_an").isNull()).alias("unknown_analysis"),
-        n(ok & F.col("_known_pat").isNull()).alias("unknown_patient"),
+        n(ok).alias("_readable"),
     )
+    unknown = F.when(F.col("_known_pat").isNull(), F.col("_readable")).otherwise(0)
+    return counted.join(known_pat, "pat_code", "left").withColumn("unknown_patient", unknown).groupBy("file_id").agg(
+        *[F.sum(c).alias(c) for c in QUALITY_COUNTS])
 
 
 def quality_report_from_counts(per_file: DataFrame, intake_files: DataFrame,
@@ -199,10 +212,8 @@ def file_quality_report(rows: DataFrame, intake_files: DataFrame, analyses: Data
     """Per delivery: result rows, unreadable cells, missing values, unknown codes.
 
     Every delivery gets a row, zeros where nothing applies.  The counts come
-    from one pass over the normalised rows: known-code flags are attached by a
-    broadcast join to the catalogue and an outer join to the patient
-    register, then one aggregation per delivery combines partially before the
-    shuffle.
+    from one pass over the normalised rows: they are counted for each patient of
+    a delivery, then joined to the patient register and added up.
     """
     return quality_report_from_counts(quality_counts_per_file(rows, analyses, patients, sheet),
                                       intake_files, sheet)

@@ -1,6 +1,6 @@
 """Physical plans: filters and columns reach the scan, no Python in the hot path."""
 
-from labsieve.plans import cells, screening
+from labsieve.plans import cells, reports, screening
 
 
 def _plan(df) -> str:
@@ -24,3 +24,12 @@ def test_patient_flags_aggregate_before_the_shuffle(spark, tiny_dir):
     plan = _plan(screening.flag_patients(spark, tiny_dir))
     # A partial aggregate runs before the exchange on the patient code.
     assert plan.count("ObjectHashAggregate") + plan.count("HashAggregate") >= 2
+
+
+def _below_the_register_join(df) -> str:
+    lines = df._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    return next(below for line, below in zip(lines, lines[1:]) if "Join" in line and "(pat_code" in line)
+
+
+def test_quality_counts_are_grouped_before_the_register_join(spark, tiny_dir):
+    assert "Aggregate [file_id" in _below_the_register_join(reports.file_quality_report(spark, tiny_dir))
