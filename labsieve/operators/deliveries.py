@@ -234,9 +234,12 @@ def unknown_codes_report(staged: DataFrame, analyses: DataFrame, patients: DataF
     an = (staged.where(F.col("an_code").isNotNull()).join(codes, "an_code", "left_anti")
           .groupBy(F.lit("analysis").alias("kind"), F.col("an_code").alias("code"))
           .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("file_id").alias("deliveries")))
-    pat = (staged.join(patients.select("pat_code"), "pat_code", "left_anti")
+    known = patients.select("pat_code", F.lit(True).alias("_known"))
+    # Not an anti-join, which Spark would move below the grouping.
+    pat = (per_delivery_and_patient(staged.select("file_id", "pat_code")).agg(F.count(F.lit(1)).alias("_n"))
+           .join(known, "pat_code", "left").where(F.col("_known").isNull())
            .groupBy(F.lit("patient").alias("kind"), F.col("pat_code").cast("string").alias("code"))
-           .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("file_id").alias("deliveries")))
+           .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("deliveries")))
     return an.unionByName(pat)
 
 

@@ -33,3 +33,7 @@ def _below_the_register_join(df) -> str:
 
 def test_quality_counts_are_grouped_before_the_register_join(spark, tiny_dir):
     assert "Aggregate [file_id" in _below_the_register_join(reports.file_quality_report(spark, tiny_dir))
+
+
+def test_unknown_codes_are_grouped_before_the_register_join(spark, tiny_dir):
+    assert "Aggregate [file_id" in _below_the_register_join(reports.unknown_codes_report(spark, tiny_dir))
