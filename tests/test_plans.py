@@ -1,6 +1,8 @@
 """Physical plans: filters and columns reach the scan, no Python in the hot path."""
 
+from labsieve.operators.deliveries import quality_counts_per_file
 from labsieve.plans import cells, reports, screening
+from labsieve.sources import lab_tables as lt
 
 
 def _plan(df) -> str:
@@ -37,3 +39,8 @@ def test_quality_counts_are_grouped_before_the_register_join(spark, tiny_dir):
 
 def test_unknown_codes_are_grouped_before_the_register_join(spark, tiny_dir):
     assert "Aggregate [file_id" in _below_the_register_join(reports.unknown_codes_report(spark, tiny_dir))
+
+
+def test_quality_counts_of_a_micro_batch_are_grouped_before_the_register_join(spark, tiny_dir):
+    counts = quality_counts_per_file(*[read(spark, tiny_dir) for read in (lt.sheet_rows, lt.analyses, lt.patients)])
+    assert "Aggregate [file_id" in _below_the_register_join(counts)
