@@ -1,5 +1,6 @@
 """The screening report on a small hand-made case, and its laws on real tables."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from labsieve.operators import normalize as nz
 from labsieve.operators import screening as sc
 from labsieve.plans import screening as ps
+from labsieve.session import shared_dir
 from labsieve.sources import lab_tables as lt
 
 HIGH, LOW, POS = sc.HIGH, sc.LOW, sc.POSITIVE
@@ -87,3 +89,12 @@ def test_unknown_patients_and_codes_drop(golden):
     names = {r.patient_name for r in sc.abnormal_report(decoded, patients, 1).collect()}
     assert "Patient 7" not in names
     assert "XXX" not in {r.an_code for r in decoded.collect()}
+
+
+def test_abnormal_rows_take_little_space_between_steps(spark):
+    def kept() -> int:
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(shared_dir(spark)) for f in files)
+    rows, before = 100_000, kept()
+    decoded = spark.range(rows).selectExpr("id AS pat_code", "'GLU' AS an_code", "'Glucose' AS an_name", f"'{sc.HIGH}' AS conclusion")
+    assert sc.materialized_abnormal(decoded).count() == rows
+    assert kept() - before < 10 * rows
