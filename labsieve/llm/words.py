@@ -17,6 +17,8 @@ import pyarrow as pa
 
 # Bytes of text that one step of a task works on; a longer text is one step.
 SLICE_BYTES = 4 << 20
+# Words that are hashed in one go.
+HASHED_TOGETHER = 1 << 15
 
 # Everything but space, tab, line feed, vertical tab, form feed, carriage return.
 NOT_SPACE = np.ones(256, bool)
@@ -124,7 +126,14 @@ def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def word_hashes(words: Words) -> np.ndarray:
-    return range_hashes(_BYTE_CODES[words.data], words.starts, words.ends)
+    """A hash of each word.  Only some words are hashed at a time, since that
+    takes many times the memory of their bytes."""
+    out = np.empty(len(words.starts), np.uint64)
+    for at in range(0, len(out), HASHED_TOGETHER):
+        starts, ends = words.starts[at:at + HASHED_TOGETHER], words.ends[at:at + HASHED_TOGETHER]
+        codes = _BYTE_CODES[words.data[starts[0]:ends[-1]]]
+        out[at:at + len(starts)] = range_hashes(codes, starts - starts[0], ends - starts[0])
+    return out
 
 
 def encode_pieces(texts: pa.Array, known: dict[str, bytes], encode: Callable[[list[str]], Iterable[bytes]], kind: str,
