@@ -110,10 +110,10 @@ def cast_key(cell: Column | str) -> tuple[Column, Column]:
     """
     c = _col(cell)
     whole = F.substring_index(F.trim(c), ".", 1)
-    plain = F.when(F.trim(whole).isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("bigint"))
+    plain = F.coalesce(whole.try_cast("bigint"), F.when(F.trim(whole).isin("", "+", "-"), F.lit(0)))
     # As a lambda, the rare exponent form stays out of the code generated for every row.
     moved = F.get(F.transform(F.array(c), _whole_of_exponent_form), 0)
-    code = F.when(is_number_text(c), F.when(F.lower(c).contains("e"), moved).otherwise(plain))
+    code = F.when(is_number_text(c), F.when(c.contains("e") | c.contains("E"), moved).otherwise(plain))
     return code, code.isNull()
 
 

@@ -97,16 +97,20 @@ def normalize_cells(rows: DataFrame, patient: str = "patient_code",
     value_missing = cells.is_missing(v)
     simpl = cells.classify_tokens(v)
     masked = F.when(~value_missing, cells.mask_tokens(v, simpl))
-    val, value_bad = cells.cast_measure(masked)
-    pat_code, pat_bad = cells.cast_key(cells.null_if_missing(patient))
-    return rows.select(
+    val, _ = cells.cast_measure(masked)
+    pat_code, _ = cells.cast_key(cells.null_if_missing(patient))
+    # The error follows from the typed columns, so that no cell is read twice for it.
+    typed = rows.select(
         *keep,
         pat_code.alias("pat_code"),
         cells.null_if_missing(analysis).alias("an_code"),
         val.alias("val"),
         simpl.alias("simpl"),
-        cell_error(pat_bad, value_bad).alias("error"),
+        value_missing.alias("_value_missing"),
     )
+    value_bad = ~F.col("_value_missing") & F.col("simpl").isNull() & F.col("val").isNull()
+    return typed.select(*keep, "pat_code", "an_code", "val", "simpl",
+                        cell_error(F.col("pat_code").isNull(), value_bad).alias("error"))
 
 
 def normalize_results(rows: DataFrame, sheet: str = RESULTS_SHEET) -> DataFrame:

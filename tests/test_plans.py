@@ -1,6 +1,9 @@
 """Physical plans: filters and columns reach the scan, no Python in the hot path."""
 
-from labsieve.operators.deliveries import quality_counts_per_file
+from labsieve.functions.cells import NUMBER_PATTERN
+from labsieve.operators import normalize as nz
+from labsieve.operators import screening as sc
+from labsieve.operators.deliveries import quality_counts_per_file, quarantine_followup
 from labsieve.plans import cells, reports, screening
 from labsieve.sources import lab_tables as lt
 
@@ -44,3 +47,14 @@ def test_unknown_codes_are_grouped_before_the_register_join(spark, tiny_dir):
 def test_quality_counts_of_a_micro_batch_are_grouped_before_the_register_join(spark, tiny_dir):
     counts = quality_counts_per_file(*[read(spark, tiny_dir) for read in (lt.sheet_rows, lt.analyses, lt.patients)])
     assert "Aggregate [file_id" in _below_the_register_join(counts)
+
+
+def _few_rows(spark):
+    return spark.createDataFrame(
+        [(1, "a/s/x.xlsx", "hard", 1, "7", "GLU", "9.5"), (1, "a/s/x.xlsx", "hard", 2, "7", "HGB", "5 units"), (1, "a/s/x.xlsx", "hard", 3, "7", "WBC", "9")],
+        "file_id long, source_file string, sheet string, source_row long, patient_code string, analysis string, result_value string")
+
+
+def test_each_cell_is_matched_once(spark):
+    plan = nz.normalize_results(_few_rows(spark).repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(NUMBER_PATTERN) == 2  # patient code and value
