@@ -144,7 +144,8 @@ def quarantine_followup(rows: DataFrame, intake_files: DataFrame, sheet: str = R
     norm = nz.normalize_cells(nz.sheet_rows_of(rows, sheet)).select("file_id", "source_row", "error")
     listed = norm.join(files, "file_id")
     broken = listed.where(F.col("error").isNotNull()).select("source_file", "source_row").distinct()
-    states = distinct_sheet_rows(listed.join(broken, ["source_file", "source_row"], "left_semi"))
+    # The few broken ones are hashed, so that no task sorts its share of all rows in memory.
+    states = distinct_sheet_rows(listed.join(broken.hint("shuffle_hash"), ["source_file", "source_row"], "left_semi"))
     # From the last delivery backwards, the readable one seen last is the next one in time.
     later = (Window.partitionBy("source_file", "source_row").orderBy(F.desc("received_at"), F.desc("file_id"))
              .rowsBetween(Window.unboundedPreceding, -1))

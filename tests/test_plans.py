@@ -58,3 +58,9 @@ def _few_rows(spark):
 def test_each_cell_is_matched_once(spark):
     plan = nz.normalize_results(_few_rows(spark).repartition(2))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(NUMBER_PATTERN) == 2  # patient code and value
+
+
+def test_unreadable_rows_are_looked_up_without_sorting_all_rows(spark):
+    files = spark.sql("SELECT 1L AS file_id, 'a/s/x.xlsx' AS source_file, timestamp'2026-01-01' AS received_at")
+    plan = _plan(quarantine_followup(_few_rows(spark), files))
+    assert any("ShuffledHashJoin" in line and "LeftSemi" in line for line in plan.split("\n"))
