@@ -122,14 +122,14 @@ def materialized_abnormal(decoded: DataFrame) -> DataFrame:
 
 def abnormal_report(decoded: DataFrame, patients: DataFrame,
                     min_abnormal: int = DEFAULT_MIN_ABNORMAL,
-                    count_mode: str = "distinct", reuse_abnormal: bool = False) -> DataFrame:
+                    count_mode: str = "distinct", reuse_abnormal: bool = True) -> DataFrame:
     """Each abnormal result of each flagged, registered patient.
 
     Columns phone, patient_name, an_name, conclusion; repeated results stay.
     The flagged set is joined with the patient contacts first (both one row
-    per patient), so the abnormal rows take part in a single join.  With
-    ``reuse_abnormal`` the abnormal rows are materialised first (see
-    ``materialized_abnormal``) instead of being derived twice from the input.
+    per patient), so the abnormal rows take part in a single join.  The abnormal
+    rows are materialised first (see ``materialized_abnormal``); without
+    ``reuse_abnormal`` they are derived twice from the input, which pays only where that is quick to read.
     """
     abnormal = (materialized_abnormal(decoded) if reuse_abnormal else
                 filter_abnormal(decoded).select("pat_code", "an_code", "an_name", "conclusion"))

@@ -78,7 +78,7 @@ def release(staged_rows: DataFrame, intake_files: DataFrame, analyses: DataFrame
     kind = F.when(F.col("held_for").isNull(), "released").otherwise("held")
     replace_split(decisions.withColumn("kind", kind), "kind", {"released": released, "held": worklist}, f"{released.path}_writes")
     abnormal = sc.filter_abnormal(released.read())
-    export_report(sc.abnormal_report(abnormal, patients), report)
+    export_report(sc.abnormal_report(abnormal, patients, reuse_abnormal=False), report)
     flagged = sc.materialized(sc.flag_patients(abnormal).select("pat_code", F.lit(True).alias("_flagged")))
     reported = F.coalesce(F.col("_flagged") & F.col("held_for").isNull() & F.col("conclusion").isNotNull(), F.lit(False))
     return (released.read().unionByName(worklist.read()).join(flagged, "pat_code", "left")

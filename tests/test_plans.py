@@ -64,3 +64,12 @@ def test_unreadable_rows_are_looked_up_without_sorting_all_rows(spark):
     files = spark.sql("SELECT 1L AS file_id, 'a/s/x.xlsx' AS source_file, timestamp'2026-01-01' AS received_at")
     plan = _plan(quarantine_followup(_few_rows(spark), files))
     assert any("ShuffledHashJoin" in line and "LeftSemi" in line for line in plan.split("\n"))
+
+
+def test_the_report_reads_its_input_once(spark, tmp_path):
+    _few_rows(spark).write.parquet(f"{tmp_path}/sheet_rows.parquet")
+    analyses = spark.createDataFrame([("GLU", "Glucose", 3.9, 6.1), ("WBC", "Leukocytes", 4.0, 8.0)], "an_code string, an_name string, min_value double, max_value double")
+    patients = spark.createDataFrame([(7, "made up for the test", None)], "pat_code long, patient_name string, phone string")
+    report = sc.abnormal_report(sc.decode_results(nz.staged_rows(lt.sheet_rows(spark, str(tmp_path))), analyses), patients)
+    assert report.count() == 2
+    assert not [f for f in report.inputFiles() if "sheet_rows" in f]
