@@ -18,7 +18,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 from ..operators import normalize as nz
 from ..operators import screening as sc
 from ..operators.deliveries import current_deliveries, distinct_sheet_rows
-from ..operators.lookup import bucket_of, require_unique
+from ..operators.lookup import bucket_of, gathered, require_unique
 from ..operators.report_updates import extend_report, record_changes
 from ..session import run_dir
 from ..sources import lab_tables as lt
@@ -246,7 +246,7 @@ UPSERT_SCHEMA = simple_schema(
     "an_code string, val double, simpl string")
 
 
-def merge_latest_deliveries(current: DataFrame, incoming: DataFrame, deliveries: DataFrame) -> DataFrame:
+def merge_latest_deliveries(current: DataFrame, incoming: DataFrame, deliveries: DataFrame, n: int, buckets: int) -> DataFrame:
     """Merge staged rows of new deliveries into a table of current deliveries.
 
     ``deliveries`` are all deliveries known so far (file_id, source_file,
@@ -257,10 +257,13 @@ def merge_latest_deliveries(current: DataFrame, incoming: DataFrame, deliveries:
     Because the rule is a maximum over the known deliveries, merging in any
     order, one delivery at a time or all at once, gives the same table, and a
     delivery listed late never replaces a newer one.
+
+    The result is gathered by the ``bucket`` of the path, ready to be written; ``n`` is
+    about the number of rows of both sides.
     """
     winners = current_deliveries(deliveries).select("file_id")
-    rows = current.unionByName(incoming)
-    return distinct_sheet_rows(rows.join(winners, "file_id", "left_semi"))
+    rows = current.unionByName(incoming).join(winners, "file_id", "left_semi")
+    return gathered(rows, n, buckets).dropDuplicates(["bucket", "share", "file_id", "source_row"])
 
 
 def staged_with_delivery(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -287,8 +290,9 @@ def upsert_deliveries(target: Table, rows: DataFrame, deliveries: DataFrame) ->
     superseded = target.read().join(current_deliveries(deliveries), "file_id", "left_anti").select("source_file")
     # At most ``PATH_BUCKETS`` values.
     touched = [r[0] for r in brought.unionAll(superseded).select(bucket).distinct().collect()]
-    merged = merge_latest_deliveries(target.read(keys=touched), staged_with_delivery(rows, deliveries), deliveries)
-    return target.overwrite(merged.withColumn("bucket", bucket), "bucket", touched)
+    merged = merge_latest_deliveries(target.read(keys=touched), staged_with_delivery(rows, deliveries), deliveries,
+                                     target.row_count() + rows.count(), PATH_BUCKETS)
+    return target.overwrite(merged, "bucket", touched, gathered=True)
 
 
 def upsert_resent_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -210,19 +210,22 @@ class Table:
             return Refresh(self.name, 0, 0)
         return self._add(df, True, ledger, mark=mark)
 
-    def overwrite(self, df: DataFrame, key_col: str, keys: Iterable[int]) -> Refresh:
+    def overwrite(self, df: DataFrame, key_col: str, keys: Iterable[int], gathered: bool = False) -> Refresh:
         """Replace the rows of the partitions ``keys`` with the rows of ``df``.
 
         ``df`` carries ``key_col``, an integer such as a hash bucket.  Spark
         writes one folder for each key; the new version lists these and
-        every other partition as it was.
+        every other partition as it was.  With ``gathered``, few tasks hold rows of
+        the same key already, and the rows are written where they are.
         """
         before = self._existing()
         schema, keys = _schema(before), sorted(set(keys))
         if not keys:
             return Refresh(self.name, 0, 0)
-        # Gathers each key's rows in few files, of which a large key gets several.
-        rows = self._conform(df, schema, key_col).hint("rebalance", key_col)
+        rows = self._conform(df, schema, key_col)
+        if not gathered:
+            # Gathers each key's rows in few files, of which a large key gets several.
+            rows = rows.hint("rebalance", key_col)
         parts = write_partitioned(rows, key_col, keys, f"{self.path}/part-{uuid.uuid4().hex}")
         gone = [p for p in before["parts"] if p.get("key") in keys]
         self._commit(before, [p for p in before["parts"] if p.get("key") not in keys] + list(parts.values()), schema)

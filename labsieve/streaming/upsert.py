@@ -49,24 +49,21 @@ def upsert_stream(events: DataFrame, target: Table, pending: Table, deliveries:
         target.create(UPSERT_SCHEMA)
         pending.create(PENDING_SCHEMA)
         deliveries.create(DELIVERY_STORE_SCHEMA)
-        batch = batch.withColumn("bucket", bucket_of("source_file", buckets)).persist()
+        batch = batch.withColumn("bucket", bucket_of("source_file", buckets))
         commit_batch(deliveries, batch.where(F.col("kind") == "delivery")
                      .select(*DELIVERY_SCHEMA.names, "bucket").sortWithinPartitions("bucket"), batch_id)
         # At most ``buckets`` values.
         touched = sorted({r.bucket for r in batch.select("bucket").distinct().collect()})
         if not touched:
-            batch.unpersist()
             return
         known = deliveries.read().where(F.col("bucket").isin(touched)).drop("bucket")
         norm = nz.normalize_cells(batch.where(F.col("kind") == "row"), keep=("source_file", "file_id", "source_row"))
         fresh = norm.where(F.col("error").isNull()).select(*PENDING_SCHEMA.names)
-        # Written first, since the pending table changes below.
-        candidates = materialized(distinct_sheet_rows(fresh.unionByName(pending.read(keys=touched))))
+        # Written first, since both tables below are made from them.
+        candidates = materialized(fresh.unionByName(pending.read(keys=touched)))
         matched = candidates.drop("source_file").join(known, "file_id", "inner").select(*UPSERT_SCHEMA.names)
-        waiting = candidates.join(known.select("file_id"), "file_id", "left_anti")
-        merged = merge_latest_deliveries(target.read(keys=touched), matched, known)
-        bucket = bucket_of("source_file", buckets)
-        target.overwrite(merged.withColumn("bucket", bucket), "bucket", touched)
-        pending.overwrite(waiting.withColumn("bucket", bucket), "bucket", touched)
-        batch.unpersist()
+        waiting = distinct_sheet_rows(candidates.join(known.select("file_id"), "file_id", "left_anti"))
+        merged = merge_latest_deliveries(target.read(keys=touched), matched, known, target.row_count() + candidates.count(), buckets)
+        target.overwrite(merged, "bucket", touched, gathered=True)
+        pending.overwrite(waiting.withColumn("bucket", bucket_of("source_file", buckets)), "bucket", touched)
     return events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

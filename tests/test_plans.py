@@ -5,6 +5,7 @@ from labsieve.operators import normalize as nz
 from labsieve.operators import screening as sc
 from labsieve.operators.deliveries import quality_counts_per_file, quarantine_followup
 from labsieve.plans import cells, reports, screening
+from labsieve.plans.jobs import UPSERT_SCHEMA, merge_latest_deliveries
 from labsieve.sources import lab_tables as lt
 
 
@@ -73,3 +74,10 @@ def test_the_report_reads_its_input_once(spark, tmp_path):
     report = sc.abnormal_report(sc.decode_results(nz.staged_rows(lt.sheet_rows(spark, str(tmp_path))), analyses), patients)
     assert report.count() == 2
     assert not [f for f in report.inputFiles() if "sheet_rows" in f]
+
+
+def test_current_rows_are_merged_in_one_shuffle(spark):
+    rows = spark.createDataFrame([("a/s/x.xlsx", None, 1, 1, 7, "GLU", 9.5, None)], UPSERT_SCHEMA)
+    plan = _plan(merge_latest_deliveries(rows, rows, rows.select("file_id", "source_file", "received_at"), 2, 64))
+    assert plan.count("hashpartitioning(bucket") == 1
+    assert not [line for line in plan.split("\n") if "hashpartitioning(" in line and "source_row" in line]
