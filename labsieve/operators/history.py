@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.times import utc_instant
+from .lookup import gathered
 from .report_updates import running_totals
 from .screening import DEFAULT_MIN_ABNORMAL
 
@@ -30,24 +31,29 @@ def delivery_turns(deliveries: DataFrame) -> DataFrame:
             .withColumns({"turn": F.row_number().over(path), "until": F.lead("received_at").over(path)}))
 
 
-def result_versions(staged: DataFrame, deliveries: DataFrame) -> DataFrame:
+def result_versions(staged: DataFrame, deliveries: DataFrame, n: int = 0, buckets: int = 1) -> DataFrame:
     """Every version of each workbook row: how long the path's current deliveries held the same result there.
 
-    ``staged`` holds the readable rows of ``deliveries``.  A row that a delivery
-    lacks, or has with an unreadable cell, ends its version.
+    ``staged`` holds the readable rows of ``deliveries``, at most ``n`` if that is known.  A row that a
+    delivery lacks, or has with an unreadable cell, ends its version.  The result is
+    gathered by the ``bucket`` of the path, ready to be written.
     """
     sent = (staged.select("file_id", "source_row", *CONTENT).join(delivery_turns(deliveries), "file_id")
-            .dropDuplicates(["file_id", "source_row"]).withColumn("_content", F.struct(*CONTENT)))
-    row = Window.partitionBy("source_file", "source_row").orderBy("turn")
-    goes_on = (F.lag("turn").over(row) == F.col("turn") - 1) & F.lag("_content").over(row).eqNullSafe(F.col("_content"))
-    begins = F.when(goes_on, 0).otherwise(1)
-    return (sent.withColumn("_begins", begins)
-            .withColumn("_version", F.sum("_begins").over(row.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("source_file", "source_row", "_version")
-            .agg(F.min(F.struct("received_at", "file_id")).alias("_first"), F.max(F.struct("turn", "until")).alias("_last"),
-                 F.first("_content").alias("_content"))
-            .select("source_file", "source_row", F.col("_first.received_at").alias("valid_from"), F.col("_last.until").alias("valid_to"),
-                    F.col("_first.file_id").alias("first_file_id"), "_content.*"))
+            .withColumn("_content", F.struct(*CONTENT)).drop(*CONTENT))
+    # One shuffle and one sort serve all of these windows.
+    row = Window.partitionBy("bucket", "share", "source_file", "source_row").orderBy("turn")
+    whole = row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.lag(F.struct("turn", "until", "_content")).over(row)
+    # A copy of a row has its turn; a version goes on with the next turn.
+    goes_on = (F.col("_before.turn") >= F.col("turn") - 1) & (
+        (F.col("_before.turn") == F.col("turn")) | F.col("_before._content").eqNullSafe(F.col("_content")))
+    begun = (gathered(sent, n, buckets).withColumns({"_before": before, "_end": F.last("until").over(whole)})
+             .where(~F.coalesce(goes_on, F.lit(False))))
+    # A version ends with the row before the next one's first.
+    following = F.lead(F.struct("_before.until")).over(row)
+    return (begun.withColumn("valid_to", F.when(following.isNull(), F.col("_end")).otherwise(following["until"]))
+            .select("source_file", "source_row", F.col("received_at").alias("valid_from"), "valid_to",
+                    F.col("file_id").alias("first_file_id"), "_content.*", "bucket"))
 
 
 def rows_behind(versions: DataFrame, deliveries: DataFrame) -> DataFrame:

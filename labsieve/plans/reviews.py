@@ -23,12 +23,13 @@ VERSIONS_SCHEMA = simple_schema("source_file string, source_row bigint, valid_fr
 DELIVERIES_SCHEMA = simple_schema("file_id bigint, source_file string, received_at timestamp")
 
 
-def update_versions(versions: Table, known: Table, staged: DataFrame, deliveries: DataFrame) -> None:
+def update_versions(versions: Table, known: Table, staged: DataFrame, deliveries: DataFrame, n: int = 0) -> None:
     """Fit the results of ``deliveries`` that aren't in ``known`` yet into the kept versions.
 
     A late-listed delivery may divide versions that lasted over its arrival.  Only the
-    partitions of paths with new deliveries are written again.  ``known`` is written
-    last; a run that stops before is repeated by the next one with the same result.
+    partitions of paths with new deliveries are written again, and only the versions of these
+    paths are worked out again.  ``known`` is written last; a run that stops before is
+    repeated by the next one with the same result.  ``staged`` has at most ``n`` rows, if that is known.
     """
     versions.create(VERSIONS_SCHEMA)
     known.create(DELIVERIES_SCHEMA)
@@ -36,10 +37,13 @@ def update_versions(versions: Table, known: Table, staged: DataFrame, deliveries
     new = deliveries.select(*DELIVERIES_SCHEMA.names).join(before, "file_id", "left_anti")
     # At most ``PATH_BUCKETS`` values.
     touched = [r[0] for r in new.select(bucket).distinct().collect()]
-    old = before.where(bucket.isin(touched))
+    paths, kept = new.select("source_file").distinct(), versions.read(keys=touched)
+    old = before.join(paths, "source_file", "left_semi")
     fresh = staged.select("file_id", "source_row", *hs.CONTENT).join(new, "file_id", "left_semi")
-    rows = hs.rows_behind(versions.read(keys=touched), old).unionByName(fresh)
-    versions.overwrite(hs.result_versions(rows, old.unionByName(new)).withColumn("bucket", bucket), "bucket", touched)
+    rows = hs.rows_behind(kept, old).unionByName(fresh)
+    changed = hs.result_versions(rows, old.unionByName(new), n, PATH_BUCKETS)
+    others = kept.join(paths, "source_file", "left_anti").withColumn("bucket", bucket)
+    versions.overwrite(changed.unionByName(others), "bucket", touched, gathered=True)
     known.append(new)
 
 
@@ -48,9 +52,9 @@ def result_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     the kept table.  Deliveries listed in time are taken first, the late ones fitted in afterwards."""
     root = run_dir(spark, "result_versions")
     versions, known = Table(spark, f"{root}/result_versions"), Table(spark, f"{root}/versioned_deliveries")
-    files = lt.intake_files(spark, data_dir)
+    files, n = lt.intake_files(spark, data_dir), lt.sheet_rows(spark, data_dir).count()
     for listed in (files.join(dv.late_deliveries(files), "file_id", "left_anti"), files):
-        update_versions(versions, known, staged(spark, data_dir), listed)
+        update_versions(versions, known, staged(spark, data_dir), listed, n)
     return versions.read()
 
 

@@ -1,6 +1,7 @@
 """Physical plans: filters and columns reach the scan, no Python in the hot path."""
 
 from labsieve.functions.cells import NUMBER_PATTERN
+from labsieve.operators import history
 from labsieve.operators import normalize as nz
 from labsieve.operators import screening as sc
 from labsieve.operators.deliveries import quality_counts_per_file, quarantine_followup
@@ -81,3 +82,10 @@ def test_current_rows_are_merged_in_one_shuffle(spark):
     plan = _plan(merge_latest_deliveries(rows, rows, rows.select("file_id", "source_file", "received_at"), 2, 64))
     assert plan.count("hashpartitioning(bucket") == 1
     assert not [line for line in plan.split("\n") if "hashpartitioning(" in line and "source_row" in line]
+
+
+def test_versions_need_one_shuffle_of_the_rows(spark):
+    rows = spark.createDataFrame([("a/s/x.xlsx", None, 1, 1, 7, "GLU", 9.5, None)], UPSERT_SCHEMA)
+    plan = _plan(history.result_versions(rows.drop("source_file", "received_at"), rows.select("file_id", "source_file", "received_at")))
+    assert plan.count("hashpartitioning(bucket") == 1
+    assert not [line for line in plan.split("\n") if "hashpartitioning(" in line and "source_row" in line]
