@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 
 from ..functions import cells
 from . import normalize as nz
-from .lookup import bounded_broadcast
+from .lookup import bounded_broadcast, dealt_out, many
 
 RESULTS_SHEET = nz.RESULTS_SHEET
 
@@ -158,15 +158,20 @@ QUALITY_COUNTS = ("hard_rows", "bad_patient_code", "bad_value", "missing_value",
                   "unknown_patient")
 
 
-def per_delivery_and_patient(rows: DataFrame) -> GroupedData:
-    """``rows`` grouped by delivery and patient, before a join to the patient register.
+def per_delivery_and_patient(rows: DataFrame, n: int) -> GroupedData:
+    """``rows``, at most ``n``, grouped by delivery and patient, before a join to the patient register.
 
     The control sample holds a large share of all rows, which such a join would
     gather in one task; grouped, it has one row for each delivery.  Rows are dealt out
     first, so that no task keeps the groups of its whole input in memory.
     """
     keys = ["file_id", "pat_code"]
-    return rows.repartition(*keys).groupBy(*keys)
+    return dealt_out(rows, n, *keys).groupBy(*keys)
+
+
+def with_register(counted: DataFrame, known: DataFrame, n: int) -> DataFrame:
+    """Groups of at most ``n`` rows joined to the patient register, in as many tasks as they need."""
+    return (dealt_out(counted, n, "pat_code") if many(counted, n) else counted).join(known, "pat_code", "left")
 
 
 def quality_counts_per_file(rows: DataFrame, analyses: DataFrame, patients: DataFrame,
@@ -176,7 +181,7 @@ def quality_counts_per_file(rows: DataFrame, analyses: DataFrame, patients: Data
     Counts are sums, so counts of separate slices of the rows (for example
     micro-batches) add up to the counts of all rows.
     """
-    norm = nz.normalize_cells(nz.sheet_rows_of(rows, sheet))
+    norm, total = nz.normalize_cells(nz.sheet_rows_of(rows, sheet)), rows.count()
     known_an = bounded_broadcast(analyses.select("an_code", F.lit(True).alias("_known_an")))
     known_pat = patients.select("pat_code", F.lit(True).alias("_known_pat"))
     ok = F.col("error").isNull()
@@ -184,7 +189,7 @@ def quality_counts_per_file(rows: DataFrame, analyses: DataFrame, patients: Data
     def n(cond):
         return F.count(F.when(cond, F.lit(1)))
 
-    counted = per_delivery_and_patient(norm.join(known_an, "an_code", "left")).agg(
+    counted = per_delivery_and_patient(norm.join(known_an, "an_code", "left"), total).agg(
         F.count(F.lit(1)).alias("hard_rows"),
         n(F.col("error") == cells.BAD_PATIENT_CODE).alias("bad_patient_code"),
         n(F.col("error") == cells.BAD_VALUE).alias("bad_value"),
@@ -193,7 +198,7 @@ def quality_counts_per_file(rows: DataFrame, analyses: DataFrame, patients: Data
         n(ok).alias("_readable"),
     )
     unknown = F.when(F.col("_known_pat").isNull(), F.col("_readable")).otherwise(0)
-    return counted.join(known_pat, "pat_code", "left").withColumn("unknown_patient", unknown).groupBy("file_id").agg(
+    return with_register(counted, known_pat, total).withColumn("unknown_patient", unknown).groupBy("file_id").agg(
         *[F.sum(c).alias(c) for c in QUALITY_COUNTS])
 
 
@@ -229,16 +234,16 @@ def unparsed_value_frequencies(rows: DataFrame, sheet: str = RESULTS_SHEET) -> D
         F.count(F.lit(1)).alias("rows"), F.count_distinct("file_id").alias("deliveries"))
 
 
-def unknown_codes_report(staged: DataFrame, analyses: DataFrame, patients: DataFrame) -> DataFrame:
-    """Analysis and patient codes of staged results missing from the reference tables."""
+def unknown_codes_report(staged: DataFrame, analyses: DataFrame, patients: DataFrame, n: int = 0) -> DataFrame:
+    """Analysis and patient codes of staged results, at most ``n`` if that is known, missing from the reference tables."""
     codes = bounded_broadcast(analyses.select("an_code"))
     an = (staged.where(F.col("an_code").isNotNull()).join(codes, "an_code", "left_anti")
           .groupBy(F.lit("analysis").alias("kind"), F.col("an_code").alias("code"))
           .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("file_id").alias("deliveries")))
     known = patients.select("pat_code", F.lit(True).alias("_known"))
     # Not an anti-join, which Spark would move below the grouping.
-    pat = (per_delivery_and_patient(staged.select("file_id", "pat_code")).agg(F.count(F.lit(1)).alias("_n"))
-           .join(known, "pat_code", "left").where(F.col("_known").isNull())
+    counted = per_delivery_and_patient(staged.select("file_id", "pat_code"), n).agg(F.count(F.lit(1)).alias("_n"))
+    pat = (with_register(counted, known, n).where(F.col("_known").isNull())
            .groupBy(F.lit("patient").alias("kind"), F.col("pat_code").cast("string").alias("code"))
            .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("deliveries")))
     return an.unionByName(pat)

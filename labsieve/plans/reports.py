@@ -134,7 +134,7 @@ FROM normalized WHERE error = 'bad_value' GROUP BY result_value""")
 def unknown_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis and patient codes of staged results missing from the reference tables."""
     return dv.unknown_codes_report(staged(spark, data_dir), lt.analyses(spark, data_dir),
-                                   lt.patients(spark, data_dir))
+                                   lt.patients(spark, data_dir), lt.sheet_rows(spark, data_dir).count())
 
 
 UNKNOWN_CODES_REPORT_SQL = with_normalized("""

@@ -1,7 +1,7 @@
 """Physical plans: filters and columns reach the scan, no Python in the hot path."""
 
 from labsieve.functions.cells import NUMBER_PATTERN
-from labsieve.operators import history
+from labsieve.operators import history, lookup
 from labsieve.operators import normalize as nz
 from labsieve.operators import screening as sc
 from labsieve.operators.deliveries import quality_counts_per_file, quarantine_followup
@@ -89,3 +89,12 @@ def test_versions_need_one_shuffle_of_the_rows(spark):
     plan = _plan(history.result_versions(rows.drop("source_file", "received_at"), rows.select("file_id", "source_file", "received_at")))
     assert plan.count("hashpartitioning(bucket") == 1
     assert not [line for line in plan.split("\n") if "hashpartitioning(" in line and "source_row" in line]
+
+
+def test_quality_counts_of_many_rows_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "ROWS_A_TASK", 1)
+    rows = _few_rows(spark).crossJoin(spark.range(4)).drop("id")  # 12 rows, and 8 shuffle partitions in the session
+    analyses, patients = spark.createDataFrame([("GLU",)], "an_code string"), spark.createDataFrame([(7,)], "pat_code long")
+    counts = quality_counts_per_file(rows, analyses, patients)
+    assert _plan(counts).count(", 12), REPARTITION_BY_NUM") == 2
+    assert counts.first().hard_rows == 12
