@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from labsieve.operators import history
+from labsieve.operators import doubts, history
 from labsieve.operators.doubts import with_neighbours
 from labsieve.operators.recovery import recover_dropped_results
 from labsieve.plans.reviews import update_versions
@@ -75,6 +75,15 @@ def test_neighbours_across_partitions(spark):
         assert r.after == next((marks[i] for i in range(r.i + 1, 100) if i in marks), None)
 
 
+def test_neighbours_write_a_summary_only(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(doubts, "materialized", lambda df: written.append(df.count()) or df)
+    rows = spark.range(1000).selectExpr("id % 2 AS k", "timestamp_seconds(id) AS t", "id", "if(id % 100 < 2, id < 500, NULL) AS mark")
+    got = with_neighbours(rows, ("k",), ("t", "id"), "mark", "before", "after")
+    assert got.where("before").count() == 500 and got.where("after").count() == 400
+    assert len(written) and max(written) <= 2 * doubts.SLICES
+
+
 def test_rereading_allows_spelling_only(spark):
     analyses = spark.createDataFrame([("GLU", "Глюкоза", 3.9, 6.1), ("glu", "Other", None, 1.0), ("CRP", "Белок", None, 5.0)],
                                      "an_code string, an_name string, min_value double, max_value double")
