@@ -4,6 +4,7 @@ import pytest
 
 from conftest import duck_over
 from labsieve.operators import deliveries as dv
+from labsieve.operators import release
 from labsieve.plans import releases, screening
 from labsieve.sources import lab_tables as lt
 from labsieve.sources.tables import Table
@@ -48,3 +49,17 @@ def test_repeated_backfill_changes_nothing(spark, tiny_dir, tmp_path):
         changed = releases.refresh_days(target, results.join(late, "file_id", "left_semi"), files).collect()
         assert as_multiset(target.read().collect()) == as_multiset(results.collect())
     assert all(r.rows_before == r.rows_after for r in changed)
+
+
+def test_patients_are_named_once(spark):
+    # Made up: groups of 4, 5 and 200 patients, each with several results.
+    rows = spark.createDataFrame([(p, f"in/{site}/x", "2026-01-05", "GLU", float(i)) for site, n in (("a", 4), (None, 5), ("c", 200)) for p in range(n) for i in range(3)],
+                                 "pat_code long, source_file string, received_at string, an_code string, val double")
+    rows = rows.selectExpr("pat_code", "if(source_file = 'in/None/x', 'x', source_file) AS source_file", "CAST(received_at AS timestamp) AS received_at", "an_code", "val", "CAST(NULL AS string) AS simpl")
+    analyses = spark.createDataFrame([("GLU", "Glucose", 1.0, 2.0)], "an_code string, an_name string, min_value double, max_value double")
+    extract = release.research_extract(rows, analyses, "made up for the test")
+    got = extract.collect()
+    assert {s: sum(r.site == s for r in got) for s in ("a", None, "c")} == {"a": 0, None: 15, "c": 600}
+    assert [r.subject for r in got] == sorted(r.subject for r in got)
+    # To sort by sampled ranges would work out every pseudonym twice.
+    assert "rangepartitioning" not in extract._jdf.queryExecution().toString()
