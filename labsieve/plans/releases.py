@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.times import utc_date
 from ..operators import deliveries as dv
 from ..operators import doubts as db
+from ..operators import normalize as nz
 from ..operators import release as rl
 from ..operators import screening as sc
 from ..session import run_dir
@@ -49,10 +50,12 @@ def refresh_days(target: Table, results: DataFrame, intake_files: DataFrame) ->
 def backfill_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """What late-listed deliveries change in the decoded table: the days they belong to, with their rows before and after."""
     target = Table(spark, f"{run_dir(spark, 'backfill_late_days')}/lab_decoded_daily")
-    files, results = lt.intake_files(spark, data_dir), decoded(spark, data_dir)
+    files = lt.intake_files(spark, data_dir)
     late = sc.materialized(dv.late_deliveries(files).select("file_id"))
-    refresh_days(target, results.join(late, "file_id", "left_anti"), files)
-    return refresh_days(target, results.join(late, "file_id", "left_semi"), files)
+    refresh_days(target, decoded(spark, data_dir).join(late, "file_id", "left_anti"), files)
+    # Late rows are few.  Set apart first, they are the only ones whose cells are read again.
+    rows = sc.materialized(lt.sheet_rows(spark, data_dir).join(late, "file_id", "left_semi"))
+    return refresh_days(target, sc.decode_results(nz.staged_rows(rows), lt.analyses(spark, data_dir)), files)
 
 
 BACKFILL_LATE_DAYS_SQL = with_decoded(f"""

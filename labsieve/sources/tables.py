@@ -9,8 +9,9 @@ reader never sees a half-written table.  Manifests are created with the Hadoop
 file system of the path (local, HDFS or an object store), and a version is claimed with an
 exclusive create, so two writers cannot both commit the same version.
 
-Row counts of every write are taken with an observation on the write
-itself, so recording deleted and inserted rows costs no extra pass.
+Row counts of a write are taken with an observation on the write itself, or
+from the written files if it is partitioned, so recording deleted and inserted
+rows never computes them again.
 """
 
 from __future__ import annotations
@@ -247,12 +248,15 @@ def _rows(parts: Iterable[dict]) -> int:
 
 
 def write_partitioned(df: DataFrame, key_col: str, keys: list, folder: str) -> dict:
-    """Write the rows of ``keys`` once, partitioned by ``key_col``: key -> folder and row count."""
-    obs = Observation(f"rows-{uuid.uuid4().hex}")
-    counts = [F.count(F.when(F.col(key_col) == F.lit(k), 1)).alias(f"n{i}") for i, k in enumerate(keys)]
-    rows = df.where(F.col(key_col).isin(keys)).observe(obs, *counts)
-    rows.write.partitionBy(key_col).mode("errorifexists").parquet(folder)
-    return {k: {"data": f"{folder}/{key_col}={k}", "rows": int(obs.get[f"n{i}"]), "key": k} for i, k in enumerate(keys)}
+    """Write the rows of ``keys`` once, partitioned by ``key_col``: key -> folder and row count.
+
+    The rows are counted in the written files, which takes no column but the key.  Counting
+    each key on the way would compare every row with all keys.
+    """
+    df.where(F.col(key_col).isin(keys)).write.partitionBy(key_col).mode("errorifexists").parquet(folder)
+    written = df.sparkSession.read.schema(df.schema).parquet(folder).groupBy(key_col).count()
+    counts = dict(map(tuple, written.collect()))  # one row for each key
+    return {k: {"data": f"{folder}/{key_col}={k}", "rows": counts.get(k, 0), "key": k} for k in keys}
 
 
 def replace_split(df: DataFrame, split_col: str, targets: dict[str, Table], folder: str) -> list[Refresh]:

@@ -63,3 +63,19 @@ def test_patients_are_named_once(spark):
     assert [r.subject for r in got] == sorted(r.subject for r in got)
     # To sort by sampled ranges would work out every pseudonym twice.
     assert "rangepartitioning" not in extract._jdf.queryExecution().toString()
+
+
+def test_late_rows_alone_are_read_again(spark, tmp_path, monkeypatch):
+    # Made up: four deliveries of ten rows, the third listed after one that arrived later.
+    days = spark.createDataFrame([(1, 1), (2, 5), (3, 2), (4, 6)], "file_id long, d int").selectExpr(
+        "file_id", "concat('in/a/', file_id) AS source_file", "make_timestamp(2026, 1, d, 12, 0, 0) AS received_at")
+    rows = days.selectExpr("file_id", "source_file", "'hard' AS sheet", "explode(sequence(1L, 10L)) AS source_row").selectExpr(
+        "*", "'7' AS patient_code", "'GLU' AS analysis", "'9' AS result_value")
+    analyses = spark.createDataFrame([("GLU", "Glucose", 1.0, 2.0)], "an_code string, an_name string, min_value double, max_value double")
+    for name, table in (("intake_files", days), ("sheet_rows", rows), ("analyses", analyses)):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    read, decode = [], releases.sc.decode_results
+    monkeypatch.setattr(releases.sc, "decode_results", lambda staged, known: read.append(staged.count()) or decode(staged, known))
+    changed = releases.backfill_late_days(spark, str(tmp_path)).collect()
+    assert [(r.day.day, r.rows_before or 0, r.rows_after) for r in changed] == [(2, 0, 10)]
+    assert read == [40, 10]
