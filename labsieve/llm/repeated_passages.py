@@ -29,6 +29,8 @@ from labsieve.llm.words import NOT_SPACE, mix, range_hashes, split_words, text_s
 WINDOW = 13
 # Rounds of pair naming; a window seldom decides symbols of later rounds.
 PAIR_ROUNDS = 3
+# Bytes of text whose windows a task files at once: each takes many times that in hashes and symbols.
+FILED_TOGETHER = 1 << 20
 FILED = "bucket int, hashes binary, docs binary, at binary, counts binary"
 
 
@@ -117,7 +119,7 @@ def _file_windows(size: int, buckets: int):
     many documents share a passage, each slice sends it once.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "_text"):
+        for batch in text_slices(batches, "_text", FILED_TOGETHER):
             words = split_words(batch.column("_text"), NOT_SPACE)
             counts = np.diff(words.offsets)
             per_doc = np.maximum(counts - size + 1, 0)

@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from labsieve.llm import tables, token_shards
+from labsieve.llm import repeated_passages, tables, token_shards
 from labsieve.llm.byte_bpe import SPLIT_PATTERN, Utf8Stream, decode_column, default_ranks_file, encode_column, read_ranks, vocabulary
 from labsieve.llm.language import identify_language, learn_languages
 from labsieve.llm.licences import scan_licences
@@ -271,3 +271,9 @@ def test_pieces_encoded_together_equal_texts_encoded_alone():
     for part in (texts, [t for t in texts if "\x01" not in t]):
         ids, at = encode_pieces(pa.array(part), {}, lambda new: token_shards._encode_together(tokenizer, new, "<u2"), "<u2", 100)
         assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in part]
+
+
+def test_windows_of_long_texts_are_filed_in_parts():
+    texts = pa.record_batch({"_id": pa.array([1, 2, 3]), "_text": pa.array(["word " * 200_000] * 3)})
+    filed = [b for b in repeated_passages._file_windows(13, 8)(iter([texts]))]
+    assert len(filed) == 3
